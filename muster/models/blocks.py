@@ -17,6 +17,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from muster.runtime.storage import discard_checkpoint, shared_folder
+from muster.runtime.workers import start_short_task
 
 MERGE_FAN_IN = 16
 CHECKPOINT_INTERVAL = 10
@@ -61,7 +62,12 @@ class Blocks[B](AbstractContextManager):
 
     def total(self, measure: Callable[[B], np.ndarray]) -> np.ndarray:
         """One pass: the sum of ``measure`` over all blocks, merged in a tree when they are many."""
-        total = self._blocks.map(measure).treeReduce(operator.add, self._merge_levels)
+
+        def measure_partition(blocks: Iterator[B]) -> Iterator[np.ndarray]:
+            start_short_task()
+            return map(measure, blocks)
+
+        total = self._blocks.mapPartitions(measure_partition).treeReduce(operator.add, self._merge_levels)
         self._release_superseded()
         while len(self._checkpoints) > 1:
             discard_checkpoint(self._spark, self._checkpoints.pop(0))
