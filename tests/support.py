@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
@@ -30,6 +31,12 @@ def read_pandas(data_dir, name):
     return pq.read_table(table_path(data_dir, name)).to_pandas()
 
 
+def with_outcomes(predictions, data_dir):
+    """Pandas predictions joined to the held-out label, as ``outcome``, and its ``board``."""
+    labels = read_pandas(data_dir, "holdout_labels").drop_duplicates()
+    return predictions.merge(labels.rename(columns={"survived": "outcome"}), on="passenger_id")
+
+
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         for name in TABLES:
@@ -72,6 +79,32 @@ def many_partitions(spark):
     return settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+def training_frame(spark, features, labels, folds=None):
+    """Rows of ``id``, ``y``, ``features`` and perhaps ``fold``; NaN becomes null."""
+    columns = {
+        "id": np.arange(len(labels)),
+        "y": np.asarray(labels, np.int32),
+        "features": pa.array(list(features), pa.list_(pa.float64()), from_pandas=True),
+    }
+    if folds is not None:
+        columns["fold"] = np.asarray(folds, np.int32)
+    return spark.createDataFrame(pa.table(columns))
+
+
+def by_id(frame, column="p1"):
+    return frame.select("id", column).toPandas().sort_values("id")[column].to_numpy()
+
+
+def noisy_problem(size, seed=0):
+    """Few-valued features with gaps and a constant, and labels that partly follow from them."""
+    generator = np.random.default_rng(seed)
+    features = generator.integers(0, [2, 4, 12, 25, 1], (size, 5)).astype(float)
+    signal = 2 * features[:, 0] - 1 + np.sin(features[:, 2]) + (features[:, 1] > 1) - 0.5
+    labels = (generator.random(size) < 1 / (1 + np.exp(-1.5 * signal))).astype(int)
+    features[generator.random(size) < 0.1, 3] = np.nan
+    return features, labels
+
+
 def _rows(table):
     return [tuple(record.values()) for record in table.to_pylist()]
 
