@@ -28,6 +28,11 @@ def mapped(key: Column, lookup: Mapping[Any, Any]) -> Column:
     return F.try_element_at(F.create_map(*entries), key)
 
 
+def double_sql(value: float) -> str:
+    """A double as SQL text, exact to the last bit and possibly infinite."""
+    return f"double('{value!r}')"
+
+
 def share(condition: Column) -> Column:
     """Aggregate: the share of rows that meet the condition, among those where it is known."""
     return F.avg(condition.cast("int"))

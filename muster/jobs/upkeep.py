@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.operators.population import tagged
-from muster.plans.passengers import POPULATION_KEY, describe, fill_gaps, with_ticket_parties
+from muster.plans.passengers import POPULATION_KEY, Fills, describe, with_ticket_parties
 from muster.plans.submissions import board_labels
 from muster.runtime.storage import materialize
 from muster.sources.keyed_table import KeyedTable
@@ -45,8 +45,8 @@ def run_feature_refresh(
     merge_no = 0 if latest is None else latest + 1
     arrivals = describe(tagged(read_input(spark, arrivals_path, UNLABELLED_PASSENGERS), is_train))
     given = F.struct("title", "age", "fare", "ticket").alias("given")
-    rows = _with_stored_state(arrivals.select(*POPULATION_KEY, given), table)
-    rebuilt = with_ticket_parties(fill_gaps(rows.select("*", "given.*")))
+    rows = _with_stored_state(arrivals.select(*POPULATION_KEY, given), table).select("*", "given.*")
+    rebuilt = with_ticket_parties(Fills.fit(rows).apply(rows))
 
     status = (
         F.when(F.col("stored_given").isNull(), "inserted")

@@ -9,6 +9,7 @@ import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
+from functools import partial, reduce
 from typing import Any, Self
 
 import numpy as np
@@ -62,12 +63,11 @@ class Blocks[B](AbstractContextManager):
 
     def total(self, measure: Callable[[B], np.ndarray]) -> np.ndarray:
         """One pass: the sum of ``measure`` over all blocks, merged in a tree when they are many."""
-
-        def measure_partition(blocks: Iterator[B]) -> Iterator[np.ndarray]:
-            start_short_task()
-            return map(measure, blocks)
-
-        total = self._blocks.mapPartitions(measure_partition).treeReduce(operator.add, self._merge_levels)
+        sums = self._blocks.mapPartitions(partial(_sum_partition, measure))
+        if self._merge_levels > 1:
+            total = sums.treeReduce(operator.add, self._merge_levels)
+        else:
+            total = reduce(operator.add, sums.collect())
         self._release_superseded()
         while len(self._checkpoints) > 1:
             discard_checkpoint(self._spark, self._checkpoints.pop(0))
@@ -80,3 +80,10 @@ class Blocks[B](AbstractContextManager):
     def _release_superseded(self) -> None:
         while self._superseded:
             self._superseded.pop().unpersist()
+
+
+def _sum_partition[B](measure: Callable[[B], np.ndarray], blocks: Iterator[B]) -> list[np.ndarray]:
+    start_short_task()
+    parts = map(measure, blocks)
+    first = next(parts, None)
+    return [] if first is None else [sum(parts, first)]

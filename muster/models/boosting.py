@@ -1,27 +1,34 @@
 """Log-loss tree boosting in three styles, with many runs sharing every pass over the cells.
 
-A run is one setting fitted without one set of folds. All runs grow their n-th tree together, so a
-cross-validated grid makes as many Spark jobs as its deepest single fit: one per tree level.
+A run is one setting fitted without one set of folds. One Spark job measures the next nodes of many
+runs, so a cross-validated grid waits for no more jobs than its deepest single fit.
 """
 
 import math
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from operator import methodcaller
+from functools import partial
+from itertools import chain
 from typing import NamedTuple, Self
 
 import numpy as np
 
-from muster.models.base import NO_FOLDS, Classifier, HeldOut, TrainingSet
-from muster.models.cells import BINS, CellBlock, Cells
-from muster.models.growth import ROWS, GrowingTree, SplitRule, grow_together
+from muster.models.base import Classifier, HeldOut, TrainingSet
+from muster.models.cells import BINS, Cells
+from muster.models.gradients import Gradients, RowDraw, TreeInputs
+from muster.models.growth import ROWS, GrowingTree, SplitRule, grow_one_pass
 from muster.models.progress import SavedProgress
-from muster.models.trees import BoostedTrees, Cuts, Tree, sum_of_trees
+from muster.models.trees import BoostedTrees, Tree
 from muster.operators.folds import SEED
+from muster.runtime.parallel import concurrently
 
-# Log odds are cut off here before they are exponentiated.
-MAX_LOG_ODDS = 30.0
+# Many runs are dealt into a few teams, so that one team's tasks run while another picks its splits.
+RUNS_PER_TEAM = 24
+MAX_TEAMS = 3
+
+# Scouting saves passes but doubles a run's arithmetic, so only a team's slowest runs do it.
+SCOUTS = 8
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -119,95 +126,74 @@ def boost(
     longest = max(run.booster.trees for run in runs)
     extended = [Run(replace(run.booster.effective(), trees=longest), run.held_out) for run in runs]
     distinct = list(dict.fromkeys(extended))
-    models = dict(zip(distinct, _boost_distinct(training, cells, distinct, progress_dir)))
+    team_count = min(math.ceil(len(distinct) / RUNS_PER_TEAM), MAX_TEAMS)
+    teams = [distinct[first::team_count] for first in range(team_count)]
+    fits = [partial(_boost_team, training, cells, team, progress_dir) for team in teams]
+    models = dict(zip(chain(*teams), chain(*concurrently(training.spark, fits)), strict=True))
     return [models[full].cut_off(run.booster.trees) for run, full in zip(runs, extended)]
 
 
-def _boost_distinct(
+def _boost_team(
     training: TrainingSet, cells: Cells, runs: Sequence[Run], progress_dir: str | None
 ) -> list[BoostedTrees]:
     starts = [_prior_log_odds(*cells.training_totals(run.held_out)) for run in runs]
     identity = (cells.digest, [(run.booster, sorted(run.held_out)) for run in runs])
     progress = SavedProgress(training.spark, progress_dir, identity, runs[0].booster.trees)
-    stages = progress.load()
-    applied = 0
-    draws = [RowDraw(run.held_out, run.booster.row_share, run.booster.seed) for run in runs]
-    unit = 2.0 ** (int(cells.training_totals(NO_FOLDS).sum()).bit_length() - 52)
-    with cells.blocks.derive(lambda block: ScoredBlock(block, starts, draws, unit)) as scored:
-        for tree_no in range(len(stages), runs[0].booster.trees):
-            scored.update(methodcaller("advanced", stages[applied:], tree_no))
-            applied = tree_no
-            trees = [_seedling(run.booster, tree_no, cells.cuts, training.width) for run in runs]
-            grow_together(trees, lambda *nodes: scored.total(methodcaller("histograms", *nodes)))
-            stages.append([tree.finish(run.booster.learning_rate) for tree, run in zip(trees, runs)])
-            progress.save_if_due(stages)
-    return [BoostedTrees(cells.cuts, start, trees) for start, *trees in zip(starts, *stages)]
+    trees = progress.load(len(runs))
+    growths = [_RunGrowth(number, run, cells, trees[number]) for number, run in enumerate(runs)]
+    with Gradients(cells, starts) as gradients:
+        while active := [growth for growth in growths if growth.growing]:
+            inputs = [own for growth in active for own in growth.inputs()]
+            growing = [tree for growth in active for tree in growth.growing]
+            grow_one_pass(growing, partial(gradients.histograms, inputs))
+            for place, growth in enumerate(sorted(active, key=lambda each: len(each.finished))):
+                growth.move_on(may_scout=place < SCOUTS)
+            progress.save_if_due(trees)
+    return [BoostedTrees(cells.cuts, *model) for model in zip(starts, trees, strict=True)]
 
 
 def _prior_log_odds(negatives: int, positives: int) -> float:
     return math.log((positives + 0.5) / (negatives + 0.5))
 
 
-def _seedling(booster: Booster, tree_no: int, cuts: Cuts, width: int) -> GrowingTree:
-    order = np.random.default_rng([booster.seed, tree_no]).permutation(width)
-    allowed = order[cuts.features] < max(int(booster.feature_share * width), 1)
-    return GrowingTree(booster.split_rule, lambda _: allowed)
-
-
-class RowDraw(NamedTuple):
-    """How a run picks the rows of each tree. Runs with equal draws share their samples."""
-
-    held_out: HeldOut
-    share: float
-    seed: int
-
-    def sample(self, block: CellBlock, tree_no: int) -> np.ndarray:
-        """Rows per label and cell. A binomial draw equals keeping each row by its own coin."""
-        counts = block.training_counts(self.held_out)
-        if self.share == 1:
-            return counts
-        generator = np.random.default_rng([self.seed, tree_no, 1 + block.number])
-        return generator.binomial(counts, self.share)
-
+class _RunGrowth:
+    """One run's finished trees, the tree that it is growing, and perhaps a scout of the next.
 
-class ScoredBlock:
-    """A block of cells with each run's current log odds and row sample.
-
-    Derivatives are rounded to multiples of ``unit``, which is as fine as lets doubles add them up
-    exactly. Trees then do not depend on the order in which Spark merges partial sums.
+    The scout grows on the gradients that the unfinished tree would give. It decides nothing: it
+    only predicts which nodes the next tree will need, so that several levels of that tree are
+    measured in its first pass. The trees are exactly those of boosting without a scout.
     """
 
-    def __init__(
-        self, block: CellBlock, starts: Sequence[float], draws: Sequence[RowDraw], unit: float
-    ) -> None:
-        self._block = block
-        self._unit = unit
-        self._log_odds = np.repeat(np.array(starts)[:, None], block.size, axis=1)
-        self._draws = list(dict.fromkeys(draws))
-        self._draw_of_run = np.array([self._draws.index(draw) for draw in draws])
-        self._rows = self._positives = np.empty(0)
-
-    def advanced(self, stages: Sequence[Sequence[Tree]], tree_no: int) -> Self:
-        """Add the trees grown since the last call and draw the rows of the next one."""
-        for run, trees in enumerate(zip(*stages)):
-            self._log_odds[run] = sum_of_trees(trees, self._block.sides, self._log_odds[run])
-        samples = np.array([draw.sample(self._block, tree_no) for draw in self._draws], float)
-        self._rows, self._positives = samples.sum(axis=1), samples[:, 1].copy()
-        return self
-
-    def histograms(self, runs: np.ndarray, paths: np.ndarray) -> np.ndarray:
-        run_starts = runs * self._block.size
-        draw_starts = self._draw_of_run[runs] * self._block.size
-
-        def derivatives(node: np.ndarray, cell: np.ndarray) -> list[np.ndarray]:
-            log_odds = self._log_odds.take(run_starts.take(node) + cell)
-            drawn = draw_starts.take(node) + cell
-            rows, positives = self._rows.take(drawn), self._positives.take(drawn)
-            p1 = 1 / (1 + np.exp(np.minimum(-log_odds, MAX_LOG_ODDS)))
-            expected = rows * p1
-            return [self._rounded(expected - positives), self._rounded(expected * (1 - p1)), rows]
-
-        return self._block.histograms(paths, derivatives)
-
-    def _rounded(self, values: np.ndarray) -> np.ndarray:
-        return np.rint(values * (1 / self._unit)) * self._unit
+    def __init__(self, number: int, run: Run, cells: Cells, finished: list[Tree]) -> None:
+        self._number, self._cells = number, cells
+        self._booster, self._held_out = run
+        self.finished = finished
+        self.growing: list[GrowingTree] = []
+        self._plant()
+
+    def inputs(self) -> list[TreeInputs]:
+        """What each growing tree learns from."""
+        booster, done = self._booster, len(self.finished)
+        drafts = [tree.as_tree(booster.learning_rate) for tree in self.growing[:-1]]
+        draw = partial(RowDraw, self._held_out, booster.row_share, booster.seed)
+        return [
+            TreeInputs(self._number, self.finished, drafts[:ahead], draw(done + ahead))
+            for ahead in range(len(self.growing))
+        ]
+
+    def move_on(self, may_scout: bool) -> None:
+        """Get ready for the next pass."""
+        for scout in self.growing[1:]:
+            scout.start_over()
+        if not self.growing[0].wanted:
+            self.finished.append(self.growing.pop(0).as_tree(self._booster.learning_rate))
+        if len(self.growing) < (2 if may_scout else 1):
+            self._plant()
+
+    def _plant(self) -> None:
+        booster, width = self._booster, self._cells.width
+        tree_no = len(self.finished) + len(self.growing)
+        if tree_no < booster.trees:
+            order = np.random.default_rng([booster.seed, tree_no]).permutation(width)
+            allowed = order[self._cells.cuts.features] < max(int(booster.feature_share * width), 1)
+            self.growing.append(GrowingTree(booster.split_rule, lambda _: allowed))

@@ -14,9 +14,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from muster.functions.values import double_sql
 from muster.models.base import FEATURES, HeldOut, TrainingSet
 from muster.models.blocks import Blocks
 from muster.models.trees import Cuts, Sides
@@ -27,7 +28,8 @@ from muster.runtime.storage import materialize
 
 BINS = 32
 MIN_BLOCKS = 4
-CELLS_PER_BLOCK = 16_384
+CELLS_PER_BLOCK = 65_536
+TASK_COST_IN_CELLS = 1_000
 BUNDLE_WIDTH = 128
 MEMBERSHIP_FLAGS = 2**17
 
@@ -45,7 +47,7 @@ class CellBlock:
 
     def __init__(self, number: int, goes_left: np.ndarray, cuts: Cuts, counts: np.ndarray) -> None:
         self.number = number
-        self.counts = counts
+        self.counts = counts.astype(np.min_scalar_type(counts.max()), order="C")
         self.sides = Sides(goes_left)
         self.size = self.sides.size
         self._cut_count = len(goes_left)
@@ -53,12 +55,12 @@ class CellBlock:
 
     def training_counts(self, held_out: HeldOut) -> np.ndarray:
         """Rows per label and cell outside the held-out folds."""
-        return np.delete(self.counts, sorted(held_out), axis=0).sum(axis=0)
+        return np.delete(self.counts, sorted(held_out), axis=0).sum(axis=0, dtype=np.int64)
 
     def count_correct(self, fold: int, predicts_one: np.ndarray) -> int:
         """How many of a fold's rows a prediction per cell gets right."""
         negatives, positives = self.counts[fold]
-        return np.where(predicts_one, positives, negatives).sum()
+        return np.where(predicts_one, positives, negatives).sum(dtype=np.int64)
 
     def histograms(
         self,
@@ -91,6 +93,7 @@ class Cells(AbstractContextManager):
     """The cuts of a training set and its cells, as cached blocks."""
 
     def __init__(self, training: TrainingSet, bins: int) -> None:
+        self.width = training.width
         edges = _edges_by_feature(training, bins)
         self.cuts = Cuts(
             np.array([0, *(feature for feature, own in enumerate(edges) for _ in own[:-1])]),
@@ -100,17 +103,16 @@ class Cells(AbstractContextManager):
         self.gaps = np.concatenate([[math.inf], *map(np.diff, edges)])
 
         table = materialize(_count_cells(training, edges), "cells")
-        size, self.digest, *totals = table.agg(
+        size, content, *totals = table.agg(
             F.count("*"),
-            F.bit_xor(F.xxhash64("edges", "counts")),
-            *(F.sum(F.col("counts")[slot]) for slot in range(2 * training.folds)),
+            F.bit_xor(F.xxhash64("bins", "counts")),
+            *(F.expr(f"sum(counts[{slot}])") for slot in range(2 * training.folds)),
         ).first()
+        self.digest = (edges, content)
         self.totals = np.array(totals).reshape(training.folds, 2)
-
-        # The layout follows from the data alone, so random draws are the same on any cluster.
-        blocks = max(MIN_BLOCKS, math.ceil(size / CELLS_PER_BLOCK))
-        laid_out = table.repartition(blocks, "edges").sortWithinPartitions("edges")
-        self.blocks: Blocks[CellBlock] = Blocks.pack(laid_out, partial(_build_block, self.cuts))
+        self.blocks: Blocks[CellBlock] = Blocks.pack(
+            table.repartition(_block_count(size), "bins"), partial(_build_block, edges, self.cuts)
+        )
 
     def training_totals(self, held_out: HeldOut) -> np.ndarray:
         """Rows per label outside the held-out folds."""
@@ -123,41 +125,53 @@ class Cells(AbstractContextManager):
 def _edges_by_feature(training: TrainingSet, bins: int) -> list[list[float]]:
     lowest_if_missing = F.coalesce(F.nanvl("value", F.lit(None)), F.lit(-math.inf))
     values = feature_values(training.rows, FEATURES).withColumn("value", lowest_if_missing)
-    edges = [[] for _ in range(training.width)]
-    for position, edge in sorted(bin_edges(values, ["position"], "value", bins).collect()):
-        edges[position].append(edge)
-    return edges
+    return list(bin_edges(values, ["position"], "value", bins).values())
 
 
 def _count_cells(training: TrainingSet, edges: Sequence[Sequence[float]]) -> DataFrame:
-    slots = training.rows.select(
-        F.array(*(_upper_edge(*feature) for feature in enumerate(edges))).alias("edges"),
-        (2 * F.col("fold") + training.checked_label).alias("slot"),
+    """Per combination of ``bins``, the ``counts`` of its rows by fold and label."""
+    slot = (2 * F.col("fold") + training.checked_label).alias("slot")
+    values = (F.expr(f"{FEATURES}[{at}] AS value_{at}") for at in range(training.width))
+    searches = ", ".join(_bin_search(f"value_{at}", own) for at, own in enumerate(edges))
+    counts = ", ".join(f"count_if(slot = {slot})" for slot in range(2 * training.folds))
+    return (
+        training.rows.select(slot, *values)
+        .groupBy(F.expr(f"array({searches}) AS bins"))
+        .agg(F.expr(f"array({counts}) AS counts"))
     )
-    counts = (F.count_if(F.col("slot") == slot) for slot in range(2 * training.folds))
-    return slots.groupBy("edges").agg(F.array(*counts).alias("counts"))
 
 
-def _upper_edge(position: int, edges: Sequence[float]) -> Column:
-    """The feature rounded up to the next edge, by a binary search written out as SQL."""
+def _bin_search(column: str, edges: Sequence[float]) -> str:
+    """SQL for a binary search of the value's bin. Null and NaN fall into the first."""
 
     def search(low: int, high: int) -> str:
-        middle = (low + high) // 2
-        edge = f"double('{edges[middle]!r}')"
         if low == high:
-            return edge
-        above, at_most = search(middle + 1, high), search(low, middle)
-        return f"if(nanvl({FEATURES}[{position}], NULL) > {edge}, {above}, {at_most})"
+            return f"{low}S"
+        middle = (low + high) // 2
+        above = f"{column} > {double_sql(edges[middle])}"
+        return f"if({above}, {search(middle + 1, high)}, {search(low, middle)})"
+
+    return f"if(isnan({column}), 0S, {search(0, len(edges) - 1)})"
+
+
+def _block_count(cells: int) -> int:
+    """Balance the cost per task against the cost per cell, and keep blocks bounded.
 
-    return F.expr(search(0, len(edges) - 1))
+    It follows from the data alone, so that random draws are the same on any cluster.
+    """
+    balanced = math.isqrt(cells // TASK_COST_IN_CELLS)
+    return max(MIN_BLOCKS, balanced, math.ceil(cells / CELLS_PER_BLOCK))
 
 
-def _build_block(cuts: Cuts, batches: Iterator[pa.RecordBatch]) -> Iterator[CellBlock]:
+def _build_block(
+    edges: Sequence[Sequence[float]], cuts: Cuts, batches: Iterator[pa.RecordBatch]
+) -> Iterator[CellBlock]:
     if batches := list(batches):
         table = pa.Table.from_batches(batches)
+        table = table.take(np.lexsort(to_matrix(table["bins"]).T))
+        values = np.column_stack(list(map(np.take, edges, to_matrix(table["bins"]).T)))
         counts = to_matrix(table["counts"]).T.reshape(-1, 2, len(table))
-        goes_left = cuts.goes_left(to_matrix(table["edges"]))
-        yield CellBlock(TaskContext.get().partitionId(), goes_left, cuts, counts.copy())
+        yield CellBlock(TaskContext.get().partitionId(), cuts.goes_left(values), cuts, counts)
 
 
 def _bundles(goes_left: np.ndarray, cuts: Cuts) -> Iterator[Bundle]:
@@ -166,7 +180,7 @@ def _bundles(goes_left: np.ndarray, cuts: Cuts) -> Iterator[Bundle]:
     def bundle(codes: np.ndarray, own_cuts: list[int]) -> Bundle:
         examples = np.unique(codes, return_index=True)[1]
         sides = goes_left[own_cuts][:, examples].T.astype(float, order="C")
-        return Bundle(codes, np.array(own_cuts), sides)
+        return Bundle(codes.astype(np.uint16), np.array(own_cuts), sides)
 
     by_feature = [np.flatnonzero(cuts.features == feature) for feature in np.unique(cuts.features)]
     codes, bundled = np.zeros(goes_left.shape[1], np.intp), []

@@ -2,8 +2,10 @@
 
 import heapq
 import math
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +18,12 @@ GRADIENT, CURVATURE, ROWS = 0, 1, -1
 # A gain below this share of the parent's score is rounding error.
 GAIN_TOLERANCE = 1e-12
 
+ROOT: Path = (EVERY_ROW,)
+TREES_PER_SEARCH = 12
+
+# Per node, the sum of each statistic over its rows to the left of each cut.
+Histograms = dict[Path, np.ndarray]
+
 
 @dataclass(frozen=True)
 class SplitRule:
@@ -46,14 +54,23 @@ class SplitRule:
         return -totals[GRADIENT] / weight if weight > 0 else 0.0
 
 
+class BestCut(NamedTuple):
+    """A node's best cut, and the statistics of the whole node and of either side."""
+
+    cut: int
+    gain: float
+    whole: list[float]
+    left: list[float]
+    right: list[float]
+
+
 class Split(NamedTuple):
-    """A node's best split. Splits sort best first."""
+    """A node and its children. Splits sort best first."""
 
     negated_gain: float
     node: Path
     smaller: Path
     larger: Path
-    histogram: np.ndarray
 
 
 class GrowingTree:
@@ -63,68 +80,93 @@ class GrowingTree:
     """
 
     def __init__(self, rule: SplitRule, allowed_cuts: Callable[[np.ndarray], np.ndarray]) -> None:
-        self._rule = rule
-        self._allowed_cuts = allowed_cuts
-        self._totals: dict[Path, list[float]] = {}
-        self._best: dict[Path, Split | None] = {}
-        self._taken: list[Split] = []
-        self._waiting: list[Split] = []
-        self.wanted: list[Path] = [(EVERY_ROW,)]
-
-    def absorb(self, histograms: np.ndarray) -> None:
-        """Take the histograms of ``wanted``. A larger sibling is its parent less the smaller."""
-        nodes = self.wanted + [split.larger for split in self._waiting]
-        if self._waiting:
-            parents = np.array([split.histogram for split in self._waiting])
-            histograms = np.concatenate([histograms, parents - histograms])
-        self._find_splits(nodes, histograms)
+        self.rule = rule
+        self.allowed_cuts = allowed_cuts
+        self._totals: dict[Path, list[float]] = {ROOT: [0.0, 0.0]}
+        self._leaves, self._needed = {ROOT}, [ROOT]
+        self.start_over()
+
+    def start_over(self) -> None:
+        """Forget all histograms, and ask at once for every node that the present shape needed."""
+        self.wanted = self._needed
+        self._histograms: Histograms = {}
+        self._splits: dict[Path, Split] = {}
+
+    def record(self, measured: Iterator[np.ndarray]) -> Histograms:
+        """Take the histograms of ``wanted``, and return them along with those of their siblings."""
+        new: Histograms = {}
+        for node in self.wanted:
+            found = {node: next(measured)}
+            if parent := node[:-1]:
+                found[*parent, ~node[-1]] = self._histograms[parent] - found[node]
+            self._histograms |= found
+            new |= found
+        return new
+
+    def grow(self, best_cuts: Mapping[Path, BestCut]) -> None:
+        for node, (cut, gain, whole, left, right) in best_cuts.items():
+            self._totals[node] = whole
+            if gain > 0:
+                children = ((*node, cut), (*node, ~cut))
+                self._totals[children[0]], self._totals[children[1]] = left, right
+                by_size = children if left[ROWS] <= right[ROWS] else children[::-1]
+                self._splits[node] = Split(-gain, node, *by_size)
         self._take_best_first()
-        self.wanted = [split.smaller for split in self._waiting]
-
-    def finish(self, shrinkage: float = 1.0) -> Tree:
-        nodes = {(EVERY_ROW,)}.union(*((split.smaller, split.larger) for split in self._taken))
-        leaves = sorted(nodes.difference(split.node for split in self._taken))
-        values = [self._rule.leaf_value(self._totals[leaf]) for leaf in leaves]
-        return Tree(path_matrix(leaves), shrinkage * np.array(values))
-
-    def _find_splits(self, nodes: Sequence[Path], histograms: np.ndarray) -> None:
-        gains = self._rule.gains(histograms) * self._allowed_cuts(histograms)
-        each, cuts = np.arange(len(nodes)), gains.argmax(axis=1)
-        wholes, lefts = histograms[:, :, EVERY_ROW], histograms[each, :, cuts]
-        found = (part.tolist() for part in (cuts, gains[each, cuts], wholes, lefts, wholes - lefts))
-        for node, histogram, cut, gain, whole, left, right in zip(nodes, histograms, *found):
-            children = ((*node, cut), (*node, ~cut))
-            self._totals.update({node: whole, children[0]: left, children[1]: right})
-            by_size = children if left[ROWS] <= right[ROWS] else children[::-1]
-            self._best[node] = Split(-gain, node, *by_size, histogram) if gain > 0 else None
+        self.wanted = [node for node in self._needed if node not in self._histograms]
+
+    def as_tree(self, shrinkage: float = 1.0) -> Tree:
+        leaves = sorted(self._leaves)
+        values = [shrinkage * self.rule.leaf_value(self._totals[leaf]) for leaf in leaves]
+        return Tree(path_matrix(leaves), np.array(values))
 
     def _take_best_first(self) -> None:
-        """Spend the leaf budget on the known splits, and wait for all their unmeasured children.
+        """Spend the leaf budget on the known splits, and need the children of all of them.
 
-        Those children may later displace a split. Once nothing is awaited, the tree equals one
+        Unmeasured children may later displace a split. Once none is left, the tree equals one
         grown a split at a time, at the price of one pass per level instead of one per leaf.
         """
-        self._taken, self._waiting = [], []
-        frontier = [root] if (root := self._best[(EVERY_ROW,)]) else []
-        budget = self._rule.max_leaves - 1
-        while frontier and len(self._taken) < budget:
-            split = heapq.heappop(frontier)
-            self._taken.append(split)
-            if split.smaller in self._best:
-                for child in filter(None, (self._best[split.smaller], self._best[split.larger])):
-                    heapq.heappush(frontier, child)
-            elif len(split.node) < self._rule.max_depth and len(self._taken) < budget:
-                self._waiting.append(split)
-
-
-def grow_together(
+        self._leaves, self._needed = {ROOT}, [ROOT]
+        frontier = [self._splits[ROOT]] if ROOT in self._splits else []
+        while frontier and len(self._leaves) < self.rule.max_leaves:
+            _, node, smaller, larger = heapq.heappop(frontier)
+            self._leaves.remove(node)
+            self._leaves.update((smaller, larger))
+            if len(node) < self.rule.max_depth and len(self._leaves) < self.rule.max_leaves:
+                self._needed.append(smaller)
+                for child in (smaller, larger):
+                    if child in self._splits:
+                        heapq.heappush(frontier, self._splits[child])
+
+
+def grow_one_pass(
     trees: Sequence[GrowingTree], measure: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> None:
-    """Grow trees to the end. ``measure(owners, paths)`` is one Spark pass for all of them."""
-    while growing := [(number, tree) for number, tree in enumerate(trees) if tree.wanted]:
-        owners = np.array([number for number, tree in growing for _ in tree.wanted])
-        paths = path_matrix([path for _, tree in growing for path in tree.wanted])
-        histograms = measure(owners, paths)
-        for _, tree in growing:
-            own, histograms = histograms[: len(tree.wanted)], histograms[len(tree.wanted) :]
-            tree.absorb(own)
+    """Measure the wanted nodes of all trees, and grow each tree as far as that allows.
+
+    ``measure(owners, paths)`` is one Spark job; ``owners`` says which tree each path is for.
+    """
+    owners = np.array([number for number, tree in enumerate(trees) for _ in tree.wanted])
+    measured = iter(measure(owners, path_matrix([path for tree in trees for path in tree.wanted])))
+    by_rule = defaultdict(list)
+    for tree in trees:
+        if tree.wanted:
+            by_rule[tree.rule].append((tree, tree.record(measured)))
+    for rule, recorded in by_rule.items():
+        for batch in batched(recorded, TREES_PER_SEARCH):
+            best_cuts = _search(rule, batch)
+            for tree, nodes in batch:
+                tree.grow({node: next(best_cuts) for node in nodes})
+
+
+def _search(rule: SplitRule, batch: Sequence[tuple[GrowingTree, Histograms]]) -> Iterator[BestCut]:
+    """The best allowed cut of each new node of each tree."""
+    histograms = np.array([histogram for _, nodes in batch for histogram in nodes.values()])
+    gains, start = rule.gains(histograms), 0
+    for tree, nodes in batch:
+        own = slice(start, start + len(nodes))
+        gains[own] *= tree.allowed_cuts(histograms[own])
+        start = own.stop
+    each, cuts = np.arange(len(gains)), gains.argmax(axis=1)
+    wholes, lefts = histograms[:, :, EVERY_ROW], histograms[each, :, cuts]
+    columns = (cuts, gains[each, cuts], wholes, lefts, wholes - lefts)
+    return map(BestCut, *(column.tolist() for column in columns))

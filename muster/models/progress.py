@@ -12,7 +12,7 @@ SAVE_INTERVAL = 25
 
 
 class SavedProgress:
-    """Stages on shared storage; stage n holds the n-th tree of every run.
+    """Chunks of trees on shared storage; each chunk holds the same stretch of every run.
 
     They lie in a subfolder named after a hash of ``identity``, so that progress on other data or
     with other settings is never mistaken for this run's. Without a folder nothing is kept.
@@ -27,19 +27,21 @@ class SavedProgress:
         self._final_length = final_length
         self._saved = 0
 
-    def load(self) -> list[list[Tree]]:
-        stages = []
-        while self._folder and (chunk := read_json(self._spark, self._chunk_from(len(stages)))):
-            stages.extend(list(map(Tree.from_document, stage)) for stage in chunk)
-        self._saved = len(stages)
-        return stages
-
-    def save_if_due(self, stages: Sequence[Sequence[Tree]]) -> None:
-        unsaved = stages[self._saved :]
-        if self._folder and (len(unsaved) >= SAVE_INTERVAL or len(stages) == self._final_length):
-            chunk = [[tree.to_document() for tree in stage] for stage in unsaved]
-            write_json(self._spark, self._chunk_from(self._saved), chunk)
-            self._saved = len(stages)
-
-    def _chunk_from(self, first: int) -> str:
-        return f"{self._folder}/trees-from-{first:05d}.json"
+    def load(self, runs: int) -> list[list[Tree]]:
+        """The saved trees of each run."""
+        trees = [[] for _ in range(runs)]
+        while self._folder and (chunk := read_json(self._spark, self._next_chunk())):
+            for own, documents in zip(trees, chunk, strict=True):
+                own.extend(map(Tree.from_document, documents))
+            self._saved = len(trees[0])
+        return trees
+
+    def save_if_due(self, trees: Sequence[Sequence[Tree]]) -> None:
+        common = min(map(len, trees))
+        if self._folder and common >= min(self._saved + SAVE_INTERVAL, self._final_length):
+            chunk = [[tree.to_document() for tree in own[self._saved : common]] for own in trees]
+            write_json(self._spark, self._next_chunk(), chunk)
+            self._saved = common
+
+    def _next_chunk(self) -> str:
+        return f"{self._folder}/trees-from-{self._saved:05d}.json"

@@ -69,7 +69,7 @@ class Tree(NamedTuple):
 
 
 def sum_of_trees(trees: Sequence[Tree], sides: Sides, start: float | np.ndarray) -> np.ndarray:
-    return sum((tree.evaluate(sides) for tree in trees), np.broadcast_to(start, sides.size))
+    return sum((tree.evaluate(sides) for tree in trees), np.full(sides.size, start))
 
 
 @dataclass(frozen=True, eq=False)

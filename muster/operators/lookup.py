@@ -1,4 +1,4 @@
-"""A lookup join that stays balanced when one key holds a large share of the rows."""
+"""Lookup joins that stay balanced when one key holds a large share of the rows."""
 
 import math
 from collections.abc import Sequence
@@ -11,6 +11,19 @@ from muster.runtime.frames import small_frame
 KEY_BUCKETS = 16_384
 ROWS_PER_SALT = 50_000
 CROWDING_FACTOR = 4
+MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+
+def small_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """``left_lookup`` for a lookup that is usually small. If it proves so, no row is shuffled."""
+    head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+        return left_lookup(rows, lookup, key, spread_by)
+    whole = rows.sparkSession.createDataFrame(head, lookup.schema)
+    return rows.join(F.broadcast(whole), key, "left")
 
 
 def left_lookup(

@@ -1,62 +1,78 @@
-"""Exact medians and quantile edges that never gather a group in one task.
+"""Exact medians and quantile edges that neither sort the values nor gather a group in one task.
 
-Spark's ``median`` keeps all distinct values of a group in one aggregation buffer. Here equal values
-are counted map-side, the distinct ones are spread over range partitions, and each partition ranks
-its own values from the totals of the partitions before it.
+Spark's ``median`` keeps all distinct values of a group in one aggregation buffer. Here a scan
+counts values map-side into logarithmic buckets, and each further scan looks only into the few
+buckets that matter, a thousand times more closely. One or two scans are usual, five are the most
+there can be, and only bucket counts are shuffled.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate
+from statistics import mean
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from muster.runtime.storage import materialize
-
 SKETCH_ACCURACY = 10_000
+MAX_BUCKETS = 1_000_000
+
+# Buckets per unit of the natural logarithm in each scan. A last scan counts single values.
+RESOLUTIONS = (2.0**7, 2.0**17, 2.0**27, 2.0**37)
+
+Group = tuple
+
 
+class Span(NamedTuple):
+    """The least and greatest value in one bucket, and its number of rows."""
 
-def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct value; null values and null keys are left out.
+    low: float
+    high: float
+    rows: int
+    bucket: int
 
-    ``below`` and ``through`` count the group's rows with a smaller, and a smaller or equal, value.
-    ``total`` and ``distinct`` count the group's rows and values.
+
+def value_spans(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    needs_detail: Callable[[Sequence[Span]], Iterable[Span]],
+) -> dict[Group, list[Span]]:
+    """Each group's values as ascending spans; null values and null keys are left out.
+
+    The spans that ``needs_detail`` picks from a group's are divided until each holds one value.
+    Groups may have any size, but must be few.
     """
-    counted = rows.dropna(subset=[*keys, value]).groupBy(*keys, value).count()
-    # Range bounds come from a sample, so both readers below must see the same stored split.
-    ranged = materialize(
-        counted.repartitionByRange(*keys, value).withColumn("_range", F.spark_partition_id()),
-        "value-counts",
-    )
-    group = Window.partitionBy(*keys)
-    offsets = (
-        ranged.groupBy(*keys, "_range")
-        .agg(F.sum("count").alias("_rows"), F.count("*").alias("_values"))
-        .select(
-            *keys,
-            "_range",
-            (F.sum("_rows").over(group.orderBy("_range")) - F.col("_rows")).alias("_offset"),
-            F.sum("_rows").over(group).alias("total"),
-            F.sum("_values").over(group).alias("distinct"),
+    rows, logarithm = rows.dropna(subset=[*keys, value]), F.log(F.abs(value))
+    spans: dict[Group, list[Span]] = defaultdict(list)
+    for place in [*(F.rint(logarithm * each) for each in RESOLUTIONS), F.col(value)]:
+        rows = rows.select(*keys, value, F.signum(value).alias("_sign"), place.alias("_place"))
+        bucket = F.xxhash64(*keys, "_sign", "_place")
+        counts = rows.groupBy(*keys, "_sign", "_place").agg(
+            F.struct(F.min(value), F.max(value), F.count("*"), bucket).alias("span")
         )
-    )
-    within_range = Window.partitionBy(*keys, "_range").orderBy(value)
-    through = F.col("_offset") + F.sum("count").over(within_range)
-    return ranged.join(offsets, [*keys, "_range"]).select(
-        *keys,
-        value,
-        (through - F.col("count")).alias("below"),
-        through.alias("through"),
-        "total",
-        "distinct",
-    )
+        found = counts.select(*keys, "span").take(MAX_BUCKETS + 1)
+        if len(found) > MAX_BUCKETS:
+            raise ValueError(f"{', '.join(keys)} make too many groups for exact quantiles")
+        new = [(tuple(group), Span(*span)) for *group, span in found]
+        for group, span in new:
+            spans[group].append(span)
+        picked = (span for own in spans.values() for span in needs_detail(sorted(own)))
+        coarse = {span.bucket for span in picked if span.low < span.high}
+        if not coarse:
+            break
+        rows = rows.where(bucket.isin(coarse))
+        for group, span in new:
+            if span.bucket in coarse:
+                spans[group].remove(span)
+    return {group: sorted(own) for group, own in sorted(spans.items())}
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The ``median`` of each group with a known value; the mean of the middle two if even."""
-    total = F.col("total")
-    in_the_middle = (2 * F.col("below") <= total) & (2 * F.col("through") >= total)
-    middle = ranked_values(rows, keys, value).where(in_the_middle)
-    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> dict[Group, float]:
+    """The median of each group with a known value; the mean of the middle two if they are even."""
+    spans = value_spans(rows, keys, value, needs_detail=_middle)
+    return {group: mean(span.low for span in _middle(own)) for group, own in spans.items()}
 
 
 def approximate_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -67,12 +83,36 @@ def approximate_medians(rows: DataFrame, keys: Sequence[str], value: str) -> Dat
     )
 
 
-def bin_edges(rows: DataFrame, keys: Sequence[str], value: str, bins: int) -> DataFrame:
-    """The upper edges of at most ``bins`` equally full bins per group, the maximum included.
+def bin_edges(
+    rows: DataFrame, keys: Sequence[str], value: str, bins: int
+) -> dict[Group, list[float]]:
+    """The upper edges of at most ``bins`` about equally full bins per group, the maximum included.
 
     A group with no more values than bins keeps each as an edge. Unlike a sketch, the result does
     not depend on the order in which partitions are merged.
     """
-    fills_a_bin = F.expr(f"(through * {bins}) div total > (below * {bins}) div total")
-    edges = ranked_values(rows, keys, value).where((F.col("distinct") <= bins) | fills_a_bin)
-    return edges.select(*keys, value)
+
+    def needs_detail(spans: Sequence[Span]) -> list[Span]:
+        total = sum(span.rows for span in spans)
+        return [span for span in spans if len(spans) <= bins or span.rows * bins > 2 * total]
+
+    def edges(spans: Sequence[Span]) -> list[float]:
+        return [
+            span.high
+            for span, below, through, total in _ranked(spans)
+            if len(spans) <= bins or through * bins // total > below * bins // total
+        ]
+
+    spans = value_spans(rows, keys, value, needs_detail)
+    return {group: edges(own) for group, own in spans.items()}
+
+
+def _ranked(spans: Sequence[Span]) -> Iterator[tuple[Span, int, int, int]]:
+    """Each span with the rows before it, the rows up to its end, and all rows."""
+    ends = list(accumulate(span.rows for span in spans))
+    return ((span, end - span.rows, end, ends[-1]) for span, end in zip(spans, ends, strict=True))
+
+
+def _middle(spans: Sequence[Span]) -> list[Span]:
+    ranked = _ranked(spans)
+    return [span for span, below, through, total in ranked if 2 * below <= total <= 2 * through]

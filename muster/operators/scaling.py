@@ -11,6 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from muster.functions.values import double_sql
+
 
 def feature_values(rows: DataFrame, features: str, keep: Sequence[str] = ()) -> DataFrame:
     """One ``(position, value)`` row per entry of the array column."""
@@ -60,8 +62,10 @@ class FeatureScale:
         """What the centred feature is divided by: 1 if it is constant."""
         return self.deviation or 1.0
 
-    def scaled(self, value: Column) -> Column:
-        return F.coalesce((value - self.mean) / self.scale, F.lit(0.0))
+    def scaled(self, value: str) -> Column:
+        """The SQL expression ``value``, centred and scaled."""
+        centred = f"{value} - {double_sql(self.mean)}"
+        return F.expr(f"coalesce(({centred}) / {double_sql(self.scale)}, 0D)")
 
 
 @dataclass(frozen=True)
@@ -88,12 +92,9 @@ class Scaler:
         varying = (feature for feature in self.features if feature.deviation)
         return sum(feature.known / feature.rows for feature in varying) / len(self.features)
 
-    def scaled(self, features: Column) -> Column:
-        means = F.lit([feature.mean for feature in self.features])
-        scales = F.lit([feature.scale for feature in self.features])
-        return F.transform(
-            features, lambda value, at: F.coalesce((value - means[at]) / scales[at], F.lit(0.0))
-        )
+    def scaled(self, features: str) -> Column:
+        """The named array, scaled entry by entry; ``transform`` would leave generated code."""
+        return F.array(*(own.scaled(f"{features}[{at}]") for at, own in enumerate(self.features)))
 
     def scaled_matrix(self, matrix: np.ndarray) -> np.ndarray:
         """``scaled`` for a batch of rows inside a task, where NaN stands for a missing value."""

@@ -5,11 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from muster.functions.text import written_title
-from muster.functions.values import holds
+from muster.functions.values import holds, mapped
 from muster.operators.encoding import level_rows
-from muster.operators.quantiles import exact_medians
 from muster.plans.features import GROUPED
-from muster.plans.passengers import AGE_RANGES, BIN_LEVELS, FAMILY_RANGES, POPULATION_KEY, family_size
+from muster.plans.passengers import (
+    AGE_RANGES,
+    BIN_LEVELS,
+    FAMILY_RANGES,
+    POPULATION_KEY,
+    family_size,
+    median_ages,
+)
 from muster.runtime.frames import small_frame
 from muster.sources.schemas import ID, LABEL, UNLABELLED_PASSENGERS
 
@@ -74,8 +80,8 @@ def age_medians(described: DataFrame) -> DataFrame:
     counts = described.groupBy("title").agg(
         F.count("*").alias("passengers"), F.count("age").alias("known_ages")
     )
-    medians = exact_medians(described, ["title"], "age").withColumnRenamed("median", "median_age")
-    return counts.join(medians, "title", "left")
+    median = mapped(F.col("title"), median_ages(described)).cast("double")
+    return counts.withColumn("median_age", median)
 
 
 def count_levels(binned: DataFrame) -> DataFrame:

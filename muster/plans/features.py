@@ -85,11 +85,13 @@ class FeatureEncoder:
         Ticket parties are counted among the given passengers. A feature set without them treats
         every row alone and so also works on a stream.
         """
-        rows = with_bins(self.fills.apply(describe(passengers)))
-        rows = rows.withColumn("indicators", self.one_hot.indicators())
+        rows = self.fills.apply(describe(passengers))
         if "ticket_group" in self.feature_set.plain:
             rows = with_ticket_parties(rows)
-        return rows.select(*keep, *self.feature_set.plain, "indicators")
+        if self.feature_set.binned:
+            rows = with_bins(rows)
+        indicators = self.one_hot.indicators().alias("indicators")
+        return rows.select(*keep, *self.feature_set.plain, indicators)
 
     def assemble(self, encoded: DataFrame) -> DataFrame:
         """Fold the encoded columns into one array of ``features``, in the order of ``names``."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache, partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from muster.functions import text
 from muster.functions.values import Ranges, flag, mapped
 from muster.operators.lookup import left_lookup
 from muster.operators.quantiles import exact_medians
+from muster.runtime.parallel import concurrently
 from muster.sources.schemas import ID
 
 POPULATION_KEY = ("is_train", ID)
@@ -44,34 +46,49 @@ def family_size() -> Column:
 
 def describe(passengers: DataFrame) -> DataFrame:
     """Add everything that follows from a passenger's own row; Spark prunes what goes unused."""
+    return passengers.withColumns(_parsed_fields()).withColumns(_title_and_family())
+
+
+@cache
+def _parsed_fields() -> dict[str, Column]:
     name, ticket, cabin = F.col("full_name"), F.col("ticket"), F.col("cabin")
-    parsed = passengers.withColumns(
-        {
-            "surname": text.surname(name),
-            "raw_title": text.written_title(name),
-            "ticket_prefix": text.without_digits(ticket),
-            "ticket_stem": text.number_stem(ticket),
-            "is_male": flag(F.col("sex") == "male"),
-            "family_size": family_size().try_cast("int"),
-            "is_alone": flag(family_size() == 1),
-            "has_cabin": flag(cabin.isNotNull()),
-            "deck": text.first_character(cabin, UNKNOWN_DECK),
-            "embarked": F.coalesce("embarked", F.lit(DEFAULT_PORT)),
-        }
-    )
-    return parsed.withColumns(
-        {
-            "title": F.coalesce(mapped(F.col("raw_title"), TITLE_CLASSES), F.lit(RARE_TITLE)),
-            "family_key": text.joined_key(F.col("surname"), F.col("pclass"), F.col("ticket_stem")),
-        }
-    )
+    return {
+        "surname": text.surname(name),
+        "raw_title": text.written_title(name),
+        "ticket_prefix": text.without_digits(ticket),
+        "ticket_stem": text.number_stem(ticket),
+        "is_male": flag(F.col("sex") == "male"),
+        "family_size": family_size().try_cast("int"),
+        "is_alone": flag(family_size() == 1),
+        "has_cabin": flag(cabin.isNotNull()),
+        "deck": text.first_character(cabin, UNKNOWN_DECK),
+        "embarked": F.coalesce("embarked", F.lit(DEFAULT_PORT)),
+    }
 
 
-def fillable_values(described: DataFrame) -> DataFrame:
-    """The values behind the fills, as ``(measure, title, value)``: ages by title and all fares."""
-    return described.selectExpr(
+@cache
+def _title_and_family() -> dict[str, Column]:
+    return {
+        "title": F.coalesce(mapped(F.col("raw_title"), TITLE_CLASSES), F.lit(RARE_TITLE)),
+        "family_key": text.joined_key(F.col("surname"), F.col("pclass"), F.col("ticket_stem")),
+    }
+
+
+def median_ages(described: DataFrame) -> dict[str, float]:
+    """The exact median age of each title class that has a known age."""
+    return {title: age for (title,), age in exact_medians(described, ["title"], "age").items()}
+
+
+def median_fare(passengers: DataFrame) -> float | None:
+    return exact_medians(passengers, [], "fare").get(())
+
+
+def estimate_medians(described: DataFrame) -> DataFrame:
+    """The same medians from one scan, as ``measure`` 'age' per title and 'fare' for 'all'."""
+    values = described.selectExpr(
         "stack(2, 'age', title, age, 'fare', 'all', fare) AS (measure, title, value)"
     )
+    return approximate_medians(values, ["measure", "title"], "value")
 
 
 @dataclass(frozen=True)
@@ -83,10 +100,8 @@ class Fills:
 
     @classmethod
     def fit(cls, described: DataFrame) -> Self:
-        """Take all the medians, six at most, in one scan of the given population."""
-        found = exact_medians(fillable_values(described), ["measure", "title"], "value").collect()
-        ages = {row.title: row.median for row in sorted(found) if row.measure == "age"}
-        return cls(ages, next((row.median for row in found if row.measure == "fare"), None))
+        medians = [partial(median_ages, described), partial(median_fare, described)]
+        return cls(*concurrently(described.sparkSession, medians))
 
     def apply(self, described: DataFrame) -> DataFrame:
         """Fill null ages and fares. Where there is no median, the null stays."""
@@ -98,9 +113,14 @@ class Fills:
         )
 
 
-def fill_gaps(described: DataFrame) -> DataFrame:
-    """Fill null ages and fares from the medians of the same rows."""
-    return Fills.fit(described).apply(described)
+def fill_ages(described: DataFrame) -> DataFrame:
+    """Fill null ages from the medians of the same rows."""
+    return Fills(median_ages(described), fare=None).apply(described)
+
+
+def fill_fares(passengers: DataFrame) -> DataFrame:
+    """Fill null fares from the median of the same rows."""
+    return Fills(age_by_title={}, fare=median_fare(passengers)).apply(passengers)
 
 
 def with_bins(filled: DataFrame) -> DataFrame:
@@ -115,8 +135,10 @@ def with_bins(filled: DataFrame) -> DataFrame:
 def with_ticket_parties(filled: DataFrame) -> DataFrame:
     """Add ``ticket_group``, the number of rows on the same ticket, and ``fare_per`` member.
 
-    Counting and joining back keeps a block ticket spread out, where a window would gather it.
+    Counting and joining back keeps a block ticket spread out, where a window would gather it. Most
+    tickets have one holder and stay out of that join.
     """
     parties = filled.groupBy("ticket").agg(F.count("*").alias("ticket_group"))
-    joined = left_lookup(filled, parties, "ticket", [ID])
-    return joined.withColumn("fare_per", F.col("fare") / F.col("ticket_group"))
+    joined = left_lookup(filled, parties.where(F.col("ticket_group") > 1), "ticket", [ID])
+    size = F.when(F.col("ticket").isNotNull(), F.coalesce("ticket_group", F.lit(1)))
+    return joined.withColumns({"ticket_group": size, "fare_per": F.col("fare") / size})

@@ -1,7 +1,6 @@
 """The feature tables, their scaling and their upkeep."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from muster.jobs.upkeep import run_feature_refresh
 from muster.models.base import FEATURES
@@ -42,7 +41,7 @@ def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All passengers' binned features, centred and scaled by the training statistics."""
     table = build_features(population(spark, data_dir), BINNED)
-    scaled = _training_scaler(table).scaled(F.col(FEATURES))
+    scaled = _training_scaler(table).scaled(FEATURES)
     return table.vectors.select(*POPULATION_KEY, scaled.alias(FEATURES))
 
 

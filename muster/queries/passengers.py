@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.operators.folds import with_stratified_folds
-from muster.operators.quantiles import approximate_medians
 from muster.plans import audit
 from muster.plans.passengers import (
     POPULATION_KEY,
     Fills,
     describe,
-    fill_gaps,
-    fillable_values,
+    estimate_medians,
+    fill_ages,
+    fill_fares,
     with_bins,
     with_ticket_parties,
 )
@@ -59,14 +59,14 @@ def passenger_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_and_family_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled age and family size, each with its named range."""
-    binned = with_bins(fill_gaps(_described(spark, data_dir)))
+    binned = with_bins(fill_ages(_described(spark, data_dir)))
     return binned.select(*POPULATION_KEY, "age", "age_bin", "family_size", "family_bin")
 
 
 def fare_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fares with gaps filled by the exact median fare."""
-    marked = _described(spark, data_dir).withColumn("was_missing", F.isnull("fare"))
-    return fill_gaps(marked).select(*POPULATION_KEY, "fare", "was_missing")
+    marked = population(spark, data_dir).withColumn("was_missing", F.isnull("fare"))
+    return fill_fares(marked).select(*POPULATION_KEY, "fare", "was_missing")
 
 
 def age_medians_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def age_medians_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ages with gaps filled by the median age of the passenger's title class."""
     marked = _described(spark, data_dir).withColumn("was_missing", F.isnull("age"))
-    return fill_gaps(marked).select(*POPULATION_KEY, "title", "age", "was_missing")
+    return fill_ages(marked).select(*POPULATION_KEY, "title", "age", "was_missing")
 
 
 def impute_from_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,19 +89,18 @@ def impute_from_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-pass estimates of the medians that fill ages and fares."""
-    values = fillable_values(_described(spark, data_dir))
-    return approximate_medians(values, ["measure", "title"], "value")
+    return estimate_medians(_described(spark, data_dir))
 
 
 def ticket_party_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each passenger's ticket party and the fare per member."""
-    parties = with_ticket_parties(fill_gaps(_described(spark, data_dir)))
+    parties = with_ticket_parties(fill_fares(population(spark, data_dir)))
     return parties.select(*POPULATION_KEY, "ticket_group", "fare_per")
 
 
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levels of each categorical feature, their indicators and their rows in each table."""
-    return audit.count_levels(with_bins(fill_gaps(_described(spark, data_dir))))
+    return audit.count_levels(with_bins(fill_ages(_described(spark, data_dir))))
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:

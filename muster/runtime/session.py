@@ -8,6 +8,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the call site of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs reuse more than the default of 100 generated classes, and compiling one again is slow.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Tree training runs thousands of short Python tasks; loopback TCP adds up to 40 ms to each.
     "spark.python.unix.domain.socket.enabled": "true",
     # Streams remember every ticket and every labelled passenger, which outgrows the heap.

@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StringType
 
 from muster.functions import csv_fields
 from muster.functions.values import holds
-from muster.operators.lookup import left_lookup
+from muster.operators.lookup import small_lookup
 from muster.runtime.storage import materialize
 from muster.sources.schemas import (
     CSV_HEADINGS,
@@ -57,7 +57,7 @@ def number_lines(text: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         .select(split, (lines_so_far - F.col("last_serial")).alias("shift"))
     )
-    shifted = left_lookup(serial.select("*", split), shifts, "split", ["serial"])
+    shifted = small_lookup(serial.select("*", split), shifts, "split", ["serial"])
     return shifted.withColumn("line_no", F.col("serial") + F.col("shift")).select(*CSV_LINES.names)
 
 
@@ -72,7 +72,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     headers = lines.where(is_header).select(
         "file_name", (text == LABELLED_HEADER).alias("labelled")
     )
-    body = left_lookup(lines.where(~is_header & (text != "")), headers, "file_name", ["line_no"])
+    body = small_lookup(lines.where(~is_header & (text != "")), headers, "file_name", ["line_no"])
     return (
         body.withColumn("fields", csv_fields.split_fields(text))
         .withColumn("texts", F.transform("fields", csv_fields.field_text))

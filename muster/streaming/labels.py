@@ -3,6 +3,9 @@
 A label may come again any time later, so seen passengers stay in the state without a watermark.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +50,7 @@ def family_rates(
         table.upsert(_rates(batch.join(known, FAMILY, "left").fillna(0)))
 
     released = (
-        distinct_labels(read_arrivals(spark, labels_path, HOLDOUT_LABELS, files_per_batch))
+        _new_labels(spark, labels_path, files_per_batch)
         .join(members.where(~F.col("is_train")).select(ID, FAMILY), ID)
         .groupBy(FAMILY)
         .agg(F.count("*").alias("released"), F.sum(LABEL).alias("released_survivors"))
@@ -73,8 +76,7 @@ def holdout_accuracy(
     )
     keys = [SUBMISSION, "board", "release_day"]
     days = (
-        distinct_labels(read_arrivals(spark, labels_path, HOLDOUT_LABELS, files_per_batch))
-        .withColumn("release_day", utc_date(F.col("released_at")))
+        _new_labels(spark, labels_path, files_per_batch)
         .join(predictions, ID)
         .groupBy(*keys)
         .agg(
@@ -87,6 +89,22 @@ def holdout_accuracy(
     return StreamJob(updating(days, output, lambda batch, _: table.upsert(batch)), table.read)
 
 
+def _new_labels(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
+    """Each passenger's label when it first arrives.
+
+    A stream's ``dropDuplicates`` has no map-side step, so copies are thinned out before it.
+    Otherwise a label that is sent over and over would flood one task.
+    """
+
+    def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (batch.drop_duplicates(ID) for batch in batches)
+
+    arrivals = read_arrivals(spark, path, HOLDOUT_LABELS, files_per_batch).select(
+        ID, LABEL, "board", utc_date(F.col("released_at")).alias("release_day")
+    )
+    return distinct_labels(arrivals.mapInPandas(thin_out, arrivals.schema))
+
+
 def _rates(counts: DataFrame) -> DataFrame:
     """Rates over the training and the released members together."""
     return family.with_rate_and_verdict(

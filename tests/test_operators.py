@@ -7,14 +7,22 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from muster.operators import lookup, quantiles
 from muster.operators.encoding import OneHot
 from muster.operators.folds import with_stratified_folds
-from muster.operators.lookup import left_lookup
+from muster.operators.lookup import left_lookup, small_lookup
 from muster.operators.population import stack, unstack
 from muster.operators.quantiles import approximate_medians, bin_edges, exact_medians
 from muster.operators.scaling import Scaler, feature_moments
 from muster.runtime.frames import small_frame
-from tests.support import assert_same_rows, by_id, many_partitions, settings, training_frame
+from tests.support import (
+    assert_same_rows,
+    by_id,
+    many_partitions,
+    physical_plan,
+    settings,
+    training_frame,
+)
 
 
 @pytest.fixture
@@ -24,9 +32,20 @@ def skewed(spark):
 
 
 def test_salted_lookup_equals_a_plain_join(skewed):
-    lookup = skewed.where("key <> '2'").groupBy("key").count()
-    salted = left_lookup(skewed, lookup, "key", ["id"], rows_per_salt=50)
-    assert_same_rows(salted.collect(), skewed.join(lookup, "key", "left").collect())
+    sizes = skewed.where("key <> '2'").groupBy("key").count()
+    salted = left_lookup(skewed, sizes, "key", ["id"], rows_per_salt=50)
+    assert_same_rows(salted.collect(), skewed.join(sizes, "key", "left").collect())
+
+
+@pytest.mark.parametrize("exceeded", [None, "MAX_BROADCAST_ROWS", "MAX_BROADCAST_BYTES"])
+def test_a_lookup_is_broadcast_only_if_it_proves_small(spark, skewed, monkeypatch, exceeded):
+    if exceeded:
+        monkeypatch.setattr(lookup, exceeded, 100)
+    sizes = skewed.where("key <> '2'").groupBy("key").count()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = small_lookup(skewed, sizes, "key", ["id"])
+        assert ("BroadcastHashJoin" in physical_plan(joined)) == (exceeded is None)
+        assert_same_rows(joined.collect(), skewed.join(sizes, "key", "left").collect())
 
 
 def test_salted_lookup_spreads_hot_and_null_keys(spark, skewed):
@@ -37,7 +56,7 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark, skewed):
     assert max(sizes) < 1_700
 
 
-def test_exact_medians_across_range_partitions(spark):
+def test_exact_medians_across_partitions(spark):
     generator = np.random.default_rng(1)
     groups = {
         "even": [1.0, 2.0, 3.0, 10.0],
@@ -45,12 +64,22 @@ def test_exact_medians_across_range_partitions(spark):
         "two heaps": [0.0] * 400 + [9.0] * 400,
         "one heap": [5.0] * 600 + generator.normal(size=301).tolist(),
         "all different": generator.normal(size=3_000).tolist(),
+        "close together": (-1e6 + generator.normal(size=1_000)).tolist(),
+        "last bit apart": (1 + np.arange(501) * 2.0**-52).tolist(),
+        "every magnitude": [-1e308, -1.0, 0.0, 5e-324, 1e-300, 1.0, 1e308],
+        "mirrored": [-1.001, -1.0, 1.0, 1.001, 1.002],
     }
     rows = [(group, value) for group, values in groups.items() for value in [*values, None]]
     frame = small_frame(spark, [*rows, ("unknown", None), (None, 1.0)], "g STRING, v DOUBLE")
     with many_partitions(spark):
-        medians = dict(exact_medians(frame, ["g"], "v").collect())
-    assert medians == {group: statistics.median(values) for group, values in groups.items()}
+        medians = exact_medians(frame, ["g"], "v")
+    assert medians == {(group,): statistics.median(values) for group, values in groups.items()}
+
+
+def test_exact_medians_refuse_more_groups_than_can_be_collected(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "MAX_BUCKETS", 10)
+    with pytest.raises(ValueError, match="too many groups"):
+        exact_medians(spark.range(11).withColumn("v", F.lit(1.0)), ["id"], "v")
 
 
 def test_approximate_median_is_within_its_rank_error(spark):
@@ -61,11 +90,19 @@ def test_approximate_median_is_within_its_rank_error(spark):
 
 
 def test_bin_edges_are_quantiles_unless_values_are_few(spark):
-    rows = [("many", float(v)) for v in range(1, 101)] + [("few", v) for v in [1.0] * 97 + [2.0, 3.0]]
+    groups = {
+        "many": range(1, 101),
+        "crowded": range(10**9 + 1, 10**9 + 101),
+        "few": [1] * 97 + [2, 3],
+        "few and close": [1_000_000] * 97 + [1_000_001, 1_000_002],
+    }
+    rows = [(group, float(value)) for group, values in groups.items() for value in values]
     with many_partitions(spark):
-        edges = bin_edges(small_frame(spark, rows, "g STRING, v DOUBLE"), ["g"], "v", 4).collect()
-    assert sorted(v for g, v in edges if g == "many") == [25, 50, 75, 100]
-    assert sorted(v for g, v in edges if g == "few") == [1, 2, 3]
+        edges = bin_edges(small_frame(spark, rows, "g STRING, v DOUBLE"), ["g"], "v", 4)
+    assert edges["many",] == [25, 50, 75, 100]
+    assert np.subtract(edges["crowded",], 10**9) == pytest.approx([25, 50, 75, 100], abs=8)
+    assert edges["few",] == [1, 2, 3]
+    assert edges["few and close",] == [1_000_000, 1_000_001, 1_000_002]
 
 
 def folds_of(rows, **options):
@@ -125,7 +162,7 @@ def test_scaler_pooled_over_groups_equals_numpy(spark):
 
     expected = np.zeros((90, 4))
     expected[:, :2] = np.nan_to_num((varying - np.nanmean(varying, 0)) / np.nanstd(varying, 0))
-    scaled = frame.withColumn("scaled", scaler.scaled(F.col("features")))
+    scaled = frame.withColumn("scaled", scaler.scaled("features"))
     np.testing.assert_allclose(np.stack(by_id(scaled, "scaled")), expected, atol=1e-8)
     np.testing.assert_allclose(scaler.scaled_matrix(features), expected, atol=1e-8)
     assert scaler.scaled_variance == pytest.approx(expected.var())
