@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from muster.functions import text
 from muster.functions.values import Ranges, flag, mapped
 from muster.operators.lookup import left_lookup
-from muster.operators.quantiles import exact_medians
+from muster.operators.quantiles import approximate_medians, exact_medians
 from muster.runtime.parallel import concurrently
 from muster.sources.schemas import ID
 
