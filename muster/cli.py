@@ -8,8 +8,22 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from muster.jobs import baseline, experiment, export, family_rule, ingest, saved_model, selection, upkeep
+from muster.jobs import (
+    baseline,
+    experiment,
+    export,
+    family_rule,
+    features,
+    ingest,
+    saved_model,
+    selection,
+    tuning,
+    upkeep,
+)
 from muster.jobs.common import JobResult
+from muster.plans.features import FEATURE_SETS
+from muster.plans.submissions import BOARDS
+from muster.queries.catalog import QUERIES, run_query
 from muster.runtime.session import build_session
 from muster.streaming import labels, passengers
 from muster.streaming.arrivals import StreamJob
@@ -22,6 +36,9 @@ COMMANDS: dict[str, Callable] = {
     "tuned-boosting": selection.run_tuned_boosting,
     "family-rule": family_rule.run_family_rule,
     "experiment": experiment.run_experiment,
+    "features": features.run_features,
+    "search": tuning.run_grid_search,
+    "curve": tuning.run_training_curve,
     "fit": saved_model.run_fit,
     "score": saved_model.run_scoring,
     "ingest": ingest.run_ingest,
@@ -34,12 +51,16 @@ COMMANDS: dict[str, Callable] = {
     "stream-tickets": passengers.ticket_parties,
     "stream-family-rates": labels.family_rates,
     "stream-accuracy": labels.holdout_accuracy,
+    "query": run_query,
 }
+CHOICES = {"board": BOARDS, "query": QUERIES}
 OPTIONS = {
     "single_file": {"action": "store_true", "help": "write each prediction file as one part"},
     "is_train": {"action": "store_true", "help": "the arrivals are training passengers"},
     "text_files": {"action": "store_true", "help": "CSV files arrive, not tables of their lines"},
     "files_per_batch": {"type": int, "help": "read at most this many files per batch"},
+    "feature_set": {"choices": FEATURE_SETS, "help": "which features (default: %(default)s)"},
+    "grid": {"choices": tuning.SEARCHES, "help": "which booster to tune (default: %(default)s)"},
 }
 
 
@@ -49,19 +70,36 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master URL; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True, metavar="job")
     for name, job in COMMANDS.items():
-        description, signature = inspect.getdoc(job), inspect.signature(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
-        for parameter in list(signature.parameters.values())[1:]:
-            if parameter.default is parameter.empty:
-                command.add_argument(parameter.name)
-            elif parameter.name in OPTIONS:
-                flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, **OPTIONS[parameter.name])
-        if signature.return_annotation is StreamJob:
-            command.add_argument("--every", help='keep running at an interval such as "1 minute"')
+        command = commands.add_parser(
+            name,
+            help=_summary(job),
+            description=inspect.getdoc(job),
+            epilog=_list_of_queries() if job is run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        _add_arguments(command, inspect.signature(job))
     return parser
 
 
+def _add_arguments(command: argparse.ArgumentParser, signature: inspect.Signature) -> None:
+    for name, parameter in list(signature.parameters.items())[1:]:
+        if parameter.default is parameter.empty:
+            command.add_argument(name, metavar=name, choices=CHOICES.get(name))
+        elif name in OPTIONS:
+            flag = "--" + name.replace("_", "-")
+            command.add_argument(flag, default=parameter.default, **OPTIONS[name])
+    if signature.return_annotation is StreamJob:
+        command.add_argument("--every", help='keep running at an interval such as "1 minute"')
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).split("\n")[0]
+
+
+def _list_of_queries() -> str:
+    return "\n".join(f"{name}\n    {_summary(query)}" for name, query in QUERIES.items())
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job, master = COMMANDS[arguments.pop("command")], arguments.pop("master")

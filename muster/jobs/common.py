@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 # What a prediction job writes into its output folder.
 DETAILS = "details"
 PREDICTION_FILE = "predictions.csv"
+PROGRESS = "progress"
 REPORT = "report.json"
 
 

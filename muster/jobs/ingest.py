@@ -15,7 +15,7 @@ class Ingested(NamedTuple):
 
 
 def run_ingest(spark: SparkSession, raw_path: str, output: str) -> Ingested:
-    """Write raw CSV lines to the tables ``passengers`` and ``quarantine``; no line stops the job."""
+    """Write raw CSV lines to the tables ``passengers`` and ``quarantine``; none stops the job."""
     with cached(raw_csv.check_lines(raw_csv.read_lines(spark, raw_path))) as checked:
         return Ingested(
             write_table(raw_csv.accepted(checked), f"{output}/passengers"),

@@ -15,7 +15,12 @@ REFRESHED = ("age", "fare", "ticket_group", "fare_per")
 
 
 def run_label_merge(
-    spark: SparkSession, train_path: str, test_path: str, labels_path: str, table_dir: str, board: str
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    labels_path: str,
+    table_dir: str,
+    board: str,
 ) -> DataFrame:
     """Upsert the test passengers whose labels one board released into the labelled table.
 

@@ -132,8 +132,8 @@ class TrainingSet:
     def models(self, classifier: Classifier, held_outs: Sequence[HeldOut]) -> list[Model]:
         """The classifier fitted without each set of folds. Only the missing fits are run."""
         with self._locks[classifier]:
-            missing = [out for out in dict.fromkeys(held_outs) if (classifier, out) not in self._models]
-            if missing:
+            distinct = dict.fromkeys(held_outs)
+            if missing := [out for out in distinct if (classifier, out) not in self._models]:
                 fitted = classifier.fit_each(self, missing)
                 self.remember(classifier, dict(zip(missing, fitted, strict=True)))
         return [self._models[classifier, out] for out in held_outs]

@@ -4,12 +4,13 @@ This is the only use of RDDs in the library. Boosting makes thousands of short p
 jobs, each would be planned anew and would convert the cached rows to Arrow again.
 """
 
+import gc
 import math
 import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from typing import Any, Self
 
 import numpy as np
@@ -18,7 +19,6 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from muster.runtime.storage import discard_checkpoint, shared_folder
-from muster.runtime.workers import start_short_task
 
 MERGE_FAN_IN = 16
 CHECKPOINT_INTERVAL = 10
@@ -83,7 +83,14 @@ class Blocks[B](AbstractContextManager):
 
 
 def _sum_partition[B](measure: Callable[[B], np.ndarray], blocks: Iterator[B]) -> list[np.ndarray]:
-    start_short_task()
+    _freeze_imports()
     parts = map(measure, blocks)
     first = next(parts, None)
     return [] if first is None else [sum(parts, first)]
+
+
+@cache
+def _freeze_imports() -> None:
+    """Once per worker, spare its imported modules the garbage collection after every task."""
+    gc.collect()
+    gc.freeze()

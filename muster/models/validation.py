@@ -17,6 +17,9 @@ from muster.models.cells import CellBlock, Cells
 from muster.runtime.frames import union_all
 from muster.runtime.parallel import concurrently
 
+# The entries of ``FoldScores.summary`` as table columns.
+SCORE_COLUMNS = "fold_scores ARRAY<DOUBLE>, cv_mean DOUBLE, cv_std DOUBLE"
+
 
 class FoldCount(NamedTuple):
     """A fold's rows, its rows with label 1, and its correct predictions."""

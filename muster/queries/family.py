@@ -93,6 +93,11 @@ def family_key_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return family.compare_definitions(family.women_and_children(population(spark, data_dir)))
 
 
+def family_rule_by_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leave-one-out rule's accuracy by how many relatives it hears and whether they agree."""
+    return family.accuracy_by_evidence(family.women_and_children(population(spark, data_dir)))
+
+
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:
     return family.family_members(population(spark, data_dir))
 

@@ -27,6 +27,15 @@ WHERE own.is_train AND other.is_train AND own.passenger_id <> other.passenger_id
 GROUP BY own.passenger_id, family_key
 """
 
+ACCURACY_BY_EVIDENCE = f"""
+SELECT CASE WHEN peers = 1 THEN 'one' WHEN peers = 2 THEN 'two' WHEN peers < 6 THEN 'three to five'
+            ELSE 'six or more' END AS relatives,
+    peer_rate IN (0, 1) AS unanimous, count(*) AS covered,
+    count(*) FILTER (verdict = survived) AS correct, avg((verdict = survived)::INT) AS accuracy
+FROM ({LEAVE_ONE_OUT_RATES}) JOIN passengers_train USING (passenger_id)
+GROUP BY relatives, unanimous
+"""
+
 OVERRIDE_STEPS = f"""{ELIGIBLE_STEPS}, {USABLE_STEPS}, verdicts AS (
     SELECT own.passenger_id, (avg(other.survived) > 0.5)::INT AS verdict
     FROM eligible own JOIN eligible other USING (family_key)

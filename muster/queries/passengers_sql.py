@@ -142,7 +142,8 @@ LEVEL_STEPS = f"""{PASSENGER_STEPS}, occurrences AS (
     UNPIVOT (SELECT is_train, embarked, title, deck, family_bin, age_bin FROM binned)
     ON COLUMNS(* EXCLUDE is_train) INTO NAME feature VALUE level
 ), levels AS (
-    SELECT feature, level, (row_number() OVER (PARTITION BY feature ORDER BY level))::INT AS level_no
+    SELECT feature, level,
+        (row_number() OVER (PARTITION BY feature ORDER BY level))::INT AS level_no
     FROM (SELECT DISTINCT feature, level FROM occurrences WHERE feature NOT LIKE '%bin')
     UNION ALL
     VALUES ('family_bin', 'alone', 1), ('family_bin', 'small', 2), ('family_bin', 'large', 3),

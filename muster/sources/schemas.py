@@ -34,7 +34,6 @@ LABELLED_PASSENGERS = _schema(
     embarked=StringType(),
 )
 UNLABELLED_PASSENGERS = StructType([field for field in LABELLED_PASSENGERS if field.name != LABEL])
-PREDICTIONS = _schema(passenger_id=LongType(), survived=IntegerType())
 HOLDOUT_LABELS = _schema(
     passenger_id=LongType(), survived=IntegerType(), board=StringType(), released_at=TimestampType()
 )

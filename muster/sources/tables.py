@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from muster.functions.csv_fields import MISSING_MARKERS
-from muster.runtime.storage import any_matching
+from muster.runtime.storage import any_matching, materialize
 from muster.sources.schemas import CSV_HEADINGS, TABLES
 
 CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
@@ -27,8 +27,13 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a file or folder as CSV if its files are named so, and as Parquet otherwise."""
-    return (read_csv if holds_csv(spark, path) else read_parquet)(spark, path, schema)
+    """Read a file or folder as CSV if its files are named so, and as Parquet otherwise.
+
+    CSV is parsed once, into scratch space, so that a job's further scans can skip columns.
+    """
+    if holds_csv(spark, path):
+        return materialize(read_csv(spark, path, schema), "csv-input")
+    return read_parquet(spark, path, schema)
 
 
 def holds_csv(spark: SparkSession, path: str) -> bool:

@@ -43,8 +43,8 @@ def family_rates(
     known = write_once(spark, f"{output}/training_counts", lambda: family.family_counts(members))
     table = KeyedTable(spark, f"{output}/table", [FAMILY])
     if table.latest_version() is None:
-        nothing = F.lit(0).cast("long")
-        table.upsert(_rates(known.withColumns({"released": nothing, "released_survivors": nothing})))
+        none_yet = dict.fromkeys(["released", "released_survivors"], F.lit(0).cast("long"))
+        table.upsert(_rates(known.withColumns(none_yet)))
 
     def store(batch: DataFrame, _: int) -> None:
         table.upsert(_rates(batch.join(known, FAMILY, "left").fillna(0)))

@@ -14,6 +14,9 @@ NEXT_DAY = MIDNIGHT + timedelta(days=1)
 NO_BREAK = "\N{NO-BREAK SPACE}"
 COMPOSED = "Ren\N{LATIN SMALL LETTER E WITH ACUTE}"
 DECOMPOSED = "Rene\N{COMBINING ACUTE ACCENT}"
+WIDE_LETTER = "\N{FULLWIDTH LATIN CAPITAL LETTER A}"
+PADDED_NAME = f"{NO_BREAK}Eck{NO_BREAK},{NO_BREAK}Miss{NO_BREAK}. Lu"
+LONG_NAME = "Fox, Jr, Mr. Pip" + ", and so on" * 2_000
 
 TRAIN = [
     (1, 1, 1, "Ashby, Mrs. Ada", "female", 35.0, 1, 2, "PC 1710", 80.0, "B57 B59", "C"),
@@ -28,11 +31,11 @@ TRAIN = [
     (10, 0, 3, "Dole, MR. Jon", None, -1.0, 0, 0, "OPEN", 9.0, "\N{SHIP}4", "S"),
     (11, 1, 2, "No Comma. At All", "unknown", 230.0, 0, 3, "1234 ", 26.0, "T", "S"),
     (12, 0, 2, "St. Clair,. Jr, Dr. Kit", "male", None, 0, 4, "1234A", 26.0, None, ""),
-    (13, 1, 2, f"{NO_BREAK}Eck{NO_BREAK},{NO_BREAK}Miss{NO_BREAK}. Lu", "female", None, 0, 0, "", 1.0, None, "S"),
-    (14, 0, 2, "Eck, . Mo", "female", 200.0, 0, 0, "", 2.0, "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "S"),
+    (13, 1, 2, PADDED_NAME, "female", None, 0, 0, "", 1.0, None, "S"),
+    (14, 0, 2, "Eck, . Mo", "female", 200.0, 0, 0, "", 2.0, WIDE_LETTER, "S"),
     (15, 1, 1, f"{COMPOSED}, Mrs. Nan", "female", 41.0, 0, 1, "550", 30.0, None, "Q"),
     (16, 0, 1, f"{DECOMPOSED}, Mrs. Ola", "female", 42.0, 0, 1, "550", 30.0, None, "Q"),
-    (17, 0, 3, "Fox, Jr, Mr. Pip" + ", and so on" * 2_000, "male", 22.0, 0, 0, "9" * 500, 5.0, None, "S"),
+    (17, 0, 3, LONG_NAME, "male", 22.0, 0, 0, "9" * 500, 5.0, None, "S"),
     (18, 1, 3, "", "female", 30.0, 0, 0, "OPEN", 5.0, None, "S"),
 ]
 TEST = [

@@ -7,6 +7,14 @@ from tests import awkward
 from tests.support import write_tables
 
 
+def pytest_addoption(parser):
+    parser.addoption(
+        "--full-length",
+        action="store_true",
+        help="grow every tree of the model queries, on the larger tables; this takes long",
+    )
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(

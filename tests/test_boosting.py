@@ -41,7 +41,8 @@ def row_by_row(booster, by_rows=False):
 
     def grow(gradient, curvature):
         def score(rows):
-            return gradient[rows].sum() ** 2 / (rows.sum() if by_rows else curvature[rows].sum() + l2)
+            weight = rows.sum() if by_rows else curvature[rows].sum() + l2
+            return gradient[rows].sum() ** 2 / weight
 
         def options(place, rows):
             for halves in ((rows & side, rows & ~side) for side in sides):
@@ -62,7 +63,7 @@ def row_by_row(booster, by_rows=False):
             _, place, halves = max(splits, key=lambda split: split[0])
             _, depth = leaves.pop(place)
             leaves += [(half, depth + 1) for half in halves]
-        return sum(rows * -gradient[rows].sum() / (curvature[rows].sum() + l2) for rows, _ in leaves)
+        return sum(rows * -(gradient @ rows) / (curvature @ rows + l2) for rows, _ in leaves)
 
     log_odds = np.full(len(LABELS), math.log((LABELS.sum() + 0.5) / ((1 - LABELS).sum() + 0.5)))
     for _ in range(booster.trees):
@@ -198,7 +199,8 @@ def test_losing_all_cached_blocks_changes_nothing(spark, training, monkeypatch):
 
 def test_a_model_survives_json_exactly(training):
     model = training.fit(GradientBoosting(trees=5))
-    loaded = BoostedTrees.from_document(json.loads(json.dumps(model.to_document(), allow_nan=False)))
+    text = json.dumps(model.to_document(), allow_nan=False)
+    loaded = BoostedTrees.from_document(json.loads(text))
     before, after = (by_id(each.transform(training.rows)) for each in (model, loaded))
     np.testing.assert_array_equal(after, before)
 

@@ -106,7 +106,7 @@ def test_bin_edges_are_quantiles_unless_values_are_few(spark):
 
 
 def folds_of(rows, **options):
-    return {row.id: row.fold for row in with_stratified_folds(rows, ["id"], "y", **options).collect()}
+    return dict(with_stratified_folds(rows, ["id"], "y", **options).select("id", "fold").collect())
 
 
 @pytest.mark.parametrize("size", [3, 58, 30_011])

@@ -56,6 +56,7 @@ STATED_IN_SQL = {
     family.family_override: family_sql.CORRECTED_PREDICTIONS,
     family.family_override_effect: family_sql.CORRECTION_EFFECT,
     family.family_key_comparison: family_sql.FAMILY_DEFINITION_COMPARISON,
+    family.family_rule_by_evidence: family_sql.ACCURACY_BY_EVIDENCE,
     streams.stream_csv_upsert: streams_sql.LATEST_RECORDS,
     streams.stream_features: streams_sql.FROZEN_FEATURES,
     streams.stream_ticket_parties: streams_sql.TICKET_PARTIES,

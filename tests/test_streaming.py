@@ -115,12 +115,18 @@ def test_ticket_parties(spark, small_tables, tmp_path):
 @pytest.mark.parametrize(
     ("stream", "static_tables", "expected"),
     [
-        (labels.family_rates, ["passengers_train", "passengers_test"], streams_sql.CURRENT_FAMILY_RATES),
+        (
+            labels.family_rates,
+            ["passengers_train", "passengers_test"],
+            streams_sql.CURRENT_FAMILY_RATES,
+        ),
         (labels.holdout_accuracy, ["submission_rows"], streams_sql.DAILY_ACCURACY),
     ],
     ids=["family rates", "holdout accuracy"],
 )
-def test_repeated_and_late_labels_count_once(spark, small_tables, tmp_path, stream, static_tables, expected):
+def test_repeated_and_late_labels_count_once(
+    spark, small_tables, tmp_path, stream, static_tables, expected
+):
     def job():
         static = [table_path(small_tables, name) for name in static_tables]
         return stream(spark, *static, *under(tmp_path, "holdout_labels", "out"), files_per_batch=1)
