@@ -23,12 +23,12 @@ from muster.models.trees import BoostedTrees, Tree
 from muster.operators.folds import SEED
 from muster.runtime.parallel import concurrently
 
-# Many runs are dealt into a few teams, so that one team's tasks run while another picks its splits.
+# Many runs are dealt into teams, so that one team's tasks run while another picks its splits.
 RUNS_PER_TEAM = 24
-MAX_TEAMS = 3
+MAX_TEAMS = 2
 
 # Scouting saves passes but doubles a run's arithmetic, so only a team's slowest runs do it.
-SCOUTS = 8
+SCOUTS = 12
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -106,12 +106,13 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     columns = lines.where((F.col("line_no") == 1) & (text != "")).select(
         "file_name", F.size(names).alias("width"), F.posexplode(names).alias("position", "name")
     )
-    closed_fields = F.when(csv_fields.quotes_close(fields, text), fields)
+    # With a plain posexplode, Spark would split each line a second time to filter out empty arrays.
+    each_field = F.posexplode_outer(F.when(csv_fields.quotes_close(fields, text), fields))
     tallies = (
         lines.where((F.col("line_no") > 1) & (text != ""))
         .withColumn("fields", csv_fields.split_fields(text))
         .withColumn("width", F.size(fields))
-        .select("file_name", "width", F.posexplode(closed_fields).alias("position", "field"))
+        .select("file_name", "width", each_field.alias("position", "field"))
         .withColumn("value", csv_fields.field_text(F.col("field")))
         .groupBy("file_name", "width", "position")
         .agg(
