@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StringType
 from muster.functions import csv_fields
 from muster.functions.values import holds
 from muster.operators.lookup import small_lookup
-from muster.runtime.storage import materialize
+from muster.runtime.storage import scratch_folder, write_table
 from muster.sources.schemas import (
     CSV_HEADINGS,
     CSV_LINES,
@@ -33,7 +33,8 @@ UNLABELLED_HEADER = ",".join(CSV_HEADINGS[name] for name in UNLABELLED_PASSENGER
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of CSV files, or a Parquet table that already holds such lines."""
     if holds_csv(spark, path):
-        return number_lines(with_file_details(spark.read.text(path)))
+        text = with_file_details(spark.read.text(path))
+        return number_lines(text, scratch_folder(spark, "lines"))
     return read_parquet(spark, path, CSV_LINES)
 
 
@@ -47,9 +48,13 @@ def with_file_details(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Number the lines of each file from the line counts of its splits, without sorting it."""
-    serial = materialize(text.withColumn("serial", F.monotonically_increasing_id()), "lines")
+def number_lines(text: DataFrame, scratch: str) -> DataFrame:
+    """Number the lines of each file from the line counts of its splits, without sorting it.
+
+    The result reads from a copy in the ``scratch`` folder, which the next call replaces.
+    """
+    serial = text.withColumn("serial", F.monotonically_increasing_id())
+    serial = write_table(serial, f"{scratch}/rows")
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
     split = F.struct("file_name", "split_start").alias("split")
     shifts = (

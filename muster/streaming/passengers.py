@@ -7,7 +7,7 @@ from muster.jobs.saved_model import SurvivalModel
 from muster.operators.population import stack, tagged
 from muster.plans.features import BASIC, FeatureEncoder
 from muster.runtime.frames import cached
-from muster.runtime.storage import read_json, write_json
+from muster.runtime.storage import read_json, scratch_folder, write_json
 from muster.sources import raw_csv
 from muster.sources.keyed_table import KeyedTable
 from muster.sources.schemas import CSV_LINES, ID, LABELLED_PASSENGERS, UNLABELLED_PASSENGERS
@@ -35,9 +35,10 @@ def current_passengers(
     """
     table = KeyedTable(spark, f"{output}/table", [ID], ["exported_at", *raw_csv.LINE_KEY])
     columns = [*LABELLED_PASSENGERS.names, *raw_csv.LINE_KEY, "exported_at"]
+    scratch = scratch_folder(spark, "lines")
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        lines = raw_csv.number_lines(batch) if text_files else batch
+        lines = raw_csv.number_lines(batch, scratch) if text_files else batch
         with cached(raw_csv.check_lines(lines)) as checked:
             quarantine = f"{output}/quarantine/batch={batch_no}"
             raw_csv.rejected(checked).write.parquet(quarantine, mode="overwrite")
