@@ -11,7 +11,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--full-length",
         action="store_true",
-        help="grow every tree of the model queries, on the larger tables; this takes long",
+        help="grow every tree of the model queries, on the sample tables; this takes long",
     )
 
 
