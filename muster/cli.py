@@ -107,7 +107,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("muster").setLevel(logging.INFO)
 
-    result = job(SparkSession.getActiveSession() or build_session(master), **arguments)
+    spark = SparkSession.getActiveSession() or build_session(master, {"spark.log.level": "WARN"})
+    result = job(spark, **arguments)
     if isinstance(result, StreamJob):
         result = result.follow(interval).awaitTermination() if interval else result.catch_up()
     if isinstance(result, JobResult):

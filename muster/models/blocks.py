@@ -68,18 +68,18 @@ class Blocks[B](AbstractContextManager):
             total = sums.treeReduce(operator.add, self._merge_levels)
         else:
             total = reduce(operator.add, sums.collect())
-        self._release_superseded()
-        while len(self._checkpoints) > 1:
-            discard_checkpoint(self._spark, self._checkpoints.pop(0))
+        self._release(keep_checkpoints=1)
         return total
 
     def __exit__(self, *exception: object) -> None:
         self._superseded.append(self._blocks)
-        self._release_superseded()
+        self._release(keep_checkpoints=0)
 
-    def _release_superseded(self) -> None:
+    def _release(self, keep_checkpoints: int) -> None:
         while self._superseded:
             self._superseded.pop().unpersist()
+        while len(self._checkpoints) > keep_checkpoints:
+            discard_checkpoint(self._spark, self._checkpoints.pop(0))
 
 
 def _sum_partition[B](measure: Callable[[B], np.ndarray], blocks: Iterator[B]) -> list[np.ndarray]:

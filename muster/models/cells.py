@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.values import double_sql
@@ -122,27 +122,33 @@ class Cells(AbstractContextManager):
         self.blocks.__exit__(*exception)
 
 
+def _lowest_if_missing(value: str) -> Column:
+    """Without nulls to check for, the generated code also stays small enough to be compiled."""
+    return F.expr(f"coalesce(nanvl({value}, NULL), {double_sql(-math.inf)})")
+
+
 def _edges_by_feature(training: TrainingSet, bins: int) -> list[list[float]]:
-    lowest_if_missing = F.coalesce(F.nanvl("value", F.lit(None)), F.lit(-math.inf))
-    values = feature_values(training.rows, FEATURES).withColumn("value", lowest_if_missing)
+    values = feature_values(training.rows, FEATURES)
+    values = values.withColumn("value", _lowest_if_missing("value"))
     return list(bin_edges(values, ["position"], "value", bins).values())
 
 
 def _count_cells(training: TrainingSet, edges: Sequence[Sequence[float]]) -> DataFrame:
     """Per combination of ``bins``, the ``counts`` of its rows by fold and label."""
     slot = (2 * F.col("fold") + training.checked_label).alias("slot")
-    values = (F.expr(f"{FEATURES}[{at}] AS value_{at}") for at in range(training.width))
-    searches = ", ".join(_bin_search(f"value_{at}", own) for at, own in enumerate(edges))
+    values = {f"value_{at}": _lowest_if_missing(f"{FEATURES}[{at}]") for at in range(len(edges))}
+    searches = ", ".join(map(_bin_search, values, edges))
     counts = ", ".join(f"count_if(slot = {slot})" for slot in range(2 * training.folds))
     return (
-        training.rows.select(slot, *values)
+        training.rows.select(slot, FEATURES)
+        .withColumns(values)
         .groupBy(F.expr(f"array({searches}) AS bins"))
         .agg(F.expr(f"array({counts}) AS counts"))
     )
 
 
 def _bin_search(column: str, edges: Sequence[float]) -> str:
-    """SQL for a binary search of the value's bin. Null and NaN fall into the first."""
+    """SQL for a binary search of the value's bin."""
 
     def search(low: int, high: int) -> str:
         if low == high:
@@ -151,7 +157,7 @@ def _bin_search(column: str, edges: Sequence[float]) -> str:
         above = f"{column} > {double_sql(edges[middle])}"
         return f"if({above}, {search(middle + 1, high)}, {search(low, middle)})"
 
-    return f"if(isnan({column}), 0S, {search(0, len(edges) - 1)})"
+    return search(0, len(edges) - 1)
 
 
 def _block_count(cells: int) -> int:

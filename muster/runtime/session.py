@@ -12,7 +12,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs reuse more than the default of 100 generated classes, and compiling one again is slow.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Tree training runs thousands of short Python tasks; loopback TCP adds up to 40 ms to each.
+    # The JVM only interprets longer methods, which many features can produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Tree training runs thousands of short Python tasks, and loopback TCP can delay each of them.
     "spark.python.unix.domain.socket.enabled": "true",
     # Streams remember every ticket and every labelled passenger, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable
 from typing import Any
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -100,10 +101,11 @@ def read_json(spark: SparkSession, path: str) -> Any | None:
         stream.close()
 
 
-def discard_checkpoint(spark: SparkSession, checkpointed) -> None:
-    """Remove the files of an RDD checkpoint that this run wrote and has since superseded."""
-    file_system, location = _locate(spark, checkpointed.getCheckpointFile())
-    file_system.delete(location, True)
+def discard_checkpoint(spark: SparkSession, checkpointed: RDD) -> None:
+    """Remove the files of an RDD checkpoint that this run wrote and no longer needs."""
+    if written := checkpointed.getCheckpointFile():
+        file_system, location = _locate(spark, written)
+        file_system.delete(location, True)
 
 
 def _locate(spark: SparkSession, path: str):

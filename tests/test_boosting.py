@@ -20,6 +20,7 @@ from muster.models.boosting import (
 )
 from muster.models.trees import BoostedTrees
 from muster.models.validation import out_of_fold, training_curve
+from muster.runtime.storage import matching
 from tests.support import by_id, many_partitions, noisy_problem, training_frame
 
 FEATURES, LABELS = noisy_problem(900)
@@ -195,6 +196,7 @@ def test_losing_all_cached_blocks_changes_nothing(spark, training, monkeypatch):
     monkeypatch.setattr(gradients, "REPLAYS_PER_UPDATE", 1)
     monkeypatch.setattr(blocks.Blocks, "total", lose_blocks_first)
     assert boost(training, [Run(booster, NO_FOLDS)])[0].to_document() == expected
+    assert matching(spark, f"{spark.sparkContext.getCheckpointDir()}/rdd-*") == []
 
 
 def test_a_model_survives_json_exactly(training):
