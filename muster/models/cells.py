@@ -14,16 +14,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from muster.functions.values import double_sql
 from muster.models.base import FEATURES, HeldOut, TrainingSet
 from muster.models.blocks import Blocks
 from muster.models.trees import Cuts, Sides
 from muster.operators.quantiles import bin_edges
 from muster.operators.scaling import feature_values
-from muster.runtime.frames import to_matrix
+from muster.runtime.frames import packed, to_matrix, unpacked
 from muster.runtime.storage import materialize
 
 BINS = 32
@@ -122,42 +122,27 @@ class Cells(AbstractContextManager):
         self.blocks.__exit__(*exception)
 
 
-def _lowest_if_missing(value: str) -> Column:
-    """Without nulls to check for, the generated code also stays small enough to be compiled."""
-    return F.expr(f"coalesce(nanvl({value}, NULL), {double_sql(-math.inf)})")
-
-
 def _edges_by_feature(training: TrainingSet, bins: int) -> list[list[float]]:
-    values = feature_values(training.rows, FEATURES)
-    values = values.withColumn("value", _lowest_if_missing("value"))
+    lowest_if_missing = F.coalesce(F.nanvl("value", F.lit(None)), F.lit(-math.inf))
+    values = feature_values(training.rows, FEATURES).withColumn("value", lowest_if_missing)
     return list(bin_edges(values, ["position"], "value", bins).values())
 
 
 def _count_cells(training: TrainingSet, edges: Sequence[Sequence[float]]) -> DataFrame:
-    """Per combination of ``bins``, the ``counts`` of its rows by fold and label."""
-    slot = (2 * F.col("fold") + training.checked_label).alias("slot")
-    values = {f"value_{at}": _lowest_if_missing(f"{FEATURES}[{at}]") for at in range(len(edges))}
-    searches = ", ".join(map(_bin_search, values, edges))
-    counts = ", ".join(f"count_if(slot = {slot})" for slot in range(2 * training.folds))
-    return (
-        training.rows.select(slot, FEATURES)
-        .withColumns(values)
-        .groupBy(F.expr(f"array({searches}) AS bins"))
-        .agg(F.expr(f"array({counts}) AS counts"))
-    )
+    """Per combination of ``bins``, the ``counts`` of its rows by fold and label.
 
+    As SQL, the bin searches make a method too long for the JVM to compile, and run far slower.
+    """
 
-def _bin_search(column: str, edges: Sequence[float]) -> str:
-    """SQL for a binary search of the value's bin."""
-
-    def search(low: int, high: int) -> str:
-        if low == high:
-            return f"{low}S"
-        middle = (low + high) // 2
-        above = f"{column} > {double_sql(edges[middle])}"
-        return f"if({above}, {search(middle + 1, high)}, {search(low, middle)})"
+    @F.arrow_udf(BinaryType())
+    def bins_of(features: pa.Array) -> pa.Array:
+        values = np.fmax(to_matrix(features).T, -math.inf)
+        return packed(np.column_stack(list(map(np.searchsorted, edges, values))).astype(np.uint16))
 
-    return search(0, len(edges) - 1)
+    slot = (2 * F.col("fold") + training.checked_label).alias("slot")
+    counts = (F.expr(f"count_if(slot = {number})") for number in range(2 * training.folds))
+    binned = training.rows.select(bins_of(FEATURES).alias("bins"), slot)
+    return binned.groupBy("bins").agg(F.array(*counts).alias("counts"))
 
 
 def _block_count(cells: int) -> int:
@@ -173,9 +158,8 @@ def _build_block(
     edges: Sequence[Sequence[float]], cuts: Cuts, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[CellBlock]:
     if batches := list(batches):
-        table = pa.Table.from_batches(batches)
-        table = table.take(np.lexsort(to_matrix(table["bins"]).T))
-        values = np.column_stack(list(map(np.take, edges, to_matrix(table["bins"]).T)))
+        table = pa.Table.from_batches(batches).sort_by("bins")
+        values = np.column_stack(list(map(np.take, edges, unpacked(table["bins"], np.uint16).T)))
         counts = to_matrix(table["counts"]).T.reshape(-1, 2, len(table))
         yield CellBlock(TaskContext.get().partitionId(), cuts.goes_left(values), cuts, counts)
 

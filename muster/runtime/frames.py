@@ -36,3 +36,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def to_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix, with NaN for null entries."""
     return pc.list_flatten(arrays).to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
+
+
+def packed(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as one binary value, which Spark moves far faster than an array."""
+    row_type, content = pa.binary(matrix[0].nbytes), pa.py_buffer(matrix.tobytes())
+    return pa.Array.from_buffers(row_type, len(matrix), [None, content]).cast(pa.binary())
+
+
+def unpacked(values: pa.Array | pa.ChunkedArray, dtype: type = float) -> np.ndarray:
+    content = b"".join(values.to_numpy(zero_copy_only=False))
+    return np.frombuffer(content, dtype).reshape(len(values), -1)

@@ -1,5 +1,6 @@
 """Every query that SQL can state returns what DuckDB returns, on real and on awkward tables."""
 
+import numpy as np
 import pytest
 
 from muster.queries import (
@@ -16,7 +17,8 @@ from muster.queries import (
     submissions,
     submissions_sql,
 )
-from tests.support import assert_matches_sql
+from tests import awkward
+from tests.support import assert_matches_sql, many_partitions, write_tables
 
 STATED_IN_SQL = {
     passengers.stack_population: passengers_sql.STACKED_POPULATION,
@@ -75,3 +77,11 @@ def test_on_the_supplied_tables(spark, small_tables, query):
 @each_query
 def test_on_awkward_tables(spark, awkward_tables, query):
     assert_matches_sql(query(spark, awkward_tables), STATED_IN_SQL[query], awkward_tables)
+
+
+def test_agreement_among_many_patchy_submissions(spark, tmp_path):
+    rows = np.random.default_rng(12).integers([-5, 0, 0], [55, 400, 2], (3_000, 3)).tolist()
+    data_dir = write_tables(tmp_path, awkward.TABLES | {"submission_rows": rows})
+    with many_partitions(spark):
+        found = submissions.submission_agreement(spark, data_dir)
+        assert_matches_sql(found, submissions_sql.PAIRWISE_AGREEMENT, data_dir)
