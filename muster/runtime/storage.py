@@ -3,14 +3,19 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -20,6 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="muster-")
+        file_system, path = _locate(spark, folder)
+        file_system.deleteOnExit(path)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -42,8 +49,54 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
-    """Cut the lineage of rows that are read more than once by writing them to scratch space."""
-    return write_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows", partition_by)
+    """Cut the lineage of rows that are read more than once by writing them to scratch space.
+
+    The table lasts until it is released, its ``scratch_scope`` ends, or the application does.
+    """
+    folder = scratch_folder(rows.sparkSession, purpose)
+    table = write_table(rows, f"{folder}/rows", partition_by)
+    _scratch_tables[table] = folder
+    if scope := _scope.get():
+        scope.tables.append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        if folder := _scratch_tables.pop(table, None):
+            file_system, location = _locate(table.sparkSession, folder)
+            file_system.delete(location, True)
+
+
+class ScratchScope:
+    """The tables that were materialized inside one ``with scratch_scope()`` block."""
+
+    def __init__(self, outer: "ScratchScope | None") -> None:
+        self.tables: list[DataFrame] = []
+        self._outer = outer
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a materialized table outlast the block."""
+        self.tables.remove(table)
+        if self._outer:
+            self._outer.tables.append(table)
+        return table
+
+
+_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Release the tables that a block of work materializes when it ends."""
+    scope = ScratchScope(_scope.get())
+    token = _scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _scope.reset(token)
+        release(*scope.tables)
 
 
 def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
