@@ -99,18 +99,17 @@ class Parser:
         singles["text"] *= self._is_text(singles)
         return singles
 
-    def collapse(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The earliest of each set of equal occurrences, and those that lie in later documents.
+    def match(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number the different occurrences in order of appearance, and find the earliest of each.
 
-        With the same phrase and the same parse suffix, they would tie at every place in the order.
+        Equal ones have the same phrase and parse suffix, so only one of them needs to be ordered.
         """
-        content = _bytes_of(found)[:, : self.record.fields["slot"][1]]
-        codes, examples = _distinct_rows(content)
+        codes, examples = _distinct_rows(_bytes_of(found)[:, : self.record.fields["slot"][1]])
         earliest = found["doc"][examples]
         np.minimum.at(earliest, codes, found["doc"].copy())
-        is_later = found["doc"] > earliest[codes]
-        examples[codes[~is_later]] = np.flatnonzero(~is_later)
-        return found.take(examples), found.compress(is_later)
+        rows = np.flatnonzero(found["doc"] == earliest[codes])
+        examples[codes[rows]] = rows
+        return codes, examples
 
     def suffix_order(self, found: np.ndarray) -> SuffixOrder:
         """Combine the suffix arrays of dictionary and parse into the order of all windows."""
@@ -124,22 +123,21 @@ class Parser:
         return SuffixOrder(occurrence[order], lead[order], starts)
 
     def repeated(self, found: np.ndarray) -> np.ndarray:
-        """The occurrences, cut down to their windows that an earlier document has too.
+        """The lead and tail that each occurrence's repeated windows cover; -1 if it has none.
 
-        All windows of an occurrence overlap in its trigger, so the repeated ones form one span.
+        A window is repeated if an earlier document has it too. All windows of an occurrence
+        overlap in its trigger, so the repeated ones form one span.
         """
-        found = found.compress(self._may_repeat(found))
-        if not len(found):
-            return found
-        occurrence, lead, starts = self.suffix_order(found)
-        docs = found["doc"][occurrence]
-        earliest = np.minimum.reduceat(docs, starts).repeat(np.diff(starts, append=len(docs)))
-        occurrence, lead = occurrence[docs > earliest], lead[docs > earliest]
-        for side, lengths in (("lead", lead), ("tail", self.reach - lead)):
-            longest = np.full(len(found), -1)
-            np.maximum.at(longest, occurrence, lengths)
-            found[side] = longest
-        return found.compress(found["lead"] >= 0)
+        covered = np.full((2, len(found)), -1)
+        rows = np.flatnonzero(self._may_repeat(found))
+        if len(rows):
+            occurrence, lead, starts = self.suffix_order(found.take(rows))
+            docs = found["doc"][rows[occurrence]]
+            earliest = np.minimum.reduceat(docs, starts).repeat(np.diff(starts, append=len(docs)))
+            rows, lead = rows[occurrence[docs > earliest]], lead[docs > earliest]
+            np.maximum.at(covered[0], rows, lead)
+            np.maximum.at(covered[1], rows, self.reach - lead)
+        return covered
 
     def pack(self, found: np.ndarray) -> tuple[bytes, bytes]:
         """Occurrences as compressed text and compressed fields, to be shuffled as one row."""

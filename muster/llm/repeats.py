@@ -6,7 +6,7 @@ Hashes only route: bytes decide what is equal, so the result is exact.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -36,6 +36,7 @@ CROWDING_FACTOR = 4
 
 STRETCH_BYTES = 2**16
 BUFFER_BYTES = 24 * 2**20
+PLACE = ("doc", "variant", "at")
 SPANS = "doc_id BIGINT, variant BIGINT, start INT, end INT"
 CLEANED = "doc_id BIGINT, n_bytes BIGINT, spans ARRAY<STRUCT<start: INT, end: INT>>, kept BINARY"
 
@@ -86,7 +87,7 @@ def _repeated_spans(texts: DataFrame, parser: Parser, size: int) -> DataFrame:
 def _occurrences(
     parser: Parser, slots: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A buffer at a time: the distinct occurrences with their slots, and their later copies."""
+    """A buffer at a time: the undecided occurrences, and the spans of their later copies."""
 
     def parsed() -> Iterator[np.ndarray]:
         for batch in batches:
@@ -95,9 +96,15 @@ def _occurrences(
             for stretch in stretches(texts, parser.depth, STRETCH_BYTES):
                 yield parser.parse(stretch, docs, variants)
 
-    for distinct, later in map(parser.collapse, _buffered(parsed())):
-        distinct["slot"] = _slot_of(parser.triggers(distinct), slots)
-        yield distinct, later
+    for undecided, spans in map(partial(_settle_copies, parser), _buffered(parsed())):
+        undecided["slot"] = _slot_of(parser.triggers(undecided), slots)
+        yield undecided, spans
+
+
+def _settle_copies(parser: Parser, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    codes, earliest = parser.match(found)
+    is_later = found["doc"] > found["doc"][earliest[codes]]
+    return found.compress(~is_later), _spans_of(parser, found, is_later)
 
 
 def _buffered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -121,10 +128,9 @@ def _slot_of(contents: np.ndarray, slots: int) -> np.ndarray:
     return (row_hashes(contents) >> 32) * slots >> 32
 
 
-def _grouped(found: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _rows_by_key(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(keys, kind="stable")
-    for rows in np.split(order, run_starts(keys[order]))[1:]:
-        yield int(keys[rows[0]]), found.take(rows)
+    return ((int(keys[rows[0]]), rows) for rows in np.split(order, run_starts(keys[order]))[1:])
 
 
 def _count_windows(
@@ -144,22 +150,22 @@ def _send(
 ) -> Iterator[pa.RecordBatch]:
     """One parcel per buffer and shard. Spans that are known already go under negative shards."""
 
-    def parcels(distinct: np.ndarray, later: np.ndarray) -> Iterator[pa.RecordBatch]:
-        shards = _grouped(distinct, distinct["slot"] // SLOTS_PER_SHARD)
-        rows = [(shard, *parser.pack(own)) for shard, own in shards]
-        if known := _spans_of(parser, later).tobytes():
+    def parcels(found: np.ndarray, spans: np.ndarray) -> Iterator[pa.RecordBatch]:
+        shards = _rows_by_key(found["slot"] // SLOTS_PER_SHARD)
+        rows = [(shard, *parser.pack(found.take(own))) for shard, own in shards]
+        if known := spans.tobytes():
             rows.append((~crc32(known), b"", known))
         if rows:
             yield pa.record_batch(list(map(pa.array, zip(*rows))), ["shard", "text", "fields"])
 
-    for distinct, later in _occurrences(parser, slots, batches):
-        is_crowded = np.isin(distinct["slot"], crowded.value)
-        yield from parcels(distinct.compress(~is_crowded), later)
-        rows, step = np.flatnonzero(is_crowded), math.ceil(len(distinct) / parser.reach)
+    for undecided, spans in _occurrences(parser, slots, batches):
+        is_crowded = np.isin(undecided["slot"], crowded.value)
+        yield from parcels(undecided.compress(~is_crowded), spans)
+        rows, step = np.flatnonzero(is_crowded), math.ceil(len(undecided) / parser.reach)
         for first in range(0, len(rows), step):
-            singles = parser.single_windows(distinct.take(rows[first : first + step]))
+            singles = parser.single_windows(undecided.take(rows[first : first + step]))
             singles["slot"] = _slot_of(singles["text"], slots)
-            yield from parcels(*parser.collapse(singles))
+            yield from parcels(*_settle_copies(parser, singles))
 
 
 def _receive(parser: Parser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,20 +181,33 @@ def _receive(parser: Parser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _search_shard(parser: Parser, parcels: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    """Copies are collapsed as they arrive, so memory holds only a shard's distinct occurrences."""
-    distinct = np.zeros(0, parser.record)
+    """Memory holds each different occurrence once, and just the places of undecided copies."""
+    distinct, waiting = np.zeros(0, parser.record), []
     for arrived in _buffered(parcels):
-        distinct, later = parser.collapse(np.concatenate([distinct, arrived]))
-        yield _spans_of(parser, later)
-    for _, own in _grouped(distinct, distinct["slot"]):
-        yield _spans_of(parser, parser.repeated(own))
-
-
-def _spans_of(parser: Parser, found: np.ndarray) -> np.ndarray:
+        distinct = np.concatenate([distinct, arrived])
+        codes, earliest = parser.match(distinct)
+        distinct, codes = distinct.take(earliest), codes[-len(arrived) :]
+        is_later = arrived["doc"] > distinct["doc"][codes]
+        yield _spans_of(parser, arrived, is_later)
+        waiting.append((codes[~is_later], {name: arrived[name][~is_later] for name in PLACE}))
+
+    covered = np.empty((2, len(distinct)), np.int16)
+    for _, rows in _rows_by_key(distinct["slot"]):
+        covered[:, rows] = parser.repeated(distinct.take(rows))
+    for codes, places in waiting:
+        is_later = places["doc"] > distinct["doc"][codes]
+        whole = [distinct["lead"][codes], distinct["tail"][codes]]
+        lead, tail = np.where(is_later, whole, covered[:, codes])
+        yield _spans_of(parser, places | {"lead": lead, "tail": tail}, lead >= 0)
+
+
+def _spans_of(
+    parser: Parser, found: np.ndarray | Mapping[str, np.ndarray], chosen: np.ndarray
+) -> np.ndarray:
     """Document, variant, start and end as four rows, with spans that continue the last merged."""
-    docs, variants = found["doc"], found["variant"]
-    starts, ends = found["at"] - found["lead"], found["at"] + parser.trigger + found["tail"]
-    breaks = np.ones(len(found), bool)
+    docs, variants, at, lead, tail = (found[name][chosen] for name in (*PLACE, "lead", "tail"))
+    starts, ends = at - lead, at + parser.trigger + tail
+    breaks = np.ones(len(docs), bool)
     breaks[1:] = (starts[1:] < starts[:-1]) | (starts[1:] > ends[:-1])
     firsts = run_starts(docs, variants, np.cumsum(breaks))
     merged = [docs[firsts], variants[firsts], starts[firsts], np.maximum.reduceat(ends, firsts)]
