@@ -51,6 +51,8 @@ IMPLIED_ENDS = {
 }
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Python refuses to convert thousands of digits, and eight are already beyond any character.
+OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -84,7 +86,7 @@ class Block:
 def read_page(html: str) -> tuple[list[Element], list[Block]]:
     """All elements, each after its parent and the root first, and the blocks in page order."""
     reader = _Reader()
-    reader.feed(html)
+    reader.feed(OVERLONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     return reader.elements, reader.blocks
 

@@ -140,6 +140,7 @@ def _tag_paths(elements: list[Element], nodes: list[TextNode]) -> list[TagPath]:
     several children is a step of its own.
     """
     children = Counter(element.parent for element in elements if element.is_block)
+    children.update(node.owner for node in nodes)
     numbers: dict[tuple, int] = {}
     path_of = {elements[0]: -1}
     for element in elements[1:]:
