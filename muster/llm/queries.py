@@ -69,14 +69,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample the corpus towards the documents that are labelled as good and not toxic.
 
-    The share that is kept is the share of such documents among those with a quality label.
-    Without any label, every document is kept.
+    As large a share is kept as the quality labels call good, or everything if there are none. A few
+    toxic words barely move a document's weight, so this is no toxicity filter.
     """
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(F.isnotnull("quality"))
-    is_good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
+    is_good = F.col("quality") == 1
     [share] = labels.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()
-    return importance_resample(docs, examples(docs, labels.where(is_good)), share)
+    target = examples(docs, labels.where(is_good & ~F.col("toxic").eqNullSafe(1)))
+    return importance_resample(docs, target, share)
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
