@@ -65,7 +65,7 @@ def find_leaks(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
     hits = F.col("found.hits")
 
     def run_ends(step: int) -> Column:
-        return F.filter(hits, lambda hit, i: ~F.get(hits, i + step).word.eqNullSafe(hit.word + step))
+        return F.filter(hits, lambda at, i: ~F.get(hits, i + step).word.eqNullSafe(at.word + step))
 
     def span(first: Column, last: Column) -> Column:
         return F.struct(first.start.alias("start"), last.end.alias("end"))

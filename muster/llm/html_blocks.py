@@ -17,7 +17,9 @@ BOX_TAGS = frozenset(
     "address article aside body center details dialog div fieldset footer form main menu nav "
     "summary".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 
 # Elements and ARIA roles whose content is never part of an article.
 FURNITURE_TAGS = frozenset(

@@ -83,14 +83,16 @@ class CharacterModels:
 
 
 def count_ngrams(texts: DataFrame, order: int = ORDER) -> DataFrame:
-    """How often (``seen``) each ``ngram`` occurs in ``text``, by the values of all other columns."""
+    """How often (``seen``) each ``ngram`` occurs in ``text``, grouped by all other columns."""
     labels = texts.drop("text")
     schema = labels.withColumns({"ngram": F.lit(""), "seen": F.lit(0).cast("long")}).schema
     counts = texts.mapInArrow(partial(_count_partition, labels.columns, order), schema)
     return counts.groupBy(*labels.columns, "ngram").agg(F.sum("seen").alias("seen"))
 
 
-def estimate(counts: DataFrame, order: int = ORDER, max_entries: int = MAX_ENTRIES) -> CharacterModels:
+def estimate(
+    counts: DataFrame, order: int = ORDER, max_entries: int = MAX_ENTRIES
+) -> CharacterModels:
     """One model per ``lang`` of the counts, with at most ``max_entries`` n-grams in all.
 
     Each language and length has equal room, say for r entries. An n-gram stays if it makes up at

@@ -84,8 +84,8 @@ class LanguageIdentifier:
             score[rows] = 1 / np.exp2((bits[rows] - entropies) * np.sqrt(lengths)).sum(axis=0)
             allowed = self.typical[best[rows]] + self.tolerance * _spread(lengths)
             rejected[rows] = bits[rows] > allowed
-        columns = [pa.array(names[best], pa.string()), score, pa.array(bits, mask=best < 0), rejected]
-        return pa.StructArray.from_arrays(columns, fields=list(VERDICT))
+        found, bits = pa.array(names[best], pa.string()), pa.array(bits, mask=best < 0)
+        return pa.StructArray.from_arrays([found, score, bits, rejected], fields=list(VERDICT))
 
 
 def fit_identifier(

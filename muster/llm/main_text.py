@@ -128,9 +128,8 @@ def _furniture(elements: list[Element], blocks: list[Block], links: set[Element]
     for element in reversed(elements[1:]):
         lengths[element.parent] += lengths[element]
         anchors[element.parent] += anchors[element]
-    half = lengths[elements[0]] / 2
-    guilty = {own for own in elements if own.is_suspect and not (anchors[own] and lengths[own] > half)}
-    return certain | _within(elements, guilty)
+    wrappers = {own for own in elements if anchors[own] and 2 * lengths[own] > lengths[elements[0]]}
+    return certain | _within(elements, {own for own in elements if own.is_suspect} - wrappers)
 
 
 def _tag_paths(elements: list[Element], nodes: list[TextNode]) -> list[TagPath]:

@@ -75,7 +75,8 @@ def link_replies(messages: DataFrame, min_share: float = MIN_QUOTED_SHARE) -> Da
 
 def formatted_turn(template: str = TURN_TEMPLATE) -> Column:
     """Role and text in a chat template. A turn without a role is the user's."""
-    return F.format_string(template, F.coalesce(F.col("role").cast("string"), F.lit("user")), "text")
+    role = F.coalesce(F.col("role").cast("string"), F.lit("user"))
+    return F.format_string(template, role, "text")
 
 
 def transcripts(
@@ -83,9 +84,10 @@ def transcripts(
 ) -> DataFrame:
     """Each conversation as one ``chat`` text. A long one continues in further ``part`` rows."""
     part = F.floor(F.col("position") / turns_per_part).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("position", formatted_turn(template).alias("t"))))
+    placed = F.struct("position", formatted_turn(template).alias("turn"))
+    in_order = F.sort_array(F.collect_list(placed))
     chats = turns.groupBy("thread", "conversation_id", part).agg(
-        F.count("*").alias("turns"), F.array_join(in_order["t"], "").alias("chat")
+        F.count("*").alias("turns"), F.array_join(in_order["turn"], "").alias("chat")
     )
     return chats.drop("thread")
 
@@ -107,7 +109,8 @@ def _lines(text: Column) -> Column:
             following = F.get(lines, i + 1)
             is_gap = (F.trim(following.body) == "") & (following.level == line.level)
             quote = F.when(is_gap, F.get(lines, i + 2)).otherwise(following)
-            return ~((F.coalesce(quote.level, F.lit(0)) > line.level) & line.body.rlike(ATTRIBUTION))
+            precedes_quote = F.coalesce(quote.level, F.lit(0)) > line.level
+            return ~(precedes_quote & line.body.rlike(ATTRIBUTION))
 
         return F.filter(lines, is_content)
 

@@ -219,7 +219,8 @@ def _merge_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         # With the row number in the upper half, offsets sort by row and no two rows touch.
         rows = batch["spans"].value_parent_indices().to_numpy().astype(np.int64) << 32
-        starts, ends = (np.sort(rows + own.to_numpy()) for own in batch["spans"].flatten().flatten())
+        every_span = batch["spans"].flatten()
+        starts, ends = (np.sort(rows + own.to_numpy()) for own in every_span.flatten())
         gaps = np.flatnonzero(starts[1:] > ends[:-1])
         starts, ends = starts[np.append(0, gaps + 1)], ends[np.append(gaps, -1)]
         bounds = [starts.astype(np.int32), ends.astype(np.int32)]

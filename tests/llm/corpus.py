@@ -28,7 +28,8 @@ SYLLABLES = {
 def prose(words, seed, language="aa"):
     generator = random.Random(seed)
     pick = SYLLABLES[language]
-    return " ".join("".join(generator.choices(pick, k=generator.randint(1, 4))) for _ in range(words))
+    lengths = (generator.randint(1, 4) for _ in range(words))
+    return " ".join("".join(generator.choices(pick, k=length)) for length in lengths)
 
 
 def odd_rows():

@@ -31,22 +31,22 @@ def test_the_query_keeps_as_large_a_share_as_the_labels_call_good(spark, small_t
 
 
 def test_weights_are_ratios_of_counts_and_draws_follow_them(spark):
-    texts, wanted = ["red", "Blue"] * 4_000, ["red"] * 300 + ["blue"] * 100
+    docs = numbered(spark, ["red", "Blue"] * 4_000)
+    target = numbered(spark, ["red"] * 300 + ["blue"] * 100)
     with many_partitions(spark):
-        selection = importance_resample(numbered(spark, texts), numbered(spark, wanted), 0.1, 64)
+        selection = importance_resample(docs, target, 0.1, 64)
         rows = selection.toPandas().sort_values("doc_id")
     assert sorted(rows["rank"]) == list(range(1, 8_001))
     assert rows.log_weight.iloc[0] - rows.log_weight.iloc[1] == pytest.approx(np.log(310 / 110))
     assert rows.kept[::2].sum() / 800 == pytest.approx(0.73, abs=0.045)
-    again = importance_resample(numbered(spark, texts).repartition(3), numbered(spark, wanted), 0.1, 64)
-    assert bag(again) == bag(selection)
+    assert bag(importance_resample(docs.repartition(3), target, 0.1, 64)) == bag(selection)
 
 
 def test_features_and_the_target_model():
     assert len(hashed_ngrams("Où va-t-il?!".encode(), 64)) == 7 + 6
     raw = np.array([100, 0, 7, 3_000])
-    target_model = np.exp(log_ratios(np.array([50, 0, 0, 9]), raw)) * (raw + 0.5) / (raw + 0.5).sum()
-    assert target_model.sum() == pytest.approx(1)
+    ratios = np.exp(log_ratios(np.array([50, 0, 0, 9]), raw))
+    assert np.average(ratios, weights=raw + 0.5) == pytest.approx(1)
 
 
 def test_odd_rows(spark, odd_docs):

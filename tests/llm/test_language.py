@@ -44,10 +44,10 @@ def test_cross_entropy_equals_the_textbook_recursion(spark):
     texts = [prose(12, 999), "zzz ка", "a"]
     found, lengths = models.cross_entropies(texts, len(texts))
     assert lengths.tolist() == [len(text) + 1 for text in texts]
-    for lang, own in zip(models.languages, found, strict=True):
+    for lang, bits in zip(models.languages, found, strict=True):
         counts = Counter(gram for row in rows if row[2] == lang for gram in trigrams(row[1]))
-        chances = ([textbook_probability(counts, gram) for gram in trigrams(text)] for text in texts)
-        np.testing.assert_allclose(own, [-np.log2(each).mean() for each in chances])
+        chances = ([textbook_probability(counts, gram) for gram in trigrams(own)] for own in texts)
+        np.testing.assert_allclose(bits, [-np.log2(each).mean() for each in chances])
 
 
 def test_pruned_models_keep_their_bound_and_still_sum_to_one(spark):

@@ -28,18 +28,20 @@ REMARKS = "".join(f"<div><div>user{n}</div><p>{sentences(2, 60 + n)}</p></div>"
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{NOTICE}</header><nav>{LINKS}</nav><main><article>{STORY}"
     f"</article></main><aside><p>{CHATTER}</p></aside><footer>{NOTICE}</footer>",
-    "named boxes": f'<div class="page has-sidebar"><div id="topMenu">{LINKS}</div><div class="post">'
-    f'{STORY}</div><div id="comments"><p>{CHATTER}<p>{CHATTER}</div></div>',
+    "named boxes": f'<div class="page has-sidebar"><div id="topMenu">{LINKS}</div>'
+    f'<div class="post">{STORY}</div><div id="comments"><p>{CHATTER}<p>{CHATTER}</div></div>',
     "meaningless classes": f'<div class="x1">{LINKS}</div><div class="x2">{NOTICE}</div>'
     f'<div class="x3">{STORY}</div><div class="x4">{REMARKS}</div><div class="x5">{NOTICE}</div>',
-    "bare boxes": f"<div><div>{LINKS}</div><div>{STORY}</div><div><p>{NOTICE}<p>{NOTICE}</div></div>",
+    "bare boxes": f"<div><div>{LINKS}</div><div>{STORY}</div>"
+    f"<div><p>{NOTICE}<p>{NOTICE}</div></div>",
     "table": f"<table><tr><td colspan=3>{NOTICE}<tr><td>{LINKS}<td>{STORY}<td>{NOTICE}</table>",
-    "wrapped in a form": f'<form><div class="sidebar-layout"><div>{STORY}</div>{LINKS}</div></form>',
+    "in a form": f'<form><div class="sidebar-layout"><div>{STORY}</div>{LINKS}</div></form>',
     "inserts": "<article>"
     + STORY.replace("<h2>", f'<div class="q7">{NOTICE}</div><script>a="<p>x</p>"</script><h2>')
     + f"<form><p>{NOTICE}</form><p hidden>{A}</p><div>{LINKS}</div><div>{REMARKS}</div></article>",
     "sections": f"<div>{NOTICE}</div><article><header><h1>Title</h1></header><section><p>{A}</p>"
-    f"</section><section><h2>Part</h2><p>{B}<p>Short.<ol><li>one<li>two</ol><p>{C}</section></article>",
+    f"</section><section><h2>Part</h2><p>{B}<p>Short.<ol><li>one<li>two</ol>"
+    f"<p>{C}</section></article>",
     "title apart": f'<div class="a"><div class="b"><h1>Title</h1></div><div class="c">{STORY[14:]}'
     f'</div></div><div class="d"><p>{NOTICE}</p></div>',
     "line breaks": f"<div>{LINKS}</div><div><h1>Title</h1>{A}<br><br>Part<br>{B}<br>Short.<br>one"
@@ -60,7 +62,7 @@ def test_only_the_article_is_left(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    page = '<p> Fish &amp;\n\tch<b>ip</b>s,&#32;<a href="x">caf&eacute;</a> &lt;b&gt;.<!-- no --></p>'
+    page = '<p> Fish &amp;\n\tch<b>ip</b>s,&#32;<a>caf&eacute;</a> &lt;b&gt;.<!-- no --></p>'
     assert main_text(page) == "Fish & chips, café <b>."
 
 

@@ -34,7 +34,7 @@ def window_by_window(rows, length=50):
 
 def results(docs, length=50):
     rows = remove_repeats(docs, length).collect()
-    return bag((key, size, tuple(map(tuple, spans)), bytes(kept)) for key, size, spans, kept in rows)
+    return bag((*row[:2], tuple(map(tuple, row.spans)), bytes(row.kept)) for row in rows)
 
 
 def patchwork():
@@ -46,7 +46,8 @@ def patchwork():
         start = generator.randrange(len(source))
         piece = source[start : start + generator.choice([30, 49, 50, 51, 120])]
         hot = "all rights reserved by the very same owner"
-        texts.append(f"{prose(3, number)} {hot} {prose(2, number % 40)}|{piece}|{prose(9, -number)}")
+        opening = f"{prose(3, number)} {hot} {prose(2, number % 40)}"
+        texts.append(f"{opening}|{piece}|{prose(9, 500 + number)}|{piece * (number % 2)}")
     return texts
 
 

@@ -35,7 +35,8 @@ def test_the_order_follows_the_seed_and_not_the_layout(spark, monkeypatch, tmp_p
     assert_even_and_gapless(rows, 3)
     assert bag(shuffle_into_shards(docs.repartition(5), 3)) == bag(rows)
     assert bag(shuffle_into_shards(docs, 3, seed=1)) != bag(rows)
-    assert np.abs(np.corrcoef([(r.doc_id, r.shard, r.slot) for r in rows], rowvar=False)[0, 1:]).max() < 0.06
+    places = np.array([(row.doc_id, row.shard, row.slot) for row in rows])
+    assert np.abs(np.corrcoef(places.T)[0, 1:]).max() < 0.06
 
     write_shards(sharded, str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards" / "shard=0").glob("*.parquet"))
