@@ -67,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into shuffled shards.")
-    parser.add_argument("data_dir", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("data_dir", help="folder of documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="folder for the shards")
     arguments = parser.parse_args()
     write_shards(run(build_session(), arguments.data_dir), arguments.output)
