@@ -4,13 +4,11 @@ This is the only use of RDDs in the library. Boosting makes thousands of short p
 jobs, each would be planned anew and would convert the cached rows to Arrow again.
 """
 
-import gc
 import math
-import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
-from functools import cache, partial, reduce
+from functools import partial, reduce
 from typing import Any, Self
 
 import numpy as np
@@ -19,6 +17,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from muster.runtime.storage import discard_checkpoint, shared_folder
+from muster.runtime.workers import prepare_for_short_task
 
 MERGE_FAN_IN = 16
 CHECKPOINT_INTERVAL = 10
@@ -61,13 +60,13 @@ class Blocks[B](AbstractContextManager):
             self._blocks.checkpoint()
             self._checkpoints.append(self._blocks)
 
-    def total(self, measure: Callable[[B], np.ndarray]) -> np.ndarray:
-        """One pass: the sum of ``measure`` over all blocks, merged in a tree when they are many."""
-        sums = self._blocks.mapPartitions(partial(_sum_partition, measure))
+    def total(self, measure: Callable[[B], np.ndarray], merge: np.ufunc = np.add) -> np.ndarray:
+        """One pass: ``measure`` merged over all blocks, in a tree when they are many."""
+        sums = self._blocks.mapPartitions(partial(_merge_partition, measure, merge))
         if self._merge_levels > 1:
-            total = sums.treeReduce(operator.add, self._merge_levels)
+            total = sums.treeReduce(merge, self._merge_levels)
         else:
-            total = reduce(operator.add, sums.collect())
+            total = reduce(merge, sums.collect())
         self._release(keep_checkpoints=1)
         return total
 
@@ -82,15 +81,10 @@ class Blocks[B](AbstractContextManager):
             discard_checkpoint(self._spark, self._checkpoints.pop(0))
 
 
-def _sum_partition[B](measure: Callable[[B], np.ndarray], blocks: Iterator[B]) -> list[np.ndarray]:
-    _freeze_imports()
+def _merge_partition[B](
+    measure: Callable[[B], np.ndarray], merge: np.ufunc, blocks: Iterator[B]
+) -> list[np.ndarray]:
+    prepare_for_short_task()
     parts = map(measure, blocks)
     first = next(parts, None)
-    return [] if first is None else [sum(parts, first)]
-
-
-@cache
-def _freeze_imports() -> None:
-    """Once per worker, spare its imported modules the garbage collection after every task."""
-    gc.collect()
-    gc.freeze()
+    return [] if first is None else [reduce(merge, parts, first)]

@@ -6,9 +6,11 @@ runs, so a cross-validated grid waits for no more jobs than its deepest single f
 
 import math
 from abc import abstractmethod
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
 from typing import NamedTuple, Self
 
@@ -23,12 +25,13 @@ from muster.models.trees import BoostedTrees, Tree
 from muster.operators.folds import SEED
 from muster.runtime.parallel import concurrently
 
-# Many runs are dealt into teams, so that one team's tasks run while another picks its splits.
-RUNS_PER_TEAM = 24
-MAX_TEAMS = 2
+# A team advances one level per pass. So that shallow trees do not pay for the passes of deep ones,
+# many runs are divided into teams at these depths. The teams' jobs run side by side.
+MAX_RUNS_OF_ONE_TEAM = 24
+TEAM_DEPTHS = (6,)
 
-# Scouting saves passes but doubles a run's arithmetic, so only a team's slowest runs do it.
-SCOUTS = 12
+# Scouting saves passes but multiplies the arithmetic, so it pays only among this few runs.
+SCOUTS = 6
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -50,6 +53,10 @@ class Booster(Classifier):
         """These settings with those that have no effect normalised, so equal fits compare equal."""
         return self
 
+    def of_any_length(self) -> Self:
+        """What boosters have in common if one is the other cut off."""
+        return replace(self.effective(), trees=0)
+
     def fit_each(self, training: TrainingSet, held_outs: Sequence[HeldOut]) -> list[BoostedTrees]:
         return boost(training, [Run(self, held_out) for held_out in held_outs])
 
@@ -81,7 +88,9 @@ class DepthwiseBoosting(Booster):
 
     @property
     def split_rule(self) -> SplitRule:
-        return SplitRule(max_depth=self.max_depth, min_curvature=self.min_curvature, l2=self.l2)
+        """A least curvature already keeps children from being empty, so rows need no count."""
+        min_rows = 0 if self.min_curvature > 0 else 1
+        return SplitRule(self.max_depth, math.inf, min_rows, self.min_curvature, self.l2)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -123,14 +132,23 @@ def boost(
     if len({run.booster.bins for run in runs}) != 1:
         raise ValueError("boosters that are fitted together must use the same number of bins")
     cells = training.derived(Cells, runs[0].booster.bins)
-    longest = max(run.booster.trees for run in runs)
-    extended = [Run(replace(run.booster.effective(), trees=longest), run.held_out) for run in runs]
-    distinct = list(dict.fromkeys(extended))
-    team_count = min(math.ceil(len(distinct) / RUNS_PER_TEAM), MAX_TEAMS)
-    teams = [distinct[first::team_count] for first in range(team_count)]
+    settings = [Run(run.booster.of_any_length(), run.held_out) for run in runs]
+    longest = dict.fromkeys(settings, 0)
+    for run, setting in zip(runs, settings, strict=True):
+        longest[setting] = max(longest[setting], run.booster.trees)
+    full = {own: Run(replace(own.booster, trees=n), own.held_out) for own, n in longest.items()}
+    teams = _teams(list(full.values()))
     fits = [partial(_boost_team, training, cells, team, progress_dir) for team in teams]
     models = dict(zip(chain(*teams), chain(*concurrently(training.spark, fits)), strict=True))
-    return [models[full].cut_off(run.booster.trees) for run, full in zip(runs, extended)]
+    return [models[full[own]].cut_off(run.booster.trees) for run, own in zip(runs, settings)]
+
+
+def _teams(runs: Sequence[Run]) -> list[list[Run]]:
+    teams, depths = defaultdict(list), TEAM_DEPTHS if len(runs) > MAX_RUNS_OF_ONE_TEAM else ()
+    for run in runs:
+        rule = run.booster.split_rule
+        teams[bisect_left(depths, min(rule.max_depth, rule.max_leaves - 1))].append(run)
+    return list(teams.values())
 
 
 def _boost_team(
@@ -138,16 +156,18 @@ def _boost_team(
 ) -> list[BoostedTrees]:
     starts = [_prior_log_odds(*cells.training_totals(run.held_out)) for run in runs]
     identity = (cells.digest, [(run.booster, sorted(run.held_out)) for run in runs])
-    progress = SavedProgress(training.spark, progress_dir, identity, runs[0].booster.trees)
+    lengths = [run.booster.trees for run in runs]
+    progress = SavedProgress(training.spark, progress_dir, identity, lengths)
     trees = progress.load(len(runs))
     growths = [_RunGrowth(number, run, cells, trees[number]) for number, run in enumerate(runs)]
-    with Gradients(cells, starts) as gradients:
+    counts_rows = any(run.booster.split_rule.counts_rows for run in runs)
+    with Gradients(cells, starts, counts_rows) as gradients:
         while active := [growth for growth in growths if growth.growing]:
             inputs = [own for growth in active for own in growth.inputs()]
             growing = [tree for growth in active for tree in growth.growing]
             grow_one_pass(growing, partial(gradients.histograms, inputs))
-            for place, growth in enumerate(sorted(active, key=lambda each: len(each.finished))):
-                growth.move_on(may_scout=place < SCOUTS)
+            for growth in active:
+                growth.move_on(may_scout=len(active) <= SCOUTS)
             progress.save_if_due(trees)
     return [BoostedTrees(cells.cuts, *model) for model in zip(starts, trees, strict=True)]
 
@@ -169,16 +189,15 @@ class _RunGrowth:
         self._booster, self._held_out = run
         self.finished = finished
         self.growing: list[GrowingTree] = []
+        self._rule, self._draws = self._booster.split_rule, []
         self._plant()
 
     def inputs(self) -> list[TreeInputs]:
         """What each growing tree learns from."""
-        booster, done = self._booster, len(self.finished)
-        drafts = [tree.as_tree(booster.learning_rate) for tree in self.growing[:-1]]
-        draw = partial(RowDraw, self._held_out, booster.row_share, booster.seed)
+        drafts = [tree.as_tree(self._booster.learning_rate) for tree in self.growing[:-1]]
         return [
-            TreeInputs(self._number, self.finished, drafts[:ahead], draw(done + ahead))
-            for ahead in range(len(self.growing))
+            TreeInputs(self._number, self.finished, drafts[:ahead], draw)
+            for ahead, draw in enumerate(self._draws)
         ]
 
     def move_on(self, may_scout: bool) -> None:
@@ -187,6 +206,7 @@ class _RunGrowth:
             scout.start_over()
         if not self.growing[0].wanted:
             self.finished.append(self.growing.pop(0).as_tree(self._booster.learning_rate))
+            self._draws.pop(0)
         if len(self.growing) < (2 if may_scout else 1):
             self._plant()
 
@@ -194,6 +214,13 @@ class _RunGrowth:
         booster, width = self._booster, self._cells.width
         tree_no = len(self.finished) + len(self.growing)
         if tree_no < booster.trees:
-            order = np.random.default_rng([booster.seed, tree_no]).permutation(width)
+            order = _feature_order(booster.seed, tree_no, width)
             allowed = order[self._cells.cuts.features] < max(int(booster.feature_share * width), 1)
-            self.growing.append(GrowingTree(booster.split_rule, lambda _: allowed))
+            self.growing.append(GrowingTree(self._rule, lambda _: allowed))
+            draw_no = tree_no if booster.row_share < 1 else 0
+            self._draws.append(RowDraw(self._held_out, booster.row_share, booster.seed, draw_no))
+
+
+@lru_cache(1_024)
+def _feature_order(seed: int, tree_no: int, width: int) -> np.ndarray:
+    return np.random.default_rng([seed, tree_no]).permutation(width)

@@ -1,8 +1,9 @@
 """Reduce training rows to the contingency table that tree learners need.
 
 A tree cannot tell apart rows that fall in the same bin of every feature. One ``groupBy`` therefore
-collapses them into a cell with a count per fold and label. The number of cells levels off as rows
-are added, and all later passes read the cells, hash-partitioned into blocks, and never the rows.
+collapses them into a cell with a count per fold and label. Cells grow more slowly than rows and
+are bounded by the product of the bin counts, but may be many. All later passes read them,
+hash-partitioned into blocks, and never the rows.
 """
 
 import math
@@ -13,7 +14,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -24,34 +24,38 @@ from muster.models.trees import Cuts, Sides
 from muster.operators.quantiles import bin_edges
 from muster.operators.scaling import feature_values
 from muster.runtime.frames import packed, to_matrix, unpacked
-from muster.runtime.storage import materialize
+from muster.runtime.storage import materialize, release
 
 BINS = 32
-MIN_BLOCKS = 4
+MIN_BLOCKS = 2
+MIN_CELLS_PER_BLOCK = 4_096
 CELLS_PER_BLOCK = 65_536
-TASK_COST_IN_CELLS = 1_000
 BUNDLE_WIDTH = 128
 MEMBERSHIP_FLAGS = 2**17
 
 
 class Bundle(NamedTuple):
-    """A few features coded as one, so that a single ``bincount`` serves all of their cuts."""
+    """A few features coded as one, so that one sum per code serves all of their cuts."""
 
     codes: np.ndarray
+    slots: slice
     cuts: np.ndarray
     goes_left: np.ndarray
 
 
 class CellBlock:
-    """One partition's cells. ``counts`` is indexed by fold, label and cell."""
+    """One partition's cells. ``keys`` are their hashes; ``counts`` is by fold, label and cell."""
 
-    def __init__(self, number: int, goes_left: np.ndarray, cuts: Cuts, counts: np.ndarray) -> None:
-        self.number = number
+    def __init__(
+        self, keys: np.ndarray, goes_left: np.ndarray, cuts: Cuts, counts: np.ndarray
+    ) -> None:
+        self.keys = keys
         self.counts = counts.astype(np.min_scalar_type(counts.max()), order="C")
         self.sides = Sides(goes_left)
         self.size = self.sides.size
         self._cut_count = len(goes_left)
-        self._bundles = list(_bundles(goes_left, cuts))
+        self._bundles = _bundles(goes_left, cuts)
+        self._slots = self._bundles[-1].slots.stop
 
     def training_counts(self, held_out: HeldOut) -> np.ndarray:
         """Rows per label and cell outside the held-out folds."""
@@ -65,28 +69,34 @@ class CellBlock:
     def histograms(
         self,
         paths: np.ndarray,
-        statistics: Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]],
+        statistics: Callable[[slice, np.ndarray, np.ndarray], Sequence[np.ndarray]],
     ) -> np.ndarray:
         """Sums by node, statistic and cut, over the node's cells that are left of the cut.
 
-        ``statistics`` maps parallel arrays of node and cell numbers to one array per statistic.
+        ``statistics(nodes, sizes, cells)`` gets a slice of the nodes, how many cells each holds,
+        and the numbers of those cells. It returns two statistics per cell as one complex number,
+        which is summed at little more than the cost of one, and perhaps a third.
         """
         step = max(MEMBERSHIP_FLAGS // self.size, 1)
         parts = []
-        for first in range(0, len(paths), step):
-            members = self.sides.members(paths[first : first + step])
-            place = np.flatnonzero(members)
-            node = place // self.size
-            cell = place - node * self.size
-            values = statistics(first + node, cell)
-            part = np.empty((len(values), len(members), self._cut_count))
-            for codes, cuts, goes_left in self._bundles:
-                width = len(goes_left)
-                slot = node * width + codes.take(cell)
-                sums = np.array([np.bincount(slot, each, len(members) * width) for each in values])
-                part[:, :, cuts] = sums.reshape(len(values), -1, width) @ goes_left
-            parts.append(part.swapaxes(0, 1))
-        return np.concatenate(parts)
+        for nodes in (slice(first, first + step) for first in range(0, len(paths), step)):
+            members = self.sides.members(paths[nodes])
+            cell, starts = np.flatnonzero(members), np.arange(len(members) + 1)
+            sizes = np.diff(np.searchsorted(cell, starts * self.size))
+            cell -= (starts[:-1] * self.size).repeat(sizes)
+            first_slot = (starts[:-1] * self._slots).repeat(sizes)
+            values = statistics(nodes, sizes, cell)
+            sums = [np.zeros(len(members) * self._slots, own.dtype) for own in values]
+            for bundle in self._bundles:
+                slot = first_slot + bundle.codes.take(cell, mode="clip")
+                for total, own in zip(sums, values, strict=True):
+                    np.add.at(total, slot, own)
+            parts.append([sums[0].real, sums[0].imag, *sums[1:]])
+        by_slot = np.hstack(parts).reshape(-1, self._slots)
+        by_cut = np.empty((len(by_slot), self._cut_count))
+        for _, slots, cuts, goes_left in self._bundles:
+            by_cut[:, cuts] = by_slot[:, slots] @ goes_left
+        return by_cut.reshape(-1, len(paths), self._cut_count).swapaxes(0, 1)
 
 
 class Cells(AbstractContextManager):
@@ -99,10 +109,7 @@ class Cells(AbstractContextManager):
             np.array([0, *(feature for feature, own in enumerate(edges) for _ in own[:-1])]),
             np.array([math.inf, *(edge for own in edges for edge in own[:-1])]),
         )
-        # How far each threshold could rise before it reached the next edge.
-        self.gaps = np.concatenate([[math.inf], *map(np.diff, edges)])
-
-        table = materialize(_count_cells(training, edges), "cells")
+        self._table = table = materialize(_count_cells(training, edges), "cells")
         size, content, *totals = table.agg(
             F.count("*"),
             F.bit_xor(F.xxhash64("bins", "counts")),
@@ -110,9 +117,9 @@ class Cells(AbstractContextManager):
         ).first()
         self.digest = (edges, content)
         self.totals = np.array(totals).reshape(training.folds, 2)
-        self.blocks: Blocks[CellBlock] = Blocks.pack(
-            table.repartition(_block_count(size), "bins"), partial(_build_block, edges, self.cuts)
-        )
+        count = block_count(size, training.spark.sparkContext.defaultParallelism)
+        spread = table.withColumn("key", F.xxhash64("bins")).repartition(count, "bins")
+        self.blocks = Blocks.pack(spread, partial(_build_block, edges, self.cuts))
 
     def training_totals(self, held_out: HeldOut) -> np.ndarray:
         """Rows per label outside the held-out folds."""
@@ -120,6 +127,7 @@ class Cells(AbstractContextManager):
 
     def __exit__(self, *exception: object) -> None:
         self.blocks.__exit__(*exception)
+        release(self._table)
 
 
 def _edges_by_feature(training: TrainingSet, bins: int) -> list[list[float]]:
@@ -145,13 +153,10 @@ def _count_cells(training: TrainingSet, edges: Sequence[Sequence[float]]) -> Dat
     return binned.groupBy("bins").agg(F.array(*counts).alias("counts"))
 
 
-def _block_count(cells: int) -> int:
-    """Balance the cost per task against the cost per cell, and keep blocks bounded.
-
-    It follows from the data alone, so that random draws are the same on any cluster.
-    """
-    balanced = math.isqrt(cells // TASK_COST_IN_CELLS)
-    return max(MIN_BLOCKS, balanced, math.ceil(cells / CELLS_PER_BLOCK))
+def block_count(cells: int, cores: int) -> int:
+    """One block per core, unless blocks would be too large for memory or not worth a task."""
+    worthwhile = min(cores, math.ceil(cells / MIN_CELLS_PER_BLOCK))
+    return max(MIN_BLOCKS, worthwhile, math.ceil(cells / CELLS_PER_BLOCK))
 
 
 def _build_block(
@@ -161,16 +166,21 @@ def _build_block(
         table = pa.Table.from_batches(batches).sort_by("bins")
         values = np.column_stack(list(map(np.take, edges, unpacked(table["bins"], np.uint16).T)))
         counts = to_matrix(table["counts"]).T.reshape(-1, 2, len(table))
-        yield CellBlock(TaskContext.get().partitionId(), cuts.goes_left(values), cuts, counts)
+        keys = table["key"].to_numpy().view(np.uint64)
+        yield CellBlock(keys, cuts.goes_left(values), cuts, counts)
 
 
-def _bundles(goes_left: np.ndarray, cuts: Cuts) -> Iterator[Bundle]:
+def _bundles(goes_left: np.ndarray, cuts: Cuts) -> list[Bundle]:
     """Combine features, those with few cuts first, while their joint values stay few."""
+    bundles = []
 
-    def bundle(codes: np.ndarray, own_cuts: list[int]) -> Bundle:
+    def add_bundle(codes: np.ndarray, own_cuts: list[int]) -> None:
         examples = np.unique(codes, return_index=True)[1]
         sides = goes_left[own_cuts][:, examples].T.astype(float, order="C")
-        return Bundle(codes.astype(np.uint16), np.array(own_cuts), sides)
+        first = bundles[-1].slots.stop if bundles else 0
+        slots = slice(first, first + len(sides))
+        codes = (codes + first).astype(np.min_scalar_type(slots.stop))
+        bundles.append(Bundle(codes, slots, np.array(own_cuts), sides))
 
     by_feature = [np.flatnonzero(cuts.features == feature) for feature in np.unique(cuts.features)]
     codes, bundled = np.zeros(goes_left.shape[1], np.intp), []
@@ -178,7 +188,8 @@ def _bundles(goes_left: np.ndarray, cuts: Cuts) -> Iterator[Bundle]:
         bins = goes_left[own_cuts].sum(axis=0)
         values, joint = np.unique(codes * (len(own_cuts) + 1) + bins, return_inverse=True)
         if bundled and len(values) > BUNDLE_WIDTH:
-            yield bundle(codes, bundled)
+            add_bundle(codes, bundled)
             joint, bundled = np.unique(bins, return_inverse=True)[1], []
         codes, bundled = joint, [*bundled, *own_cuts]
-    yield bundle(codes, bundled)
+    add_bundle(codes, bundled)
+    return bundles

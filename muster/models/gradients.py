@@ -9,6 +9,7 @@ import numpy as np
 
 from muster.models.base import HeldOut
 from muster.models.cells import CellBlock, Cells
+from muster.models.sampling import random_levels, thinned
 from muster.models.trees import Tree, sum_of_trees
 
 # Log odds are cut off here before they are exponentiated.
@@ -26,14 +27,13 @@ class RowDraw(NamedTuple):
     seed: int
     tree_no: int
 
-    def sample(self, block: CellBlock) -> np.ndarray:
-        """Each cell's rows and positives. A binomial draw equals tossing a coin for each row."""
-        counts = block.training_counts(self.held_out)
+    def sample(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Each cell's drawn rows, with the positives among them as the imaginary part."""
         if self.share < 1:
-            generator = np.random.default_rng([self.seed, self.tree_no, 1 + block.number])
-            counts = generator.binomial(counts, self.share)
-        negatives, positives = counts
-        return np.array([negatives + positives, positives], float)
+            counts = thinned(counts, random_levels(keys, self.seed, self.tree_no), self.share)
+        drawn = np.empty(len(keys), complex)
+        drawn.real, drawn.imag = counts[0] + counts[1], counts[1]
+        return drawn
 
 
 class TreeInputs(NamedTuple):
@@ -59,13 +59,14 @@ class Gradients(AbstractContextManager):
     tasks, until that has cost as much as bringing the cache up to date.
     """
 
-    def __init__(self, cells: Cells, starts: Sequence[float]) -> None:
+    def __init__(self, cells: Cells, starts: Sequence[float], counts_rows: bool) -> None:
+        self._counts_rows = counts_rows
         self._blocks = cells.blocks.derive(partial(ScoredBlock, log_odds=dict(enumerate(starts))))
         self._cached_trees = dict.fromkeys(range(len(starts)), 0)
         self._replays = 0
         # Derivatives are rounded to the finest unit whose multiples add up exactly as doubles.
         # Trees then do not depend on the order in which Spark merges partial sums.
-        self._unit = 2.0 ** (int(cells.totals.sum()).bit_length() - 52)
+        self._unit = 2.0 ** (int(cells.totals.sum()).bit_length() - 51)
 
     def histograms(
         self, inputs: Sequence[TreeInputs], owners: np.ndarray, paths: np.ndarray
@@ -77,8 +78,10 @@ class Gradients(AbstractContextManager):
             self._blocks.update(partial(_with_trees, newer))
             self._cached_trees = {run: len(finished) for run, finished, *_ in inputs}
             self._replays, newer = 0, dict.fromkeys(newer, ())
-        sent = [own._replace(finished=()) for own in inputs]
-        return self._blocks.total(partial(_histograms, newer, sent, self._unit, owners, paths))
+        draws = {draw: place for place, draw in enumerate({own.draw for own in inputs})}
+        trees = [(own.run, own.drafts, draws[own.draw]) for own in inputs]
+        shared = (newer, trees, list(draws), self._unit, self._counts_rows)
+        return self._blocks.total(partial(_histograms, *shared, owners, paths))
 
     def __exit__(self, *exception: object) -> None:
         self._blocks.__exit__(*exception)
@@ -93,25 +96,35 @@ def _with_trees(trees: Mapping[int, Sequence[Tree]], block: ScoredBlock) -> Scor
 
 def _histograms(
     newer: Mapping[int, Sequence[Tree]],
-    inputs: Sequence[TreeInputs],
+    trees: Sequence[tuple[int, Sequence[Tree], int]],
+    draws: Sequence[RowDraw],
     unit: float,
+    counts_rows: bool,
     owners: np.ndarray,
     paths: np.ndarray,
     block: ScoredBlock,
 ) -> np.ndarray:
+    """``trees`` holds each growing tree's run, its drafts and the number of its draw."""
     cells, by_run = _with_trees(newer, block)
-    log_odds = np.array([sum_of_trees(own.drafts, cells.sides, by_run[own.run]) for own in inputs])
-    places = {draw: place for place, draw in enumerate({own.draw for own in inputs})}
-    drawn_rows, drawn_positives = np.stack([draw.sample(cells) for draw in places], axis=1)
+    log_odds = [sum_of_trees(drafts, cells.sides, by_run[run]) for run, drafts, _ in trees]
+    log_odds = np.array(log_odds, np.float32)
+    counts = {out: cells.training_counts(out) for out in {draw.held_out for draw in draws}}
+    samples = np.array([draw.sample(cells.keys, counts[draw.held_out]) for draw in draws])
     tree_starts = owners * cells.size
-    draw_starts = np.array([places[own.draw] for own in inputs])[owners] * cells.size
-
-    def derivatives(node: np.ndarray, cell: np.ndarray) -> list[np.ndarray]:
-        scored, drawn = tree_starts.take(node) + cell, draw_starts.take(node) + cell
-        p1 = 1 / (1 + np.exp(np.minimum(-log_odds.take(scored), MAX_LOG_ODDS)))
-        rows = drawn_rows.take(drawn)
-        expected = rows * p1
-        gradient, curvature = expected - drawn_positives.take(drawn), expected * (1 - p1)
-        return [*(np.rint(each * (1 / unit)) * unit for each in (gradient, curvature)), rows]
+    draw_starts = np.array([draw for *_, draw in trees])[owners] * cells.size
+
+    def derivatives(nodes: slice, sizes: np.ndarray, cell: np.ndarray) -> list[np.ndarray]:
+        scores = log_odds.take(tree_starts[nodes].repeat(sizes) + cell, mode="clip")
+        drawn = samples.take(draw_starts[nodes].repeat(sizes) + cell, mode="clip")
+        # Single precision makes the exponential several times as fast.
+        p1 = 1 / np.add(np.exp(np.minimum(-scores, MAX_LOG_ODDS)), 1, dtype=float)
+        expected, both = drawn.real * p1, np.empty(len(cell), complex)
+        np.subtract(expected, drawn.imag, out=both.real)
+        np.multiply(expected, 1 - p1, out=both.imag)
+        # Beside this number, the last bit of a double is worth one unit.
+        rounded, shift = both.view(float), 1.5 * 2**52 * unit
+        rounded += shift
+        rounded -= shift
+        return [both, drawn.real.copy()] if counts_rows else [both]
 
     return cells.histograms(paths, derivatives)

@@ -1,29 +1,29 @@
 """Choose splits from histograms that Spark sums over all blocks, for many trees per pass."""
 
-import heapq
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from heapq import heappop, heappush
 from itertools import batched
-from typing import NamedTuple
+from operator import attrgetter
 
 import numpy as np
 
 from muster.models.trees import EVERY_ROW, Path, Tree, path_matrix
 
-# The statistics of a histogram. A learner whose curvature is its row count sends only two.
+# The statistics of a histogram. Where curvature can stand in for the row count, only two are sent.
 GRADIENT, CURVATURE, ROWS = 0, 1, -1
 
 # A gain below this share of the parent's score is rounding error.
 GAIN_TOLERANCE = 1e-12
 
+# Keeps the score of an empty side finite.
+LEAST_WEIGHT = 1e-100
+
 ROOT: Path = (EVERY_ROW,)
 TREES_PER_SEARCH = 12
 
-# Per node, the sum of each statistic over its rows to the left of each cut.
-Histograms = dict[Path, np.ndarray]
-
 
 @dataclass(frozen=True)
 class SplitRule:
@@ -40,12 +40,17 @@ class SplitRule:
     l2: float = 0.0
     weigh_by: int = CURVATURE
 
+    @property
+    def counts_rows(self) -> bool:
+        return self.min_rows > 0 or self.weigh_by == ROWS
+
     def gains(self, left: np.ndarray) -> np.ndarray:
         """The gain of each node at each cut; 0 where a child would be too small."""
-        sides = np.array([left, left[:, :, EVERY_ROW, None] - left])
-        fits = (sides[:, :, ROWS] >= self.min_rows) & (sides[:, :, CURVATURE] >= self.min_curvature)
-        weights = np.where(fits, sides[:, :, self.weigh_by] + self.l2, 1.0)
-        scores = sides[:, :, GRADIENT] ** 2 / weights
+        sides = np.empty((left.shape[1], 2, len(left), left.shape[2]))
+        sides[:, 0] = left.swapaxes(0, 1)
+        np.subtract(sides[:, 0, :, EVERY_ROW, None], sides[:, 0], out=sides[:, 1])
+        fits = (sides[ROWS] >= self.min_rows) & (sides[CURVATURE] >= self.min_curvature)
+        scores = sides[GRADIENT] ** 2 / np.maximum(sides[self.weigh_by] + self.l2, LEAST_WEIGHT)
         unsplit = scores[0, :, EVERY_ROW, None] * (1 + GAIN_TOLERANCE)
         return (scores[0] + scores[1] - unsplit) * (fits[0] & fits[1])
 
@@ -54,70 +59,73 @@ class SplitRule:
         return -totals[GRADIENT] / weight if weight > 0 else 0.0
 
 
-class BestCut(NamedTuple):
-    """A node's best cut, and the statistics of the whole node and of either side."""
-
-    cut: int
-    gain: float
-    whole: list[float]
-    left: list[float]
-    right: list[float]
+@dataclass(slots=True, eq=False)
+class Node:
+    """A node with its summed statistics. Once it is measured and can split, it has children.
 
+    ``histogram`` holds the sum of each statistic over the rows to the left of each cut.
+    """
 
-class Split(NamedTuple):
-    """A node and its children. Splits sort best first."""
-
-    negated_gain: float
-    node: Path
-    smaller: Path
-    larger: Path
+    path: Path
+    totals: list[float]
+    histogram: np.ndarray | None = None
+    negated_gain: float = 0.0
+    smaller: "Node | None" = None
+    larger: "Node | None" = None
 
 
 class GrowingTree:
     """A tree that names the nodes it needs measured and grows as their histograms come in.
 
-    ``allowed_cuts`` maps the histograms of new nodes to a mask of the cuts that each may use.
+    ``allowed_cuts`` maps a number of new nodes to a mask of the cuts that each may use.
     """
 
-    def __init__(self, rule: SplitRule, allowed_cuts: Callable[[np.ndarray], np.ndarray]) -> None:
+    def __init__(self, rule: SplitRule, allowed_cuts: Callable[[int], np.ndarray]) -> None:
         self.rule = rule
         self.allowed_cuts = allowed_cuts
-        self._totals: dict[Path, list[float]] = {ROOT: [0.0, 0.0]}
-        self._leaves, self._needed = {ROOT}, [ROOT]
+        self._root = Node(ROOT, [0.0, 0.0])
+        self._taken: list[Node] = []
+        self._needed = [ROOT]
         self.start_over()
 
     def start_over(self) -> None:
         """Forget all histograms, and ask at once for every node that the present shape needed."""
         self.wanted = self._needed
-        self._histograms: Histograms = {}
-        self._splits: dict[Path, Split] = {}
-
-    def record(self, measured: Iterator[np.ndarray]) -> Histograms:
-        """Take the histograms of ``wanted``, and return them along with those of their siblings."""
-        new: Histograms = {}
-        for node in self.wanted:
-            found = {node: next(measured)}
-            if parent := node[:-1]:
-                found[*parent, ~node[-1]] = self._histograms[parent] - found[node]
-            self._histograms |= found
-            new |= found
+        self._nodes: dict[Path, Node] = {}
+
+    def record(self, measured: Iterator[np.ndarray]) -> list[Node]:
+        """Take the histograms of ``wanted``. Returns those nodes and their siblings."""
+        new = []
+        for path in self.wanted:
+            node = self._node(path)
+            node.histogram = next(measured)
+            new.append(node)
+            if parent := path[:-1]:
+                sibling = self._node((*parent, ~path[-1]))
+                sibling.histogram = self._nodes[parent].histogram - node.histogram
+                new.append(sibling)
         return new
 
-    def grow(self, best_cuts: Mapping[Path, BestCut]) -> None:
-        for node, (cut, gain, whole, left, right) in best_cuts.items():
-            self._totals[node] = whole
+    def grow(self, nodes: Sequence[Node], best_cuts: Iterator[tuple]) -> None:
+        """Give each node its best cut and gain, with the totals of the whole and of either side."""
+        for node, (cut, gain, whole, left, right) in zip(nodes, best_cuts):
+            node.totals = whole
             if gain > 0:
-                children = ((*node, cut), (*node, ~cut))
-                self._totals[children[0]], self._totals[children[1]] = left, right
-                by_size = children if left[ROWS] <= right[ROWS] else children[::-1]
-                self._splits[node] = Split(-gain, node, *by_size)
+                first, second = self._node((*node.path, cut)), self._node((*node.path, ~cut))
+                first.totals, second.totals, node.negated_gain = left, right, -gain
+                is_smaller = left[ROWS] <= right[ROWS]
+                node.smaller, node.larger = (first, second) if is_smaller else (second, first)
+        self._root = self._nodes[ROOT]
         self._take_best_first()
-        self.wanted = [node for node in self._needed if node not in self._histograms]
 
     def as_tree(self, shrinkage: float = 1.0) -> Tree:
-        leaves = sorted(self._leaves)
-        values = [shrinkage * self.rule.leaf_value(self._totals[leaf]) for leaf in leaves]
-        return Tree(path_matrix(leaves), np.array(values))
+        children = (child for node in self._taken for child in (node.smaller, node.larger))
+        leaves = sorted({self._root, *children}.difference(self._taken), key=attrgetter("path"))
+        values = [shrinkage * self.rule.leaf_value(leaf.totals) for leaf in leaves]
+        return Tree(path_matrix([leaf.path for leaf in leaves]), np.array(values))
+
+    def _node(self, path: Path) -> Node:
+        return self._nodes.get(path) or self._nodes.setdefault(path, Node(path, []))
 
     def _take_best_first(self) -> None:
         """Spend the leaf budget on the known splits, and need the children of all of them.
@@ -125,17 +133,20 @@ class GrowingTree:
         Unmeasured children may later displace a split. Once none is left, the tree equals one
         grown a split at a time, at the price of one pass per level instead of one per leaf.
         """
-        self._leaves, self._needed = {ROOT}, [ROOT]
-        frontier = [self._splits[ROOT]] if ROOT in self._splits else []
-        while frontier and len(self._leaves) < self.rule.max_leaves:
-            _, node, smaller, larger = heapq.heappop(frontier)
-            self._leaves.remove(node)
-            self._leaves.update((smaller, larger))
-            if len(node) < self.rule.max_depth and len(self._leaves) < self.rule.max_leaves:
-                self._needed.append(smaller)
-                for child in (smaller, larger):
-                    if child in self._splits:
-                        heapq.heappush(frontier, self._splits[child])
+        splits_left, max_depth = self.rule.max_leaves - 1, self.rule.max_depth
+        taken, needed = [], []
+        frontier = [(0.0, ROOT, self._root)] if self._root.smaller else []
+        while frontier and splits_left > 0:
+            _, path, node = heappop(frontier)
+            taken.append(node)
+            splits_left -= 1
+            if splits_left and len(path) < max_depth:
+                needed.append(node.smaller)
+                for child in (node.smaller, node.larger):
+                    if child.smaller:
+                        heappush(frontier, (child.negated_gain, child.path, child))
+        self._taken, self._needed = taken, [ROOT, *[node.path for node in needed]]
+        self.wanted = [node.path for node in needed if node.histogram is None]
 
 
 def grow_one_pass(
@@ -145,7 +156,7 @@ def grow_one_pass(
 
     ``measure(owners, paths)`` is one Spark job; ``owners`` says which tree each path is for.
     """
-    owners = np.array([number for number, tree in enumerate(trees) for _ in tree.wanted])
+    owners = np.arange(len(trees)).repeat([len(tree.wanted) for tree in trees])
     measured = iter(measure(owners, path_matrix([path for tree in trees for path in tree.wanted])))
     by_rule = defaultdict(list)
     for tree in trees:
@@ -155,18 +166,17 @@ def grow_one_pass(
         for batch in batched(recorded, TREES_PER_SEARCH):
             best_cuts = _search(rule, batch)
             for tree, nodes in batch:
-                tree.grow({node: next(best_cuts) for node in nodes})
+                tree.grow(nodes, best_cuts)
 
 
-def _search(rule: SplitRule, batch: Sequence[tuple[GrowingTree, Histograms]]) -> Iterator[BestCut]:
+def _search(rule: SplitRule, batch: Sequence[tuple[GrowingTree, list[Node]]]) -> Iterator[tuple]:
     """The best allowed cut of each new node of each tree."""
-    histograms = np.array([histogram for _, nodes in batch for histogram in nodes.values()])
+    histograms = np.array([node.histogram for _, nodes in batch for node in nodes])
     gains, start = rule.gains(histograms), 0
     for tree, nodes in batch:
-        own = slice(start, start + len(nodes))
-        gains[own] *= tree.allowed_cuts(histograms[own])
-        start = own.stop
+        gains[start : start + len(nodes)] *= tree.allowed_cuts(len(nodes))
+        start += len(nodes)
     each, cuts = np.arange(len(gains)), gains.argmax(axis=1)
     wholes, lefts = histograms[:, :, EVERY_ROW], histograms[each, :, cuts]
     columns = (cuts, gains[each, cuts], wholes, lefts, wholes - lefts)
-    return map(BestCut, *(column.tolist() for column in columns))
+    return zip(*(column.tolist() for column in columns))

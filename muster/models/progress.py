@@ -19,12 +19,12 @@ class SavedProgress:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None, identity: object, final_length: int
+        self, spark: SparkSession, folder: str | None, identity: object, lengths: Sequence[int]
     ) -> None:
         self._spark = spark
         name = hashlib.sha256(repr(identity).encode()).hexdigest()[:16]
         self._folder = folder and f"{folder}/{name}"
-        self._final_length = final_length
+        self._lengths = lengths
         self._saved = 0
 
     def load(self, runs: int) -> list[list[Tree]]:
@@ -33,12 +33,13 @@ class SavedProgress:
         while self._folder and (chunk := read_json(self._spark, self._next_chunk())):
             for own, documents in zip(trees, chunk, strict=True):
                 own.extend(map(Tree.from_document, documents))
-            self._saved = len(trees[0])
+            self._saved = max(map(len, trees))
         return trees
 
     def save_if_due(self, trees: Sequence[Sequence[Tree]]) -> None:
-        common = min(map(len, trees))
-        if self._folder and common >= min(self._saved + SAVE_INTERVAL, self._final_length):
+        unfinished = (len(own) for own, final in zip(trees, self._lengths) if len(own) < final)
+        common = min(unfinished, default=max(self._lengths))
+        if self._folder and common >= min(self._saved + SAVE_INTERVAL, max(self._lengths)):
             chunk = [[tree.to_document() for tree in own[self._saved : common]] for own in trees]
             write_json(self._spark, self._next_chunk(), chunk)
             self._saved = common

@@ -32,7 +32,7 @@ class Sides:
 
     def members(self, paths: np.ndarray) -> np.ndarray:
         """For each path and row, whether the row meets all of the path's conditions."""
-        bits = np.bitwise_and.reduce(self._bits[paths], axis=1)
+        bits = np.bitwise_and.reduce(self._bits.take(paths.T, axis=0))
         return np.unpackbits(bits, axis=1, count=self.size).view(bool)
 
 
@@ -57,7 +57,8 @@ class Tree(NamedTuple):
 
     def evaluate(self, sides: Sides) -> np.ndarray:
         numbers = np.arange(len(self.values), dtype=np.min_scalar_type(len(self.values)))
-        return self.values.take((sides.members(self.paths) * numbers[:, None]).max(axis=0))
+        members = sides.members(self.paths).view(np.uint8)
+        return self.values.take((members * numbers[:, None]).max(axis=0), mode="clip")
 
     def to_document(self) -> list[Any]:
         return [self.paths.tolist(), self.values.tolist()]
@@ -69,7 +70,8 @@ class Tree(NamedTuple):
 
 
 def sum_of_trees(trees: Sequence[Tree], sides: Sides, start: float | np.ndarray) -> np.ndarray:
-    return sum((tree.evaluate(sides) for tree in trees), np.full(sides.size, start))
+    total = start if isinstance(start, np.ndarray) else np.full(sides.size, start)
+    return sum((tree.evaluate(sides) for tree in trees), total)
 
 
 @dataclass(frozen=True, eq=False)

@@ -1,7 +1,8 @@
 """The line-ups, grids and votes of the passenger jobs. Unnamed settings are the defaults."""
 
 from muster.models.boosting import Booster, DepthwiseBoosting, GradientBoosting, LeafwiseBoosting
-from muster.models.forests import ExtraTrees, RandomForest
+from muster.models.extra_trees import ExtraTrees
+from muster.models.forests import RandomForest
 from muster.models.kernel import CalibratedSvm, KernelSvm
 from muster.models.linear import LogisticRegression
 from muster.models.neighbours import NearestNeighbours

@@ -18,6 +18,7 @@ from muster.models.boosting import (
     Run,
     boost,
 )
+from muster.models.forests import RandomForest
 from muster.models.trees import BoostedTrees
 from muster.models.validation import out_of_fold, training_curve
 from muster.runtime.storage import matching
@@ -88,12 +89,18 @@ def test_equals_boosting_row_by_row(training, booster):
     np.testing.assert_allclose(by_id(training.fit(booster).transform(training.rows)), expected)
 
 
-def test_many_blocks_merged_in_a_tree_give_the_same_model(spark, training, monkeypatch):
-    booster = DepthwiseBoosting(trees=2, max_depth=2, row_share=1.0)
-    expected = training.fit(booster).to_document()
+def test_many_blocks_merged_in_a_tree_give_the_same_sampled_models(training, monkeypatch):
+    learners = [DepthwiseBoosting(trees=2, max_depth=2, row_share=0.6), RandomForest(trees=3)]
+    expected = [by_id(training.fit(own).transform(training.rows)) for own in learners]
     monkeypatch.setattr(cells, "CELLS_PER_BLOCK", 40)
     monkeypatch.setattr(blocks, "MERGE_FAN_IN", 5)
-    assert booster.fit(training.rows, "y", ["id"]).to_document() == expected
+    with TrainingSet(training.rows, "y", ["id"]) as other:
+        found = [by_id(other.fit(own).transform(training.rows)) for own in learners]
+    np.testing.assert_array_equal(found, expected)
+
+
+def test_the_number_of_tasks_follows_the_cores():
+    assert [cells.block_count(10**6, cores) for cores in (4, 64, 200, 4_000)] == [16, 64, 200, 245]
 
 
 def test_sampling_follows_the_seed_and_not_the_partitioning(spark, training):
@@ -125,7 +132,8 @@ def test_runs_fitted_together_equal_runs_fitted_alone(training, monkeypatch):
     ]
     alone = [boost(training, [run])[0].to_document() for run in runs]
     assert [model.to_document() for model in boost(training, runs)] == alone
-    monkeypatch.setattr(boosting, "RUNS_PER_TEAM", 2)
+    monkeypatch.setattr(boosting, "MAX_RUNS_OF_ONE_TEAM", 2)
+    monkeypatch.setattr(boosting, "TEAM_DEPTHS", (2, 3))
     monkeypatch.setattr(gradients, "REPLAYS_PER_UPDATE", 3)
     assert [model.to_document() for model in boost(training, runs)] == alone
 

@@ -5,7 +5,9 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
-from muster.models.forests import ExtraTrees, RandomForest
+from muster.models.extra_trees import ExtraTrees
+from muster.models.forests import RandomForest
+from muster.models.sampling import bootstrapped, random_levels, thinned
 from tests.support import by_id, many_partitions, noisy_problem, training_frame
 
 FEATURES, LABELS = noisy_problem(3_000)
@@ -45,15 +47,15 @@ def test_is_as_good_as_mllib_on_held_out_rows_for_any_partitioning(spark, forest
 def test_extra_tree_leaves_hold_the_share_of_their_rows(spark):
     forest = ExtraTrees(trees=10, max_depth=5, min_rows=30)
     model = forest.fit(training_frame(spark, FEATURES, LABELS), "y", ["id"])
-    assert max(tree.paths.shape[1] - 1 for tree in model.trees) == 5
-    for tree in model.trees:
-        members = model.cuts.sides(FEATURES).members(tree.paths)
-        assert (members.sum(axis=0) == 1).all()
-        assert members.sum(axis=1).min() >= 30
-        np.testing.assert_allclose(tree.values, members @ LABELS / members.sum(axis=1))
+    assert model.depth == 5
+    for tree in range(10):
+        leaves, leaf_of = np.unique(model.descend(FEATURES, tree, 9), return_inverse=True)
+        rows = np.bincount(leaf_of)
+        assert (model.first_child[leaves] == leaves).all() and rows.min() >= 30
+        np.testing.assert_allclose(model.share[leaves], np.bincount(leaf_of, LABELS) / rows)
 
 
-def test_forests_search_thresholds_and_extra_trees_draw_them(spark):
+def test_forests_search_their_thresholds(spark):
     values = np.repeat([0.0, 1.0, 2.0, 10.0], 500)
     labels = (np.random.default_rng(7).random(2_000) < np.where(values > 0, 0.8, 0.1)).astype(int)
     best = min((0, 1, 2), key=lambda at: gini(labels[values <= at]) + gini(labels[values > at]))
@@ -63,6 +65,29 @@ def test_forests_search_thresholds_and_extra_trees_draw_them(spark):
     assert set(root_thresholds(searched)) == {best}
     assert len({tuple(tree.values) for tree in searched.trees}) == 20
 
-    drawn = root_thresholds(ExtraTrees(trees=400, max_depth=1).fit(rows, "y", ["id"]))
-    shares = [(drawn == threshold).mean() for threshold in (0, 1, 2)]
-    assert shares == pytest.approx([0.1, 0.1, 0.8], abs=0.06)
+
+def test_extra_trees_draw_evenly_from_each_nodes_own_range(spark):
+    values = np.append(np.random.default_rng(7).exponential(10, 2_999), 150)[:, None]
+    forest = ExtraTrees(trees=300, max_depth=4, min_rows=1)
+    model = forest.fit(training_frame(spark, values, LABELS), "y", ["id"])
+    for depth in range(4):
+        places = []
+        for tree in range(300):
+            reached = model.descend(values, tree, depth)
+            for node in np.unique(reached):
+                if np.ptp(own := values[reached == node]):
+                    places.append((model.threshold[node] - own.min()) / np.ptp(own))
+        assert 0 <= min(places) and max(places) < 1
+        largest_gap = np.abs(np.sort(places) - np.linspace(0, 1, len(places))).max()
+        assert largest_gap < 1.8 / np.sqrt(len(places))
+
+
+@pytest.mark.parametrize("rows", [0, 1, 7, 255, 256, 10**9])
+def test_hashed_samples_follow_their_laws(rows):
+    keys = np.random.default_rng(0).integers(0, 2**64, 100_000, np.uint64)
+    counts, levels = np.full((2, len(keys)), rows), random_levels(keys, 42, 3)
+    kept, drawn = thinned(counts, levels, 0.8), bootstrapped(counts, levels)
+    assert [kept.mean(), kept.var()] == pytest.approx([0.8 * rows, 0.16 * rows], rel=0.02)
+    assert [drawn.mean(), drawn.var()] == pytest.approx([rows, rows], rel=0.02)
+    others = np.corrcoef([*levels, *random_levels(keys, 42, 4)]) - np.eye(4)
+    assert np.abs(others).max() < 0.02
