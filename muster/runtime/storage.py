@@ -3,7 +3,7 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -43,8 +43,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet table, replacing an earlier or partial one, and return it as stored."""
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    _write(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -65,8 +64,7 @@ def release(*tables: DataFrame) -> None:
     """Remove tables that ``materialize`` returned, once nothing will read them again."""
     for table in tables:
         if folder := _scratch_tables.pop(table, None):
-            file_system, location = _locate(table.sparkSession, folder)
-            file_system.delete(location, True)
+            _remove(table.sparkSession, folder)
 
 
 class ScratchScope:
@@ -99,16 +97,22 @@ def scratch_scope() -> Iterator[ScratchScope]:
         release(*scope.tables)
 
 
-def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The Parquet table at ``path``, built first unless an earlier run finished writing it."""
-    if exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.parquet(path)
-    return write_table(build(), path)
+class OwnFolders:
+    """The partition folders that one writer has made, and may therefore remove again."""
 
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: set[str] = set()
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    def write(self, rows: DataFrame, path: str, partition_by: str) -> None:
+        _write(rows, path, partition_by)
+        made = matching(self._spark, f"{path}/{partition_by}=*")
+        self._folders.update(f"{path}/{folder.rpartition('/')[2]}" for folder in made)
+
+    def keep_only(self, needed: Collection[str]) -> None:
+        for folder in self._folders.difference(needed):
+            _remove(self._spark, folder)
+        self._folders.intersection_update(needed)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -137,11 +141,19 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = None) -> None:
-    write_bytes(spark, path, json.dumps(document, indent=indent).encode())
+    """Write beside the target and then rename, so that a stop never destroys an earlier file."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_bytes(spark, draft, json.dumps(document, indent=indent).encode())
+    (file_system, source), (_, target) = _locate(spark, draft), _locate(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    files.rename(source, target, options)
 
 
 def read_json(spark: SparkSession, path: str) -> Any | None:
-    """A stored JSON object or list; None if it is absent or a stop left it half written."""
+    """A stored JSON object or list; None if it is absent or damaged."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
@@ -157,8 +169,17 @@ def read_json(spark: SparkSession, path: str) -> Any | None:
 def discard_checkpoint(spark: SparkSession, checkpointed: RDD) -> None:
     """Remove the files of an RDD checkpoint that this run wrote and no longer needs."""
     if written := checkpointed.getCheckpointFile():
-        file_system, location = _locate(spark, written)
-        file_system.delete(location, True)
+        _remove(spark, written)
+
+
+def _write(rows: DataFrame, path: str, partition_by: str | None) -> None:
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -1,68 +1,139 @@
-"""Upserts on plain Parquet folders."""
+"""Upserts and lookups on plain Parquet folders."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from muster.runtime.storage import matching
+from muster.runtime.storage import OwnFolders, matching, read_json, write_json
 
-VERSION = "version"
-SNAPSHOT_INTERVAL = 16
+BUCKETS_SETTING = "spark.muster.tableBuckets"
+BUCKETS = 16
+MAX_PARTS = 16
+MANIFEST = "_manifest.json"
+
+# For each bucket, the versions that hold a part of it.
+Parts = Mapping[int, Sequence[int]]
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per key and one writer at a time.
 
-    An upsert writes only its own rows, as the next ``version=<n>`` folder, and a read takes each
-    key's winner: the greatest by the ``precedence`` columns, then the newest. Every
-    ``SNAPSHOT_INTERVAL``-th version holds the whole table, so older folders are never read again.
+    Rows lie in hash buckets of ``bucket_by``, by default all keys, and are sorted by key there.
+    ``spark.muster.tableBuckets`` sets the number of buckets of a new table. An upsert writes its
+    own rows as the next ``version=<n>`` folder, and a read takes each key's winner: the greatest
+    by the ``precedence`` columns, then the newest. A bucket that has gathered ``MAX_PARTS`` parts
+    is merged by the next upsert, and other buckets are left alone.
 
-    A version counts once Spark has marked it ``_SUCCESS``. An upsert that was stopped is thus
-    invisible, and repeating one that finished changes nothing.
+    A version counts once its manifest is written. An upsert that was stopped is thus invisible,
+    and repeating one that finished changes nothing. Parts that this object wrote are removed one
+    version after they were merged; those of earlier runs stay, and ``superseded`` lists them.
     """
 
-    spark: SparkSession
-    path: str
-    keys: Sequence[str]
-    precedence: Sequence[str] = ()
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        precedence: Sequence[str] = (),
+        bucket_by: Sequence[str] | None = None,
+    ) -> None:
+        self._spark, self._path = spark, path
+        self._keys, self._precedence = list(keys), list(precedence)
+        self._bucket_by = list(bucket_by or keys)
+        self._written = OwnFolders(spark)
 
     def latest_version(self) -> int | None:
-        markers = matching(self.spark, f"{self.path}/{VERSION}=*/_SUCCESS")
-        return max((int(path.split("/")[-2].split("=")[1]) for path in markers), default=None)
+        manifests = matching(self._spark, f"{self._folder('*')}/{MANIFEST}")
+        return max((_number(path.split("/")[-2]) for path in manifests), default=None)
+
+    def has_batch(self, batch_no: int) -> bool:
+        """Whether a stream's batch, or a later one, was upserted already."""
+        return self.latest_version() is not None and self._manifest()["batch"] >= batch_no
+
+    def upsert(self, rows: DataFrame, batch_no: int = -1) -> None:
+        if self.latest_version() is None:
+            buckets = int(self._spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))
+            before = {"version": -1, "batch": -1, "buckets": buckets, "parts": {}}
+        else:
+            before = self._manifest()
+        before["schema"], version = rows.schema.jsonValue(), before["version"] + 1
+        full = {bucket: own for bucket, own in before["parts"].items() if len(own) >= MAX_PARTS}
+        candidates = rows.withColumn("version", F.lit(version)).union(self._scan(before, full))
+        winners = self._winners(candidates).withColumn("_bucket", self._bucket(before))
+        self._written.write(
+            winners.sortWithinPartitions("_bucket", *self._keys), self._folder(version), "_bucket"
+        )
 
-    def upsert(self, rows: DataFrame) -> None:
-        latest = self.latest_version()
-        version = 0 if latest is None else latest + 1
-        candidates = rows.withColumn(VERSION, F.lit(version))
-        if version and version % SNAPSHOT_INTERVAL == 0:
-            candidates = candidates.unionByName(self._live_rows(latest))
-        winners = self._winners(candidates).drop(VERSION)
-        winners.write.parquet(self._folder(version), mode="overwrite")
+        parts = {bucket: own for bucket, own in before["parts"].items() if bucket not in full}
+        for bucket in map(_number, matching(self._spark, self._part(version, "*"))):
+            parts[bucket] = [*parts.get(bucket, ()), version]
+        changes = {"version": version, "batch": max(batch_no, before["batch"]), "parts": parts}
+        write_json(self._spark, f"{self._folder(version)}/{MANIFEST}", before | changes)
+        self._written.keep_only([*self._folders(before["parts"]), *self._folders(parts)])
 
     def read(self) -> DataFrame:
-        return self.read_versioned().drop(VERSION)
+        manifest = self._manifest()
+        return self._current(manifest, manifest["parts"])
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose ``bucket_by`` values occur in ``wanted``, from those buckets only.
+
+        Cache ``wanted`` first. Spark then knows its size, and broadcasts it if it is small.
+        """
+        manifest, keys = self._manifest(), wanted.select(*self._bucket_by)
+        touched = {bucket for (bucket,) in keys.select(self._bucket(manifest)).distinct().collect()}
+        return self._current(manifest, touched).join(keys, self._bucket_by, "semi")
+
+    def superseded(self) -> list[str]:
+        """The folders that the latest version does not read, for its owner to remove."""
+        live = {tuple(path.split("/")[-2:]) for path in self._folders(self._manifest()["parts"])}
+        stored = matching(self._spark, self._part("*", "*"))
+        return [path for path in stored if tuple(path.split("/")[-2:]) not in live]
 
-    def read_versioned(self) -> DataFrame:
-        """The current rows, each with the ``version`` whose folder holds it."""
+    def _manifest(self) -> dict[str, Any]:
         latest = self.latest_version()
         if latest is None:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        rows = self._live_rows(latest)
-        return self._winners(rows) if latest % SNAPSHOT_INTERVAL else rows
-
-    def _live_rows(self, latest: int) -> DataFrame:
-        versions = range(latest - latest % SNAPSHOT_INTERVAL, latest + 1)
-        return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, versions))
+            raise FileNotFoundError(f"nothing has been written to {self._path}")
+        manifest = read_json(self._spark, f"{self._folder(latest)}/{MANIFEST}")
+        return manifest | {"parts": {int(bucket): own for bucket, own in manifest["parts"].items()}}
+
+    def _current(self, manifest: Mapping[str, Any], buckets: Collection[int]) -> DataFrame:
+        """A bucket with a single part holds only winners, and needs no shuffle."""
+        parts = {bucket: own for bucket, own in manifest["parts"].items() if bucket in buckets}
+        single = {bucket: own for bucket, own in parts.items() if len(own) == 1}
+        layered = {bucket: own for bucket, own in parts.items() if len(own) > 1}
+        settled = self._scan(manifest, single).drop("version")
+        return settled.union(self._winners(self._scan(manifest, layered)))
+
+    def _scan(self, manifest: Mapping[str, Any], parts: Parts) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"]).add("version", "integer")
+        reader = self._spark.read.schema(schema)
+        reader = reader.option("basePath", self._path) if parts else reader
+        stored = reader.parquet(*self._folders(parts)).select(*schema.names)
+        return stored if parts else stored.limit(0)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        best_first = Window.partitionBy(*self.keys).orderBy(
-            *map(F.desc, [*self.precedence, VERSION])
+        best_first = Window.partitionBy(*self._keys).orderBy(
+            *map(F.desc, [*self._precedence, "version"])
         )
         ranked = rows.withColumn("_rank", F.row_number().over(best_first))
-        return ranked.where(F.col("_rank") == 1).drop("_rank")
+        return ranked.where(F.col("_rank") == 1).drop("_rank", "version")
+
+    def _bucket(self, manifest: Mapping[str, Any]) -> Column:
+        return F.pmod(F.hash(*self._bucket_by), F.lit(manifest["buckets"]))
+
+    def _folders(self, parts: Parts) -> list[str]:
+        return [self._part(version, bucket) for bucket, own in parts.items() for version in own]
+
+    def _part(self, version: int | str, bucket: int | str) -> str:
+        return f"{self._folder(version)}/_bucket={bucket}"
+
+    def _folder(self, version: int | str) -> str:
+        return f"{self._path}/version={version}"
+
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/{VERSION}={version}"
+def _number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

@@ -63,8 +63,7 @@ def updating(
 ) -> DataStreamWriter:
     """Hand each batch of new or changed rows to ``store``, with the batch's number.
 
-    The last batch may come again after a stop. It holds totals, never increments, so upserting it
-    twice does no harm.
+    The last batch may come again after a stop, so storing it twice must do no harm.
     """
     return _checkpointed(rows, output).outputMode("update").foreachBatch(store)
 

@@ -1,9 +1,11 @@
 """Streams of released labels: family survival rates and the accuracy of prediction files.
 
 A label may come again any time later, so seen passengers stay in the state without a watermark.
+Each batch looks its passengers up in a bucketed table and adds its counts to the stored ones, so
+it reads and writes only the buckets that it touches.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +16,15 @@ from muster.jobs.common import read_population
 from muster.plans import family
 from muster.plans.family import FAMILY
 from muster.plans.submissions import SUBMISSION, distinct_labels, usable_predictions
-from muster.runtime.storage import write_once
+from muster.runtime.frames import cached
+from muster.runtime.storage import scratch_scope
 from muster.sources.keyed_table import KeyedTable
 from muster.sources.schemas import HOLDOUT_LABELS, ID, LABEL, SUBMISSION_ROWS
 from muster.sources.tables import read_input
 from muster.streaming.arrivals import StreamJob, read_arrivals, updating
 
 
+@scratch_scope()
 def family_rates(
     spark: SparkSession,
     train_path: str,
@@ -34,30 +38,24 @@ def family_rates(
     Who belongs to which family is settled at the first start. The table begins with the training
     rows' rates, and each batch rewrites only the families that it touches.
     """
-
-    def find_members() -> DataFrame:
-        eligible = family.women_and_children(read_population(spark, train_path, test_path))
-        return eligible.select("is_train", ID, LABEL, FAMILY)
-
-    members = write_once(spark, f"{output}/members", find_members)
-    known = write_once(spark, f"{output}/training_counts", lambda: family.family_counts(members))
+    awaited = KeyedTable(spark, f"{output}/members", [ID])
     table = KeyedTable(spark, f"{output}/table", [FAMILY])
     if table.latest_version() is None:
-        none_yet = dict.fromkeys(["released", "released_survivors"], F.lit(0).cast("long"))
-        table.upsert(_rates(known.withColumns(none_yet)))
+        members = family.family_members(read_population(spark, train_path, test_path))
+        awaited.upsert(members.where(~F.col("is_train")).select(ID, FAMILY))
+        none_yet = F.lit(0).cast("long").alias("released")
+        known = family.family_counts(members).select(FAMILY, "members", none_yet, "survivors")
+        table.upsert(family.with_rate_and_verdict(known))
 
-    def store(batch: DataFrame, _: int) -> None:
-        table.upsert(_rates(batch.join(known, FAMILY, "left").fillna(0)))
+    def counts(labels: DataFrame) -> DataFrame:
+        released = family.family_counts(awaited.lookup(labels).join(labels, ID))
+        return released.select(FAMILY, "members", F.col("members").alias("released"), "survivors")
 
-    released = (
-        _new_labels(spark, labels_path, files_per_batch)
-        .join(members.where(~F.col("is_train")).select(ID, FAMILY), ID)
-        .groupBy(FAMILY)
-        .agg(F.count("*").alias("released"), F.sum(LABEL).alias("released_survivors"))
-    )
-    return StreamJob(updating(released, output, store), table.read)
+    arrivals = _new_labels(spark, labels_path, files_per_batch)
+    return _adding_up(arrivals, counts, [FAMILY], family.with_rate_and_verdict, table, output)
 
 
+@scratch_scope()
 def holdout_accuracy(
     spark: SparkSession,
     submission_rows_path: str,
@@ -69,24 +67,50 @@ def holdout_accuracy(
 
     The predictions are those present at the first start.
     """
-    predictions = write_once(
-        spark,
-        f"{output}/predictions",
-        lambda: usable_predictions(read_input(spark, submission_rows_path, SUBMISSION_ROWS)),
-    )
+    predictions = KeyedTable(spark, f"{output}/predictions", [ID, SUBMISSION], bucket_by=[ID])
+    if predictions.latest_version() is None:
+        rows = read_input(spark, submission_rows_path, SUBMISSION_ROWS)
+        predictions.upsert(usable_predictions(rows))
     keys = [SUBMISSION, "board", "release_day"]
-    days = (
-        _new_labels(spark, labels_path, files_per_batch)
-        .join(predictions, ID)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("scored"),
-            F.count_if(F.col("predicted") == F.col(LABEL)).alias("correct"),
-        )
-        .withColumn("accuracy", F.col("correct") / F.col("scored"))
-    )
+
+    def counts(labels: DataFrame) -> DataFrame:
+        by_day = predictions.lookup(labels).join(labels, ID).groupBy(*keys)
+        correct = F.count_if(F.col("predicted") == F.col(LABEL))
+        return by_day.agg(F.count("*").alias("scored"), correct.alias("correct"))
+
+    def with_accuracy(totals: DataFrame) -> DataFrame:
+        return totals.withColumn("accuracy", F.col("correct") / F.col("scored"))
+
     table = KeyedTable(spark, f"{output}/table", keys)
-    return StreamJob(updating(days, output, lambda batch, _: table.upsert(batch)), table.read)
+    arrivals = _new_labels(spark, labels_path, files_per_batch)
+    return _adding_up(arrivals, counts, keys, with_accuracy, table, output)
+
+
+def _adding_up(
+    arrivals: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+    finish: Callable[[DataFrame], DataFrame],
+    table: KeyedTable,
+    output: str,
+) -> StreamJob:
+    """Add each batch's counts to the table. It remembers the batch, so a replay adds none."""
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        with cached(batch) as labels:
+            # Even a replayed batch is read in full, since that is what rebuilds the stream's state.
+            labels.count()
+            if not table.has_batch(batch_no):
+                with cached(count(labels)) as new:
+                    table.upsert(finish(with_stored_counts(new)), batch_no)
+
+    def with_stored_counts(new: DataFrame) -> DataFrame:
+        if table.latest_version() is None:
+            return new
+        sums = (F.sum(name).alias(name) for name in new.drop(*keys).columns)
+        return new.union(table.lookup(new).select(*new.columns)).groupBy(*keys).agg(*sums)
+
+    return StreamJob(updating(arrivals, output, store), table.read)
 
 
 def _new_labels(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
@@ -103,15 +127,3 @@ def _new_labels(spark: SparkSession, path: str, files_per_batch: int | None) ->
         ID, LABEL, "board", utc_date(F.col("released_at")).alias("release_day")
     )
     return distinct_labels(arrivals.mapInPandas(thin_out, arrivals.schema))
-
-
-def _rates(counts: DataFrame) -> DataFrame:
-    """Rates over the training and the released members together."""
-    return family.with_rate_and_verdict(
-        counts.select(
-            FAMILY,
-            (F.col("members") + F.col("released")).alias("members"),
-            "released",
-            (F.col("survivors") + F.col("released_survivors")).alias("survivors"),
-        )
-    )
