@@ -7,6 +7,7 @@ Hashes only route: bytes decide what is equal, so the result is exact.
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.llm.arrays import each_value, row_hashes, run_starts, stretches
@@ -61,10 +62,23 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     spans = _repeated_spans(texts.where(F.isnotnull("doc_id")), Parser(min_bytes), size or 0)
     by_document = spans.repartition("doc_id", "variant").groupBy("doc_id", "variant")
     listed = by_document.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    merged = materialize(listed.mapInArrow(_merge_lists, listed.schema), "repeats")
+    with _shuffles_removed_at_once(docs.sparkSession):
+        merged = materialize(listed.mapInArrow(_merge_lists, listed.schema), "repeats")
     return texts.join(merged, ["doc_id", "variant"], "left").mapInArrow(_cut_out, CLEANED)
 
 
+@contextmanager
+def _shuffles_removed_at_once(spark: SparkSession) -> Iterator[None]:
+    """Shuffled phrases take about twice the room of the text, too much to leave to the cleaner."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _repeated_spans(texts: DataFrame, parser: Parser, size: int) -> DataFrame:
     """Spans that between them cover exactly the repeated windows.
 
