@@ -35,7 +35,8 @@ def row_key(docs: DataFrame) -> Column:
     """The id with a digest of the whole row, which tells apart rows with a null or shared id."""
     others = F.struct(*(column(name) for name in docs.columns if name != "text"))
     digest = F.xxhash64(text_or_empty(), F.isnull("text"), F.to_json(others))
-    return F.struct(doc_id(), digest.alias("digest"))
+    # This is its type once stored. Against any other, a join would cast it and shuffle once more.
+    return F.struct(doc_id(), digest).cast("struct<doc_id: bigint, digest: bigint>")
 
 
 def take_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
