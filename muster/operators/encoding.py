@@ -1,13 +1,16 @@
 """Indicator encoding with frozen levels, so that all tables get the same features in one order."""
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_LEVELS = 2_000
+# Every encoded row holds one number per level, so this guards memory against free-text columns.
+MAX_LEVELS_SETTING = "spark.muster.maxLevels"
+MAX_LEVELS = 100_000
 
 
 def level_rows(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -22,14 +25,19 @@ class OneHot:
     levels: Mapping[str, Sequence[str]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> Self:
-        """Learn the levels that occur, in code point order; refuse columns that are free text."""
-        found = level_rows(rows, columns).distinct().take(max_levels + 1)
-        if len(found) > max_levels:
-            raise ValueError(f"{', '.join(columns)} hold more than {max_levels} levels together")
-        return cls(
-            {name: sorted(row.level for row in found if row.feature == name) for name in columns}
-        )
+    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
+        """Learn the levels that occur."""
+        found = level_rows(rows, columns).distinct().take(_max_levels(rows.sparkSession) + 1)
+        return cls.of(rows.sparkSession, columns, found)
+
+    @classmethod
+    def of(
+        cls, spark: SparkSession, columns: Sequence[str], found: Collection[tuple[str, str]]
+    ) -> Self:
+        """Put pairs of column and level in code point order. Too many are refused, never cut."""
+        if len(found) > _max_levels(spark):
+            raise ValueError(f"{', '.join(columns)} hold more levels than {MAX_LEVELS_SETTING}")
+        return cls({name: sorted(level for own, level in found if own == name) for name in columns})
 
     def with_declared(self, levels: Mapping[str, Sequence[str]]) -> Self:
         """Append columns whose levels are given in their own order, whether or not they occur."""
@@ -41,8 +49,24 @@ class OneHot:
 
     def indicators(self) -> Column:
         """An array of 0 and 1 in the order of ``names``; null and unseen values set none."""
-        matches = [F.col(column).eqNullSafe(level) for column, level in self._indicated()]
-        return F.array(*matches).cast("array<int>")
+        return F.concat(*(_indicators(name, own[1:]) for name, own in self.levels.items()))
+
+    @property
+    def columns(self) -> list[str]:
+        """The column behind each indicator."""
+        return [column for column, _ in self._indicated()]
 
     def _indicated(self) -> list[tuple[str, str]]:
         return [(column, level) for column, own in self.levels.items() for level in own[1:]]
+
+
+def _indicators(column: str, levels: Sequence[str]) -> Column:
+    """Look the value's position up, so that the expression is as small for any number of levels."""
+    known = F.from_json(F.lit(json.dumps(levels)), "array<string>")
+    position = F.coalesce(F.array_position(known, F.col(column)).cast("int"), F.lit(0))
+    before, after = (F.array_repeat(F.lit(0), n) for n in (position, len(levels) - position))
+    return F.slice(F.concat(before, F.array(F.lit(1)), after), 2, len(levels))
+
+
+def _max_levels(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_LEVELS_SETTING, str(MAX_LEVELS)))

@@ -1,8 +1,8 @@
-"""Shuffled, stratified folds that depend only on keys, labels and the seed."""
+"""Shuffled folds, stratified or by group, that depend only on keys, labels and the seed."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FOLDS = 5
@@ -38,3 +38,8 @@ def with_stratified_folds(
     return piled.join(F.broadcast(offsets), list(pile)).select(
         *rows.columns, fold.cast("int").alias("fold")
     )
+
+
+def group_fold(group: str, folds: int = FOLDS, seed: int = SEED) -> Column:
+    """A shuffled fold that all rows of a group share, however large it is. It needs no shuffle."""
+    return F.pmod(F.xxhash64(F.lit(seed), group), F.lit(folds)).cast("int")

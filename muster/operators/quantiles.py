@@ -42,7 +42,7 @@ def value_spans(
     """Each group's values as ascending spans; null values and null keys are left out.
 
     The spans that ``needs_detail`` picks from a group's are divided until each holds one value.
-    Groups may have any size, but must be few.
+    Groups may have any size, but must be few: a scan that finds over ``MAX_BUCKETS`` is an error.
     """
     rows, logarithm = rows.dropna(subset=[*keys, value]), F.log(F.abs(value))
     spans: dict[Group, list[Span]] = defaultdict(list)

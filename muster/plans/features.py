@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from muster.operators.encoding import OneHot
 from muster.operators.population import unstack
+from muster.operators.quantiles import exact_medians
 from muster.plans.passengers import (
     BIN_LEVELS,
     Fills,
@@ -16,8 +17,7 @@ from muster.plans.passengers import (
     with_bins,
     with_ticket_parties,
 )
-from muster.runtime.parallel import concurrently
-from muster.runtime.storage import scratch_folder, write_json, write_table
+from muster.runtime.storage import materialize, write_json, write_table
 from muster.sources.schemas import ID, LABEL
 
 
@@ -31,6 +31,10 @@ class FeatureSet:
     levels_from_training_only: bool = False
     binned: bool = False
 
+    @property
+    def has_parties(self) -> bool:
+        return "ticket_group" in self.plain
+
 
 BASIC = FeatureSet(
     "features_basic",
@@ -66,12 +70,20 @@ class FeatureEncoder:
 
     @classmethod
     def fit(cls, feature_set: FeatureSet, population: DataFrame) -> Self:
-        described = describe(population)
-        seen = described.where("is_train") if feature_set.levels_from_training_only else described
-        fills, one_hot = concurrently(
-            population.sparkSession,
-            [lambda: Fills.fit(described), lambda: OneHot.fit(seen, feature_set.categorical)],
-        )
+        """Medians and levels come from shared scans: a level is a group with a constant value."""
+        is_seen = "is_train" if feature_set.levels_from_training_only else "true"
+        entries = [
+            "'age', title, age",
+            "'fare', '', fare",
+            *(f"'{name}', {name}, if({is_seen}, 1D, NULL)" for name in feature_set.categorical),
+        ]
+        stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (measure, level, value)"
+        values = describe(population).selectExpr(stacked)
+        medians = exact_medians(values, ["measure", "level"], "value")
+        ages = {title: age for (measure, title), age in medians.items() if measure == "age"}
+        fills = Fills(ages, medians.get(("fare", "")))
+        levels = [group for group in medians if group[0] in feature_set.categorical]
+        one_hot = OneHot.of(population.sparkSession, feature_set.categorical, levels)
         declared = BIN_LEVELS if feature_set.binned else {}
         return cls(feature_set, fills, one_hot.with_declared(declared))
 
@@ -79,15 +91,24 @@ class FeatureEncoder:
     def names(self) -> list[str]:
         return [*self.feature_set.plain, *self.one_hot.names]
 
-    def encode(self, passengers: DataFrame, keep: Sequence[str]) -> DataFrame:
+    @property
+    def positions(self) -> dict[str, list[int]]:
+        """Where each plain feature and each categorical one's indicators are in ``names``."""
+        owners = [*self.feature_set.plain, *self.one_hot.columns]
+        features = [*self.feature_set.plain, *self.one_hot.levels]
+        return {name: [at for at, own in enumerate(owners) if own == name] for name in features}
+
+    def encode(
+        self, passengers: DataFrame, keep: Sequence[str], parties: DataFrame | None = None
+    ) -> DataFrame:
         """The ``keep`` columns, the plain features and the array of ``indicators``.
 
-        Ticket parties are counted among the given passengers. A feature set without them treats
-        every row alone and so also works on a stream.
+        Unless ``parties`` are given, they are counted among these passengers. A feature set without
+        them treats every row alone and so also works on a stream.
         """
         rows = self.fills.apply(describe(passengers))
-        if "ticket_group" in self.feature_set.plain:
-            rows = with_ticket_parties(rows)
+        if self.feature_set.has_parties:
+            rows = with_ticket_parties(rows, parties)
         if self.feature_set.binned:
             rows = with_bins(rows)
         indicators = self.one_hot.indicators().alias("indicators")
@@ -137,13 +158,13 @@ def build_features(
 ) -> FeatureTable:
     """Encode a population once, for all models to share.
 
-    Writes the table ``features`` and, with the ordered feature names, ``features.json`` into
-    ``output`` or else into scratch space.
+    With an ``output`` folder, writes the table ``features`` there and the ordered feature names in
+    ``features.json``. Otherwise the table goes to scratch space.
     """
-    spark = population.sparkSession
-    output = output or scratch_folder(spark, "features")
     encoder = FeatureEncoder.fit(feature_set, population)
     encoded = encoder.encode(population, ["is_train", *keys, LABEL])
+    if output is None:
+        return FeatureTable(encoder, materialize(encoded, "features"))
     stored = write_table(encoded, f"{output}/features")
-    write_json(spark, f"{output}/features.json", encoder.to_document(), indent=2)
+    write_json(stored.sparkSession, f"{output}/features.json", encoder.to_document(), indent=2)
     return FeatureTable(encoder, stored)

@@ -132,13 +132,22 @@ def with_bins(filled: DataFrame) -> DataFrame:
     )
 
 
-def with_ticket_parties(filled: DataFrame) -> DataFrame:
+def shared_tickets(passengers: DataFrame) -> DataFrame:
+    """The ``ticket_group`` of each ticket that has several holders. Most tickets have one."""
+    parties = passengers.groupBy("ticket").agg(F.count("*").alias("ticket_group"))
+    return parties.where(F.col("ticket").isNotNull() & (F.col("ticket_group") > 1))
+
+
+def with_ticket_parties(filled: DataFrame, parties: DataFrame | None = None) -> DataFrame:
     """Add ``ticket_group``, the number of rows on the same ticket, and ``fare_per`` member.
 
-    Counting and joining back keeps a block ticket spread out, where a window would gather it. Most
-    tickets have one holder and stay out of that join.
+    Counting and joining back keeps a block ticket spread out, where a window would gather it.
+    ``parties`` replaces the counts by earlier ``shared_tickets``, which also works on a stream.
     """
-    parties = filled.groupBy("ticket").agg(F.count("*").alias("ticket_group"))
-    joined = left_lookup(filled, parties.where(F.col("ticket_group") > 1), "ticket", [ID])
+    parties = shared_tickets(filled) if parties is None else parties
+    if filled.isStreaming:
+        joined = filled.join(parties, "ticket", "left")
+    else:
+        joined = left_lookup(filled, parties, "ticket", [ID])
     size = F.when(F.col("ticket").isNotNull(), F.coalesce("ticket_group", F.lit(1)))
     return joined.withColumns({"ticket_group": size, "fare_per": F.col("fare") / size})

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from muster.operators import lookup, quantiles
-from muster.operators.encoding import OneHot
+from muster.operators.encoding import MAX_LEVELS_SETTING, OneHot
 from muster.operators.folds import with_stratified_folds
 from muster.operators.lookup import left_lookup, small_lookup
 from muster.operators.population import stack, unstack
 from muster.operators.quantiles import approximate_medians, bin_edges, exact_medians
+from muster.operators.running import with_running_maxima, with_running_totals
 from muster.operators.scaling import Scaler, feature_moments
 from muster.runtime.frames import small_frame
 from tests.support import (
@@ -148,8 +149,23 @@ def test_one_hot_drops_the_first_level_and_ignores_unseen_ones(spark):
 
 
 def test_one_hot_refuses_free_text(spark):
-    with pytest.raises(ValueError, match="more than 10 levels"):
-        OneHot.fit(spark.range(50).selectExpr("CAST(id AS STRING) AS c"), ["c"], max_levels=10)
+    with settings(spark, {MAX_LEVELS_SETTING: "10"}), pytest.raises(ValueError, match="maxLevels"):
+        OneHot.fit(spark.range(50).selectExpr("CAST(id AS STRING) AS c"), ["c"])
+
+
+def test_running_totals_and_maxima_split_a_hot_group(spark):
+    rows = spark.range(3_000).selectExpr(
+        "id", "CASE WHEN id % 3 > 0 THEN id % 50 END AS key", "nullif(id * 37 % 101, 0) AS value"
+    )
+    expected = rows.selectExpr(
+        "*", *(f"{name}(value) OVER (PARTITION BY key ORDER BY id)" for name in ("sum", "max"))
+    )
+    with many_partitions(spark):
+        totals = with_running_totals(rows, ["key"], ["id"], total=F.col("value"))
+        found = with_running_maxima(totals, ["key"], ["id"], most=F.col("value"))
+        assert sorted(found.collect()) == sorted(expected.collect())
+        tasks = found.withColumn("task", F.spark_partition_id()).where("key IS NULL")
+        assert tasks.select("task").distinct().count() > 1
 
 
 def test_scaler_pooled_over_groups_equals_numpy(spark):
