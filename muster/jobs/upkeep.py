@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from muster.operators.population import tagged
 from muster.plans.passengers import POPULATION_KEY, Fills, describe, with_ticket_parties
 from muster.plans.submissions import board_labels
-from muster.runtime.storage import materialize
+from muster.runtime.storage import materialize, scratch_scope
 from muster.sources.keyed_table import KeyedTable
 from muster.sources.schemas import HOLDOUT_LABELS, ID, LABELLED_PASSENGERS, UNLABELLED_PASSENGERS
 from muster.sources.tables import read_input
@@ -14,6 +14,7 @@ from muster.sources.tables import read_input
 REFRESHED = ("age", "fare", "ticket_group", "fare_per")
 
 
+@scratch_scope()
 def run_label_merge(
     spark: SparkSession,
     train_path: str,
@@ -37,6 +38,7 @@ def run_label_merge(
     return table.read()
 
 
+@scratch_scope()
 def run_feature_refresh(
     spark: SparkSession, arrivals_path: str, table_dir: str, is_train: bool = False
 ) -> DataFrame:

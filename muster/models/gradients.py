@@ -16,7 +16,7 @@ from muster.models.trees import Tree, sum_of_trees
 MAX_LOG_ODDS = 30.0
 
 # Caching the log odds anew takes about as long as a task needs to evaluate this many trees.
-REPLAYS_PER_UPDATE = 600
+REPLAYS_PER_UPDATE = 400
 
 
 class RowDraw(NamedTuple):
