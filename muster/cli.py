@@ -25,6 +25,7 @@ from muster.plans.features import FEATURE_SETS
 from muster.plans.submissions import BOARDS
 from muster.queries.catalog import QUERIES, run_query
 from muster.runtime.session import build_session
+from muster.sources.tables import MULTI_LINE_SETTING
 from muster.streaming import labels, passengers
 from muster.streaming.arrivals import StreamJob
 
@@ -38,10 +39,12 @@ COMMANDS: dict[str, Callable] = {
     "experiment": experiment.run_experiment,
     "features": features.run_features,
     "search": tuning.run_grid_search,
+    "nested-search": tuning.run_nested_search,
     "curve": tuning.run_training_curve,
     "fit": saved_model.run_fit,
     "score": saved_model.run_scoring,
     "ingest": ingest.run_ingest,
+    "load-untyped": ingest.run_inferred_load,
     "export": export.run_export,
     "merge-labels": upkeep.run_label_merge,
     "refresh-features": upkeep.run_feature_refresh,
@@ -68,6 +71,9 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, whose arguments are the job's own."""
     parser = argparse.ArgumentParser(prog="muster", description="Run one job on Spark.")
     parser.add_argument("--master", help="Spark master URL; leave it out under spark-submit")
+    parser.add_argument(
+        "--multi-line", action="store_true", help="quoted fields of CSV inputs may hold line breaks"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="job")
     for name, job in COMMANDS.items():
         command = commands.add_parser(
@@ -108,6 +114,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("muster").setLevel(logging.INFO)
 
     spark = SparkSession.getActiveSession() or build_session(master, {"spark.log.level": "WARN"})
+    if arguments.pop("multi_line"):
+        spark.conf.set(MULTI_LINE_SETTING, "true")
     result = job(spark, **arguments)
     if isinstance(result, StreamJob):
         result = result.follow(interval).awaitTermination() if interval else result.catch_up()

@@ -21,3 +21,26 @@ def run_ingest(spark: SparkSession, raw_path: str, output: str) -> Ingested:
             write_table(raw_csv.accepted(checked), f"{output}/passengers"),
             write_table(raw_csv.rejected(checked), f"{output}/quarantine"),
         )
+
+
+class InferredLoad(NamedTuple):
+    """Each file's ``columns`` with their types, and the ``values`` of all records."""
+
+    columns: DataFrame
+    values: DataFrame
+
+    def records(self, file_name: str) -> DataFrame:
+        """One file as a table with its own columns and types."""
+        return raw_csv.records(self.columns, self.values, file_name)
+
+
+def run_inferred_load(spark: SparkSession, raw_path: str, output: str) -> InferredLoad:
+    """Load CSV files without a schema into the tables ``columns`` and ``values``.
+
+    Each file gets its own types, judged by all its lines. Lines that do not fit the header are
+    passed over, and no file or line stops the job.
+    """
+    lines = raw_csv.read_lines(spark, raw_path)
+    columns = write_table(raw_csv.infer_column_types(lines), f"{output}/columns")
+    values = write_table(raw_csv.typed_values(lines, columns), f"{output}/values")
+    return InferredLoad(columns, values)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from muster.jobs.ingest import Ingested, run_ingest
+from muster.jobs.ingest import Ingested, run_inferred_load, run_ingest
 from muster.runtime.storage import scratch_folder
 from muster.sources.raw_csv import infer_column_types
 from muster.sources.tables import load_table, table_path
@@ -23,5 +23,11 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(load_table(spark, data_dir, "csv_lines"))
 
 
+def csv_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of every raw file's records, under the type inferred for its column."""
+    raw_path = table_path(data_dir, "csv_lines")
+    return run_inferred_load(spark, raw_path, scratch_folder(spark, "inferred")).values
+
+
 def _ingested(spark: SparkSession, data_dir: str) -> Ingested:
     return run_ingest(spark, table_path(data_dir, "csv_lines"), scratch_folder(spark, "ingest"))

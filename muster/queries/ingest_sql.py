@@ -75,3 +75,14 @@ SELECT file_name, column_no, column_name,
 FROM headings LEFT JOIN contents USING (file_name, column_no)
 GROUP BY file_name, column_no, column_name
 """
+
+INFERRED_VALUES = f"""{SPLIT_STEPS}, contents AS (
+    SELECT file_name, line_no, generate_subscripts(fields, 1)::INT AS column_no, unnest(fields) AS x
+    FROM split WHERE line_no > 1 AND quotes_close AND len(fields) = len(string_split(header, ','))
+)
+SELECT file_name, line_no, column_no, column_name, inferred_type,
+    CASE inferred_type WHEN 'bigint' THEN try_cast(x AS BIGINT) END AS bigint_value,
+    CASE inferred_type WHEN 'double' THEN try_cast(x AS DOUBLE) END AS double_value,
+    CASE inferred_type WHEN 'string' THEN x END AS string_value
+FROM contents JOIN ({INFERRED_COLUMN_TYPES}) USING (file_name, column_no)
+"""

@@ -106,19 +106,13 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
     Lines are summed up per field count before they meet their header, so no line is shuffled.
     """
-    text, value, fields = F.col("line_text"), F.col("value"), F.col("fields")
+    text, value = F.col("line_text"), F.col("value")
     names = F.split(text, ",")
     columns = lines.where((F.col("line_no") == 1) & (text != "")).select(
         "file_name", F.size(names).alias("width"), F.posexplode(names).alias("position", "name")
     )
-    # With a plain posexplode, Spark would split each line a second time to filter out empty arrays.
-    each_field = F.posexplode_outer(F.when(csv_fields.quotes_close(fields, text), fields))
     tallies = (
-        lines.where((F.col("line_no") > 1) & (text != ""))
-        .withColumn("fields", csv_fields.split_fields(text))
-        .withColumn("width", F.size(fields))
-        .select("file_name", "width", each_field.alias("position", "field"))
-        .withColumn("value", csv_fields.field_text(F.col("field")))
+        _field_values(lines)
         .groupBy("file_name", "width", "position")
         .agg(
             F.count(value).alias("present"),
@@ -148,6 +142,54 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def typed_values(lines: DataFrame, columns: DataFrame) -> DataFrame:
+    """One row per record and column, with the value in the column of its inferred type.
+
+    ``columns`` is the result of ``infer_column_types``. Files differ in their columns, so this long
+    form is what they can share; ``records`` turns one file back into a table.
+    """
+    described = F.struct("column_no", "column_name", "inferred_type")
+    layout = F.sort_array(F.collect_list(described)).alias("layout")
+    layouts = columns.groupBy("file_name").agg(layout)
+    values = _field_values(small_lookup(lines, layouts, "file_name", ["line_no"]), "layout")
+    placed = values.where(F.isnotnull("position") & (F.size("layout") == F.col("width")))
+    named = placed.withColumn("column", F.col("layout")[F.col("position")])
+    typed = {
+        f"{kind}_value": F.when(F.col("inferred_type") == kind, F.col("value").cast(kind))
+        for kind in ("bigint", "double", "string")
+    }
+    return named.select(*LINE_KEY, "column.*", "value").withColumns(typed).drop("value")
+
+
+def records(columns: DataFrame, values: DataFrame, file_name: str) -> DataFrame:
+    """One file's records under its own column names and types, after their ``line_no``."""
+    is_own, fields = F.col("file_name") == file_name, []
+    for column in sorted(columns.where(is_own).collect()):
+        kind = "string" if column.inferred_type == "empty" else column.inferred_type
+        value = F.when(F.col("column_no") == column.column_no, F.col(f"{kind}_value"))
+        fields.append(F.max(value).alias(column.column_name))
+    if not fields:
+        raise KeyError(f"no file with a header is called {file_name}")
+    return values.where(is_own).groupBy("line_no").agg(*fields)
+
+
+def _field_values(lines: DataFrame, *kept: str) -> DataFrame:
+    """The ``position`` and ``value`` of each field below line 1, with its line's ``width``.
+
+    A line whose quotes never close gives one row with a null position.
+    """
+    text, fields = F.col("line_text"), F.col("fields")
+    # With a plain posexplode, Spark would split each line a second time to filter out empty arrays.
+    each_field = F.posexplode_outer(F.when(csv_fields.quotes_close(fields, text), fields))
+    return (
+        lines.where((F.col("line_no") > 1) & (text != ""))
+        .withColumn("fields", csv_fields.split_fields(text))
+        .withColumn("width", F.size(fields))
+        .select(*LINE_KEY, *kept, "width", each_field.alias("position", "field"))
+        .withColumn("value", csv_fields.field_text(F.col("field")))
+    )
+
+
 def _text_of(name: str) -> Column:
     position = F.when(F.col("labelled"), LABELLED_PASSENGERS.names.index(name))
     if name != LABEL:

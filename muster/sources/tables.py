@@ -11,6 +11,7 @@ from muster.runtime.storage import any_matching, materialize
 from muster.sources.schemas import CSV_HEADINGS, TABLES
 
 CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
+MULTI_LINE_SETTING = "spark.muster.csv.multiLine"
 
 
 class MissingColumnsError(ValueError):
@@ -29,10 +30,12 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a file or folder as CSV if its files are named so, and as Parquet otherwise.
 
-    CSV is parsed once, into scratch space, so that a job's further scans can skip columns.
+    CSV is parsed once, into scratch space, so that a job's further scans can skip columns. Set
+    ``spark.muster.csv.multiLine`` to true if its quoted fields may hold line breaks.
     """
     if holds_csv(spark, path):
-        return materialize(read_csv(spark, path, schema), "csv-input")
+        multi_line = spark.conf.get(MULTI_LINE_SETTING, "false").lower() == "true"
+        return materialize(read_csv(spark, path, schema, multi_line), "csv-input")
     return read_parquet(spark, path, schema)
 
 
@@ -48,9 +51,17 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return conform(stored, schema)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of CSV files with a header. Any bad header or line stops the job."""
-    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool = False
+) -> DataFrame:
+    """The declared columns of CSV files with a header. Any bad header or line stops the job.
+
+    ``multi_line`` allows line breaks inside quotes. No file can then be split among tasks, so a
+    large input should come as many files.
+    """
+    text = spark.read.csv(
+        path, header=True, escape='"', enforceSchema=False, mode="FAILFAST", multiLine=multi_line
+    )
     headings = {name: CSV_HEADINGS.get(name, name) for name in schema.names}
     _require(text, headings.values(), path)
     present = [
