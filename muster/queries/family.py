@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.jobs.family_rule import FAMILY_RULE_MODEL
+from muster.jobs.family_rule import FAMILY_RULE_MODEL, compare_fold_schemes
 from muster.models.validation import out_of_fold
 from muster.plans import family
 from muster.plans.family import FAMILY
@@ -60,6 +60,11 @@ def family_rule_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     return family.rule_effect(corrected, "fold").drop("rule_correct", "scored", "uplift")
 
 
+def family_grouped_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model and rule on the usual folds and on folds that keep each family together."""
+    return compare_fold_schemes(population(spark, data_dir))
+
+
 def family_override(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored test predictions, corrected by the known outcomes of each passenger's family."""
     return _corrected_submissions(spark, data_dir).select(

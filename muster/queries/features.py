@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from muster.jobs.upkeep import run_feature_refresh
 from muster.models.base import FEATURES
 from muster.operators.scaling import Scaler
+from muster.plans import drift
 from muster.plans.features import BASIC, BINNED, GROUPED, FeatureTable, build_features
 from muster.plans.passengers import POPULATION_KEY
 from muster.queries.inputs import passenger_paths, population
 from muster.runtime.frames import small_frame
-from muster.runtime.storage import scratch_folder
+from muster.runtime.storage import scratch_folder, scratch_scope
 
 
 def features_basic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,7 @@ def features_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_features(population(spark, data_dir), BINNED).rows
 
 
+@scratch_scope()
 def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre and scale of each binned feature over the training rows."""
     table = build_features(population(spark, data_dir), BINNED)
@@ -53,5 +55,10 @@ def feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_feature_refresh(spark, test_path, table_dir)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution differs between training and test passengers."""
+    return drift.feature_drift(population(spark, data_dir))
+
+
 def _training_scaler(table: FeatureTable) -> Scaler:
     return Scaler.fit(table.vectors.where("is_train"), FEATURES, len(table.encoder.names))

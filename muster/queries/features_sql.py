@@ -83,3 +83,39 @@ SELECT is_train, passenger_id, age, fare, ticket_group, fare_per,
          ELSE 'unchanged' END AS status
 FROM binned LEFT JOIN first_build USING (is_train, passenger_id)
 """
+
+
+def _value_counts(columns: list[str], kind: str) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT '{column}' AS feature, {column}::{kind} AS x,
+            count(*) FILTER (is_train) AS train, count(*) FILTER (NOT is_train) AS test
+        FROM binned WHERE {column} IS NOT NULL GROUP BY {column}"""
+        for column in columns
+    )
+
+
+_NUMBERS = [*GROUPED_COLUMNS.split(", "), "fare"]
+_LEVELS = ["embarked", "title", "deck"]
+
+DISTRIBUTION_DISTANCES = f"""{PASSENGER_STEPS}, gaps AS (
+    SELECT feature, train, test, true AS is_number,
+        abs(sum(train) OVER so_far / sum(train) OVER whole
+            - sum(test) OVER so_far / sum(test) OVER whole) AS gap,
+        x < min(x) FILTER (train > 0) OVER whole
+            OR x > max(x) FILTER (train > 0) OVER whole AS is_unseen
+    FROM ({_value_counts(_NUMBERS, "DOUBLE")})
+    WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY x)
+    UNION ALL
+    SELECT feature, train, test, false,
+        abs(train / sum(train) OVER whole - test / sum(test) OVER whole), train = 0
+    FROM ({_value_counts(_LEVELS, "VARCHAR")})
+    WINDOW whole AS (PARTITION BY feature)
+)
+SELECT feature, coalesce(sum(train), 0)::BIGINT AS train_values,
+    coalesce(sum(test), 0)::BIGINT AS test_values,
+    CASE WHEN least(train_values, test_values) = 0 THEN NULL
+         WHEN bool_or(is_number) THEN max(gap) ELSE sum(gap) / 2 END AS distance,
+    CASE WHEN distance IS NOT NULL THEN sum(test * is_unseen::INT)::BIGINT END AS unseen
+FROM (SELECT unnest({_NUMBERS + _LEVELS}) AS feature) LEFT JOIN gaps USING (feature)
+GROUP BY feature
+"""

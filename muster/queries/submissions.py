@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from muster.jobs.export import run_export
 from muster.jobs.upkeep import run_label_merge
 from muster.plans import submissions
+from muster.plans.stability import rank_stability
 from muster.queries.inputs import passenger_paths
 from muster.runtime.storage import scratch_folder
 from muster.sources.tables import load_table, table_path
@@ -33,6 +34,12 @@ def holdout_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return submissions.rank_on_holdout(*_load(spark, data_dir, *names))
 
 
+def holdout_rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's held-out accuracy with an interval, and its chance of being the best."""
+    names = ("submissions", "submission_rows", "passengers_test", "holdout_labels")
+    return rank_stability(*_load(spark, data_dir, *names))
+
+
 def holdout_errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """For which classes and titles each file goes wrong."""
     tables = _load(spark, data_dir, "submission_rows", "passengers_test", "holdout_labels")

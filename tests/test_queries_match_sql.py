@@ -41,6 +41,8 @@ STATED_IN_SQL = {
     features.scaler_statistics: features_sql.SCALER_STATISTICS,
     features.standardized_features: features_sql.STANDARDIZED_FEATURES,
     features.feature_refresh: features_sql.REFRESHED_FEATURES,
+    features.feature_drift: features_sql.DISTRIBUTION_DISTANCES,
+    ingest.csv_inferred_load: ingest_sql.INFERRED_VALUES,
     ingest.csv_ingest: ingest_sql.ACCEPTED_LINES,
     ingest.csv_quarantine: ingest_sql.REJECTED_LINES,
     ingest.csv_schema_inference: ingest_sql.INFERRED_COLUMN_TYPES,
@@ -85,3 +87,18 @@ def test_agreement_among_many_patchy_submissions(spark, tmp_path):
     with many_partitions(spark):
         found = submissions.submission_agreement(spark, data_dir)
         assert_matches_sql(found, submissions_sql.PAIRWISE_AGREEMENT, data_dir)
+
+
+def test_features_with_thousands_of_levels(spark, tmp_path):
+    row = awkward.TABLES["passengers_train"][0]
+    ports = [(1_000 + key, *row[1:-1], f'port "{key}"') for key in range(3_000)]
+    data_dir = write_tables(tmp_path, awkward.TABLES | {"passengers_train": ports})
+    rows = features.features_basic(spark, data_dir).where("is_train")
+    found = rows.selectExpr("array_position(indicators, 1)", "size(array_remove(indicators, 1))")
+    assert sorted(found.collect()) == [(0, 2_999), *((own, 2_998) for own in range(1, 3_000))]
+
+
+def test_drift_without_test_passengers(spark, tmp_path):
+    data_dir = write_tables(tmp_path, awkward.TABLES | {"passengers_test": []})
+    found = features.feature_drift(spark, data_dir)
+    assert_matches_sql(found, features_sql.DISTRIBUTION_DISTANCES, data_dir)
