@@ -2,15 +2,21 @@
 
 import json
 import logging
+import threading
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muster.models.base import TrainingSet
 from muster.operators.population import stack
-from muster.runtime.storage import write_json, write_table
+from muster.plans.features import FeatureSet, FeatureTable, build_features
+from muster.runtime.storage import scratch_scope, write_json, write_table
 from muster.sources.prediction_files import write_predictions
-from muster.sources.schemas import LABEL, LABELLED_PASSENGERS, UNLABELLED_PASSENGERS
+from muster.sources.schemas import ID, LABEL, LABELLED_PASSENGERS, UNLABELLED_PASSENGERS
 from muster.sources.tables import read_input
 
 log = logging.getLogger(__name__)
@@ -37,6 +43,39 @@ def read_population(spark: SparkSession, train_path: str, test_path: str) -> Dat
     )
 
 
+class Prepared(NamedTuple):
+    """One feature set's table, its labelled rows in folds, and its unlabelled rows."""
+
+    features: FeatureTable
+    training: TrainingSet
+    test: DataFrame
+
+
+class Workbench:
+    """A population, with the features, folds and fitted models that all jobs on it share."""
+
+    def __init__(self, population: DataFrame, caches: ExitStack) -> None:
+        self.population, self._caches = population, caches
+        self._prepared: dict[FeatureSet, Prepared] = {}
+        self._locks: dict[FeatureSet, threading.Lock] = defaultdict(threading.Lock)
+
+    def prepared(self, feature_set: FeatureSet) -> Prepared:
+        with self._locks[feature_set]:
+            if feature_set not in self._prepared:
+                features = build_features(self.population, feature_set)
+                train, test = features.train_and_test()
+                training = self._caches.enter_context(TrainingSet.with_folds(train, LABEL, [ID]))
+                self._prepared[feature_set] = Prepared(features, training, test)
+        return self._prepared[feature_set]
+
+
+@contextmanager
+def workbench(spark: SparkSession, train_path: str, test_path: str) -> Iterator[Workbench]:
+    """Read both inputs, and release every cache and scratch table when the block ends."""
+    with scratch_scope(), ExitStack() as caches:
+        yield Workbench(read_population(spark, train_path, test_path), caches)
+
+
 def publish(
     predictions: DataFrame, report: dict[str, Any], output: str, single_file: bool
 ) -> JobResult:
