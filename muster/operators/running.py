@@ -37,23 +37,28 @@ def _accumulate(
     aggregate: Callable[[str], Column],
 ) -> DataFrame:
     ranged = rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
-    # Range bounds are sampled anew by every job, so both readers below need one stored copy.
+    # Range bounds are sampled anew by every job, so all readers below need one stored copy.
     stored = materialize(ranged, "ranges").withColumns(dict(values))
-
-    earlier = Window.partitionBy(*groups).orderBy("_range")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        stored.groupBy(*groups, "_range")
-        .agg(*(aggregate(name).alias(name) for name in values))
-        .withColumns({name: aggregate(name).over(earlier) for name in values})
-        .withColumn("_carried", F.count("*").over(earlier))
-        .where(F.col("_carried") > 0)
-    )
+    carried = _carried(stored, groups, {name: aggregate(name) for name in values})
     so_far = Window.partitionBy(*groups, "_range").orderBy(F.desc_nulls_last("_carried"), *order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        stored.unionByName(carried, allowMissingColumns=True)
+        stored.unionByName(carried.withColumn("_carried", F.lit(True)), allowMissingColumns=True)
         .withColumns({name: aggregate(name).over(so_far) for name in values})
         .where(F.isnull("_carried"))
         .drop("_range", "_carried")
     )
+
+
+def _carried(stored: DataFrame, groups: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    """What each range passes on to the next. Only its last group can continue there.
+
+    Both tables here have one row per range, so one task holds them and one may be broadcast.
+    """
+    keyed = stored.withColumn("_group", F.struct(*groups, "_range"))
+    lasts = keyed.groupBy("_range").agg(F.max("_group").alias("_group")).coalesce(1)
+    ends = keyed.join(F.broadcast(lasts), "_group", "semi").groupBy(*groups, "_range")
+    ends = ends.agg(*(total.alias(name) for name, total in totals.items())).coalesce(1)
+    so_far = Window.partitionBy(*groups).orderBy("_range")
+    passed_on = ends.withColumns({name: total.over(so_far) for name, total in totals.items()})
+    return passed_on.withColumn("_range", F.lead("_range").over(Window.orderBy("_range")))
