@@ -53,23 +53,19 @@ def link_replies(messages: DataFrame, min_share: float = MIN_QUOTED_SHARE) -> Da
     )
     stored = materialize(parsed, "messages")
 
-    ids = stored.select("number", "message_id")
-    turns = stored.drop("sentences").join(_ancestry(_parents(stored, min_share)), "number", "left")
-    turns = turns.withColumn("thread", F.coalesce("thread", "number")).fillna({"depth": 0})
-    turns = with_running_totals(turns, ["thread"], ["depth", "number"], turns_so_far=F.lit(1))
-    # A first message looks itself up, so that all those without a parent form no hot key.
-    turns = turns.withColumn("parent", F.coalesce("parent", "number"))
-    turns = left_lookup(turns, ids.toDF("thread", "conversation_id"), "thread", ["number"])
-    turns = left_lookup(turns, ids.toDF("parent", "parent_id"), "parent", ["number"])
+    replies = _ancestry(_parents(stored, min_share))
+    replies = with_running_totals(replies, ["thread"], ["depth", "number"], position=F.lit(1))
+    turns = stored.join(replies, "number", "left").fillna(0, ["position", "depth"])
+    first_id = F.when(F.col("depth") > 0, F.col("first_id")).otherwise(F.col("message_id"))
     return turns.select(
-        "conversation_id",
-        (F.col("turns_so_far") - 1).alias("position"),
+        first_id.alias("conversation_id"),
+        "position",
         "depth",
         "message_id",
-        F.when(F.col("depth") > 0, F.col("parent_id")).alias("parent_id"),
+        "parent_id",
         "role",
         "text",
-        "thread",
+        F.coalesce("thread", "number").alias("thread"),
     )
 
 
@@ -150,15 +146,17 @@ def _sentences(lines: Column) -> Column:
 
 
 def _parents(messages: DataFrame, min_share: float) -> DataFrame:
-    """The ``parent`` of each message that has one.
+    """The number and id of the ``parent`` of each message that has one.
 
     Quotes meet originals in an as-of join: sorted by hash and time, each quote takes the last
     original before it. A sentence that everybody writes thus forms no pairs and fills no task.
     """
-    sentences = messages.select("number", F.inline("sentences"))
+    sentences = messages.select("number", "message_id", F.inline("sentences"))
     sentences = sentences.withColumn("is_original", F.col("level") == 0)
-    author = F.when(F.col("is_original"), F.col("number"))
-    traced = with_running_maxima(sentences, ["hash"], ["number", "is_original"], parent=author)
+    author = F.when(F.col("is_original"), F.struct("number", "message_id"))
+    sentences = sentences.withColumn("parent", author).drop("message_id")
+    in_time = ["number", "is_original"]
+    traced = with_running_maxima(sentences, ["hash"], in_time, parent=F.col("parent"))
 
     quotes = traced.where(~F.col("is_original")).repartition("number")
     votes = quotes.groupBy("number", "level", "parent").agg(F.sum("size").alias("size"))
@@ -169,20 +167,28 @@ def _parents(messages: DataFrame, min_share: float) -> DataFrame:
 
 
 def _ancestry(parents: DataFrame) -> DataFrame:
-    """Add each reply's ``depth`` and the first message of its ``thread``, by pointer doubling."""
-    start = {"thread": F.col("parent"), "depth": F.lit(1).cast("long"), "climbing": F.lit(True)}
-    latest, arrived = materialize(parents.withColumns(start), "replies"), []
+    """Each reply's ``depth``, and the first message of its ``thread``, by pointer doubling."""
+    one_up = parents.selectExpr(
+        "number",
+        "parent.message_id AS parent_id",
+        "parent.number AS thread",
+        "parent.message_id AS first_id",
+        "1L AS depth",
+        "true AS climbing",
+    )
+    latest, arrived = materialize(one_up, "replies"), []
     while not (climbing := latest.where("climbing")).isEmpty():
-        known = union_all([latest, *arrived]).select("number", "thread", "depth")
+        above = F.struct("thread", "first_id", "depth").alias("above")
+        known = union_all([latest, *arrived]).select(F.col("number").alias("thread"), above)
         arrived.append(latest.where("not climbing"))
-        joined = left_lookup(climbing, known.toDF("thread", "above", "rise"), "thread", ["number"])
-        jumped = joined.select(
+        jumped = left_lookup(climbing, known, "thread", ["number"]).selectExpr(
             "number",
-            "parent",
-            F.coalesce("above", "thread").alias("thread"),
-            (F.col("depth") + F.coalesce("rise", F.lit(0))).alias("depth"),
-            # All climbers have come equally far, so a shorter rise ends at a first message.
-            F.col("rise").eqNullSafe(F.col("depth")).alias("climbing"),
+            "parent_id",
+            "coalesce(above.thread, thread) AS thread",
+            "if(above IS NULL, first_id, above.first_id) AS first_id",
+            "depth + coalesce(above.depth, 0) AS depth",
+            # All climbers have come equally far, so a shorter way above ends at a first message.
+            "above.depth <=> depth AS climbing",
         )
         latest = materialize(jumped, "replies")
     return union_all([latest, *arrived]).drop("climbing")

@@ -35,7 +35,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = SEED) -> DataF
     ``input_shard`` and ``input_slot``.
 
     Source blocks come from a hash of the row. The input's own partitions would save a shuffle,
-    but they can change between counting and sending when executors come or go.
+    but they can change between counting and sending when executors come or go. Copies of a text
+    spread evenly; only rows that are equal in every column, id included, start in the same block.
     """
     if not 1 <= shards <= MAX_BLOCKS:
         raise ValueError(f"the number of shards must be from 1 to {MAX_BLOCKS}")
