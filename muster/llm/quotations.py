@@ -20,6 +20,7 @@ from muster.runtime.storage import materialize
 # A parent must have written this share of what is quoted at one level, or it is a chance match.
 MIN_QUOTED_SHARE = 0.25
 
+POINTERS_PER_TASK = 2_000_000
 TURNS_PER_PART = 1_000
 TURN_TEMPLATE = "<|%s|>\n%s<|end|>\n"
 
@@ -53,7 +54,7 @@ def link_replies(messages: DataFrame, min_share: float = MIN_QUOTED_SHARE) -> Da
     )
     stored = materialize(parsed, "messages")
 
-    replies = _ancestry(_parents(stored, min_share))
+    replies = _ancestry(_parents(stored, min_share), stored.count())
     replies = with_running_totals(replies, ["thread"], ["depth", "number"], position=F.lit(1))
     turns = stored.join(replies, "number", "left").fillna(0, ["position", "depth"])
     first_id = F.when(F.col("depth") > 0, F.col("first_id")).otherwise(F.col("message_id"))
@@ -166,7 +167,7 @@ def _parents(messages: DataFrame, min_share: float) -> DataFrame:
     return credible.groupBy("number").agg(F.min_by("leader.parent", "level").alias("parent"))
 
 
-def _ancestry(parents: DataFrame) -> DataFrame:
+def _ancestry(parents: DataFrame, messages: int) -> DataFrame:
     """Each reply's ``depth``, and the first message of its ``thread``, by pointer doubling."""
     one_up = parents.selectExpr(
         "number",
@@ -176,8 +177,8 @@ def _ancestry(parents: DataFrame) -> DataFrame:
         "1L AS depth",
         "true AS climbing",
     )
-    latest, arrived = materialize(one_up, "replies"), []
-    while not (climbing := latest.where("climbing")).isEmpty():
+    latest, arrived = _stored_pointers(one_up, messages), []
+    while climbers := (climbing := latest.where("climbing")).count():
         above = F.struct("thread", "first_id", "depth").alias("above")
         known = union_all([latest, *arrived]).select(F.col("number").alias("thread"), above)
         arrived.append(latest.where("not climbing"))
@@ -190,5 +191,11 @@ def _ancestry(parents: DataFrame) -> DataFrame:
             # All climbers have come equally far, so a shorter way above ends at a first message.
             "above.depth <=> depth AS climbing",
         )
-        latest = materialize(jumped, "replies")
+        latest = _stored_pointers(jumped, climbers)
     return union_all([latest, *arrived]).drop("climbing")
+
+
+def _stored_pointers(pointers: DataFrame, rows: int) -> DataFrame:
+    """Pointers are narrow and ever fewer. Partitioned like texts, they would make tiny files."""
+    cores = pointers.sparkSession.sparkContext.defaultParallelism
+    return materialize(pointers.coalesce(max(cores, rows // POINTERS_PER_TASK)), "replies")
