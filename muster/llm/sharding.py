@@ -19,7 +19,6 @@ from pyspark.sql.types import IntegerType
 from muster.llm.documents import SEED, column, row_key, unused_name
 from muster.runtime.frames import small_frame
 from muster.runtime.shipping import ship_package
-from muster.runtime.storage import write_table
 
 ROWS_PER_BLOCK = 4_096
 MAX_BLOCKS = 2**18
@@ -79,8 +78,12 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = SEED) -> DataF
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
-    """Write a folder per shard, whose files in order of name hold the rows in order of slot."""
-    return write_table(sharded.sortWithinPartitions(*ADDED), path, partition_by="shard")
+    """Write a folder per shard, whose files in order of name hold the rows in order of slot.
+
+    An existing ``path`` is refused and left as it is.
+    """
+    sharded.sortWithinPartitions(*ADDED).write.parquet(path, "errorifexists", partitionBy="shard")
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
 def destinations(sent: np.ndarray, received: np.ndarray, seed: int, block: int) -> np.ndarray:

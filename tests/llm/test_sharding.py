@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from muster.llm import queries, sharding
 from muster.llm.sharding import destinations, hypergeometric, shuffle_into_shards, write_shards
@@ -72,5 +73,12 @@ def test_odd_rows(odd_docs):
     assert bag(sharded.drop("shard", "slot")) == bag(docs)
 
 
+def test_writing_leaves_an_existing_folder_alone(odd_docs, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_shards(shuffle_into_shards(odd_docs, 2), str(tmp_path))
+    assert [own.name for own in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_an_empty_table(no_docs):
     assert shuffle_into_shards(no_docs, 8).collect() == []
