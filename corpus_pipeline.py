@@ -17,7 +17,7 @@ from muster.llm.presets import SHARDS, mix_by_source, read_benchmark, read_table
 from muster.llm.sharding import shuffle_into_shards, write_shards
 from muster.llm.simhash import drop_near_duplicates
 from muster.runtime.session import build_session
-from muster.runtime.storage import materialize, release, scratch_scope
+from muster.runtime.storage import any_matching, materialize, release, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,9 +68,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into shuffled shards.")
     parser.add_argument("data_dir", help="folder of documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="folder for the shards")
+    parser.add_argument("output", help="new folder for the shards")
     arguments = parser.parse_args()
-    write_shards(run(build_session(), arguments.data_dir), arguments.output)
+    spark = build_session()
+    if any_matching(spark, arguments.output):
+        parser.error(f"{arguments.output} exists already")
+    write_shards(run(spark, arguments.data_dir), arguments.output)
 
 
 if __name__ == "__main__":
