@@ -22,6 +22,9 @@ from muster.runtime.workers import prepare_for_short_task
 MERGE_FAN_IN = 16
 CHECKPOINT_INTERVAL = 10
 
+# Blocks are pickled already. A serialized level would have every pass decompress them as well.
+STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
+
 
 class Blocks[B](AbstractContextManager):
     """Blocks of bounded size that Spark keeps on the executors and rebuilds when one is lost."""
@@ -29,7 +32,7 @@ class Blocks[B](AbstractContextManager):
     def __init__(self, spark: SparkSession, blocks: RDD) -> None:
         shared_folder(spark)
         self._spark = spark
-        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = blocks.persist(STORAGE)
         self._merge_levels = math.ceil(math.log(max(blocks.getNumPartitions(), 2), MERGE_FAN_IN))
         self._updates = 0
         self._superseded: list[RDD] = []
@@ -54,7 +57,7 @@ class Blocks[B](AbstractContextManager):
     def update(self, step: Callable[[B], B]) -> None:
         """Replace each block by ``step(block)``. The work happens in the next ``total``."""
         self._superseded.append(self._blocks)
-        self._blocks = self._blocks.map(step).persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = self._blocks.map(step).persist(STORAGE)
         self._updates += 1
         if self._updates % CHECKPOINT_INTERVAL == 0:
             self._blocks.checkpoint()
