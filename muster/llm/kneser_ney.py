@@ -1,7 +1,8 @@
 """Character language models with interpolated Kneser-Ney smoothing (Chen and Goodman 1998).
 
-Spark counts the n-grams of all texts and derives the continuation counts. The result is pruned to
-a fixed size and stored as sorted arrays of hashes, which tasks search by bisection.
+Spark counts the n-grams of all texts and derives the continuation counts. Every n-gram is kept.
+Models that fit in memory are stored as sorted arrays of hashes, which tasks search by bisection.
+Larger ones stay in a table, and a join with it gives the same scores.
 """
 
 import sys
@@ -15,10 +16,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from muster.llm.arrays import Stretch, distinct_codes, row_hashes, stretches
+from muster.llm.arrays import Stretch, distinct_codes, each_value, row_hashes, stretches
+from muster.llm.documents import column, text_bytes, text_or_empty, unused_name
+from muster.operators.lookup import left_lookup
+from muster.runtime.shipping import ship_package
+from muster.runtime.storage import materialize, release, scratch_scope
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -51,7 +56,7 @@ class HashArray(NamedTuple):
 class CharacterModels:
     """Per language, each n-gram's discounted share of its context and each context's sum of them.
 
-    What a context does not spend, whether discounted or pruned, goes to the next shorter one.
+    What a context does not spend goes to the next shorter one.
     """
 
     order: int
@@ -81,6 +86,75 @@ class CharacterModels:
             np.add.at(lengths, stretch.rows, stretch.windows)
         return bits / np.maximum(lengths, 1), lengths
 
+    def with_fit(self, docs: DataFrame, name: str) -> DataFrame:
+        """Add a struct of the text's ``bits`` per character, by language, and its ``length``."""
+        ship_package(docs.sparkSession)
+        shared = docs.sparkSession.sparkContext.broadcast(self)
+
+        @F.arrow_udf("bits ARRAY<DOUBLE>, length BIGINT")
+        def fit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                bits, lengths = shared.value.cross_entropies(each_value(texts), len(texts))
+                starts = np.arange(len(texts) + 1, dtype=np.int32) * len(bits)
+                by_text = pa.ListArray.from_arrays(starts, bits.T.ravel())
+                yield pa.StructArray.from_arrays([by_text, lengths], ["bits", "length"])
+
+        # Otherwise a filter on the fit makes Spark evaluate it twice.
+        return docs.withColumn(name, fit.asNondeterministic()(text_or_empty()))
+
+
+@dataclass(frozen=True, eq=False)
+class ModelTable:
+    """Models of any size, which no single process has to hold.
+
+    Per string of characters (``part``), ``terms`` maps each language to the ``share`` that the
+    string has as an n-gram and to what it has ``spent`` as a context.
+    """
+
+    order: int
+    languages: list[str]
+    table: DataFrame
+
+    def probabilities(self, ngrams: DataFrame) -> DataFrame:
+        """Per distinct ``ngram``, by language, the ``chances`` of its last character."""
+        firsts = range(self.order, 0, -1)
+        grams = [F.substring("ngram", first, self.order) for first in firsts]
+        needed = F.array_distinct(F.array(*grams, *map(_context, grams)))
+        parts = ngrams.select("ngram").distinct().withColumn("part", F.explode(needed))
+        by_part = F.map_from_entries(F.collect_list(F.struct("part", "terms"))).alias("terms")
+        found = left_lookup(parts, self.table, "part", ["ngram"]).groupBy("ngram").agg(by_part)
+
+        def chance(language: Column) -> Column:
+            own = F.lit(1 / ALPHABET)
+            for gram in grams:
+                own *= 1 - F.coalesce(F.col("terms")[_context(gram)][language].spent, F.lit(0.0))
+                own += F.coalesce(F.col("terms")[gram][language].share, F.lit(0.0))
+            return own
+
+        return found.select("ngram", F.transform(F.lit(self.languages), chance).alias("chances"))
+
+    def with_fit(self, docs: DataFrame, name: str) -> DataFrame:
+        """As ``CharacterModels.with_fit``. Copies of a text are scored once."""
+        ship_package(docs.sparkSession)
+        digest = F.unhex(F.sha2(text_bytes(), 256))
+        texts = docs.select(digest.alias("digest"), text_or_empty().alias("text")).distinct()
+        length = F.sum("seen")
+        costs = (-F.log2(F.col("chances")[place]) for place in range(len(self.languages)))
+        bits = F.array(*(F.sum(F.col("seen") * cost) / length for cost in costs))
+        fit = F.struct(bits.alias("bits"), length.alias("length")).alias("fit")
+        with scratch_scope() as scratch:
+            counts = materialize(count_ngrams(texts, self.order), "ngrams")
+            priced = left_lookup(counts, self.probabilities(counts), "ngram", ["digest"])
+            fits = scratch.keep(materialize(priced.groupBy("digest").agg(fit), "fits"))
+
+        key, spread = unused_name(docs, f"{name}_digest"), unused_name(docs, f"{name}_spread")
+        others = F.struct(*(column(own) for own in docs.columns if own != "text"))
+        keyed = docs.withColumns({key: digest, spread: F.xxhash64(F.to_json(others))})
+        found = left_lookup(keyed, fits.toDF(key, name), key, [spread]).drop(key, spread)
+        zeros = F.array_repeat(F.lit(0.0), len(self.languages))
+        letterless = F.struct(zeros.alias("bits"), F.lit(0).cast("long").alias("length"))
+        return found.withColumn(name, F.coalesce(name, letterless))
+
 
 def count_ngrams(texts: DataFrame, order: int = ORDER) -> DataFrame:
     """How often (``seen``) each ``ngram`` occurs in ``text``, grouped by all other columns."""
@@ -92,14 +166,12 @@ def count_ngrams(texts: DataFrame, order: int = ORDER) -> DataFrame:
 
 def estimate(
     counts: DataFrame, order: int = ORDER, max_entries: int = MAX_ENTRIES
-) -> CharacterModels:
-    """One model per ``lang`` of the counts, with at most ``max_entries`` n-grams in all.
+) -> CharacterModels | ModelTable:
+    """One model per ``lang`` of the counts, with every n-gram.
 
-    Each language and length has equal room, say for r entries. An n-gram stays if it makes up at
-    least 1/r of its language's text, which no more than r can do.
+    The models are held in memory if they have at most ``max_entries`` n-grams in all, and in a
+    table otherwise. That decides the cost of scoring, not its result.
     """
-    languages = counts.select("lang").distinct().count()
-    room = max_entries / max(languages * order, 1)
     longest = counts.groupBy("lang", "ngram").agg(F.sum("seen").alias("seen"))
 
     # A shorter n-gram counts the different characters that precede it, not its occurrences.
@@ -107,14 +179,15 @@ def estimate(
     suffix = F.substring("ngram", F.col("skip") + 1, order).alias("ngram")
     preceding = F.count_distinct(F.substring("ngram", F.col("skip"), 1))
     weighed = suffixes.groupBy("lang", "skip", suffix).agg(
-        F.sum("seen").alias("seen"),
         F.when(F.col("skip") == 0, F.sum("seen")).otherwise(preceding).alias("weight"),
     )
-    context = Window.partitionBy("lang", F.left("ngram", F.length("ngram") - 1))
+    context = Window.partitionBy("lang", _context(F.col("ngram")))
     share = (F.col("weight") - DISCOUNT) / F.sum("weight").over(context)
-    sizes = counts.groupBy("lang").agg((F.sum("seen") / room).alias("least"))
-    kept = weighed.withColumn("share", share).join(sizes, "lang").where("seen >= least")
-    return _stored(kept.select("lang", "ngram", "share").toArrow(), order)
+    entries = materialize(weighed.select("lang", "ngram", share.alias("share")), "shares")
+    is_small = entries.count() <= max_entries
+    models = _stored(entries.toArrow(), order) if is_small else _tabled(entries, order)
+    release(entries)
+    return models
 
 
 def spelled(text: str, order: int = ORDER) -> np.ndarray:
@@ -142,6 +215,10 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     return folded, is_letter
 
 
+def _context(ngram: Column) -> Column:
+    return F.left(ngram, F.length(ngram) - 1)
+
+
 def _spelled_stretches(texts: Iterable[str], order: int) -> Iterator[Stretch]:
     return stretches((spelled(text, order) for text in texts), order, STRETCH_CHARACTERS)
 
@@ -187,3 +264,14 @@ def _stored(entries: pa.Table, order: int) -> CharacterModels:
         shares.append(HashArray.summing(grams, own["share"].to_numpy()))
         spent.append(HashArray.summing(contexts, own["share"].to_numpy()))
     return CharacterModels(order, languages, shares, spent)
+
+
+def _tabled(entries: DataFrame, order: int) -> ModelTable:
+    languages = sorted(row.lang for row in entries.select("lang").distinct().collect())
+    grams = entries.select("lang", F.col("ngram").alias("part"), "share", F.lit(0.0).alias("spent"))
+    contexts = entries.select("lang", _context(F.col("ngram")), F.lit(0.0), "share")
+    sums = F.struct(F.sum("share").alias("share"), F.sum("spent").alias("spent")).alias("sums")
+    by_language = grams.union(contexts).groupBy("part", "lang").agg(sums)
+    terms = F.map_from_entries(F.collect_list(F.struct("lang", "sums"))).alias("terms")
+    table = materialize(by_language.groupBy("part").agg(terms), "models")
+    return ModelTable(order, languages, table)

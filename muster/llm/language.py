@@ -4,19 +4,22 @@ A text is rejected if even that model fits it worse than it fits nearly all text
 How much worse is calibrated on labelled texts that the models have not seen.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from muster.llm.arrays import each_value
 from muster.llm.documents import doc_id, text_or_empty, unused_name
-from muster.llm.kneser_ney import MAX_ENTRIES, ORDER, CharacterModels, count_ngrams, estimate
+from muster.llm.kneser_ney import (
+    MAX_ENTRIES,
+    ORDER,
+    CharacterModels,
+    ModelTable,
+    count_ngrams,
+    estimate,
+)
 from muster.runtime.parallel import concurrently
 from muster.runtime.shipping import ship_package
 from muster.runtime.storage import materialize, release
@@ -31,16 +34,12 @@ MIN_TOLERANCE = 1.0
 # The cross-entropy of a text this short varies twice as much as that of a very long one.
 SHORT_TEXT = 100
 
-VERDICT = pa.struct(
-    {"lang_pred": pa.string(), "score": pa.float64(), "bits": pa.float64(), "rejected": pa.bool_()}
-)
-
 
 @dataclass(frozen=True, eq=False)
 class LanguageIdentifier:
     """The models, each language's ``typical`` bits per character, and the excess to tolerate."""
 
-    models: CharacterModels
+    models: CharacterModels | ModelTable
     typical: np.ndarray
     tolerance: float
 
@@ -52,40 +51,32 @@ class LanguageIdentifier:
         undetermined, scores 0 and is rejected. If no language was learned, every text is
         undetermined but only those are rejected. A repeated row gets a result row each time.
         """
-        return docs.select(doc_id(), self.verdict(docs).alias("own")).select("doc_id", "own.*")
+        return self.with_verdict(docs.select(doc_id(), "text"), "own").select("doc_id", "own.*")
 
     def drop_rejected(self, docs: DataFrame) -> DataFrame:
         """The rows that are not rejected, with all their columns as they were."""
         name = unused_name(docs, "verdict")
-        return docs.withColumn(name, self.verdict(docs)).where(~F.col(name).rejected).drop(name)
-
-    def verdict(self, docs: DataFrame) -> Column:
-        """The results of ``identify`` as one struct column."""
-        ship_package(docs.sparkSession)
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-
-        @F.arrow_udf(from_arrow_type(VERDICT))
-        def language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(shared.value.judge, batches)
-
-        # Otherwise a filter on the verdict makes Spark evaluate it twice.
-        return language.asNondeterministic()(text_or_empty())
-
-    def judge(self, texts: pa.Array) -> pa.StructArray:
-        entropies, lengths = self.models.cross_entropies(each_value(texts), len(texts))
-        names = np.array([*self.models.languages, UNDETERMINED], object)
-        best, rejected = np.full(len(texts), -1), lengths == 0
-        score, bits = np.zeros((2, len(texts)))
-        if self.models.languages:
-            rows = np.flatnonzero(lengths)
-            entropies, lengths = entropies[:, rows], lengths[rows]
-            best[rows], bits[rows] = entropies.argmin(axis=0), entropies.min(axis=0)
-            # Characters are far from independent, so evidence is taken to grow as a square root.
-            score[rows] = 1 / np.exp2((bits[rows] - entropies) * np.sqrt(lengths)).sum(axis=0)
-            allowed = self.typical[best[rows]] + self.tolerance * _spread(lengths)
-            rejected[rows] = bits[rows] > allowed
-        found, bits = pa.array(names[best], pa.string()), pa.array(bits, mask=best < 0)
-        return pa.StructArray.from_arrays([found, score, bits, rejected], fields=list(VERDICT))
+        return self.with_verdict(docs, name).where(~F.col(name).rejected).drop(name)
+
+    def with_verdict(self, docs: DataFrame, name: str) -> DataFrame:
+        """Add the results of ``identify`` as one struct column."""
+        return self.models.with_fit(docs, name).withColumn(name, self._verdict(F.col(name)))
+
+    def _verdict(self, fit: Column) -> Column:
+        names = F.lit(self.models.languages).cast("array<string>")
+        typical = F.lit(self.typical.tolist()).cast("array<double>")
+        bits = F.when(fit.length > 0, F.array_min(fit.bits))
+        best = F.array_position(fit.bits, bits).cast("int") - 1
+        # Characters are far from independent, so evidence is taken to grow as a square root.
+        odds = F.transform(fit.bits, lambda own: F.pow(2.0, (bits - own) * F.sqrt(fit.length)))
+        score = 1 / F.aggregate(odds, F.lit(0.0), lambda total, own: total + own)
+        allowed = F.get(typical, best) + self.tolerance * _spread(fit.length)
+        return F.struct(
+            F.coalesce(F.get(names, best), F.lit(UNDETERMINED)).alias("lang_pred"),
+            F.when(F.isnull(bits), 0.0).otherwise(score).alias("score"),
+            bits.alias("bits"),
+            F.when(F.isnull(bits), fit.length == 0).otherwise(bits > allowed).alias("rejected"),
+        )
 
 
 def fit_identifier(
@@ -98,21 +89,23 @@ def fit_identifier(
 
     A hash of the text sets a tenth aside, copies together, and models of the rest score it. The
     tolerance is chosen to reject about ``false_rejections`` of that tenth at most; without any
-    such text nothing is rejected for its fit. The final models count all texts.
+    such text nothing is rejected for its fit. The final models count all texts and keep every
+    n-gram. Beyond ``max_entries`` of those, texts are scored by joins, which shuffle them.
     """
     spark = docs.sparkSession
     ship_package(spark)
+    aside = F.pmod(F.xxhash64(text_or_empty()), F.lit(ONE_CALIBRATION_TEXT_IN)) == 0
     labelled = docs.where(F.isnotnull("lang")).select(
-        F.col("lang").cast("string"),
-        (F.pmod(F.xxhash64(text_or_empty()), F.lit(ONE_CALIBRATION_TEXT_IN)) == 0).alias("aside"),
-        text_or_empty().alias("text"),
+        F.col("lang").cast("string"), aside.alias("aside"), text_or_empty().alias("text")
     )
     counts = materialize(count_ngrams(labelled, order), "ngrams")
     fits = [partial(estimate, own, order, max_entries) for own in (counts, counts.where("!aside"))]
     models, blind_models = concurrently(spark, fits)
     release(counts)
 
-    fit = materialize(_fit_to_own_language(labelled.where("aside"), blind_models), "calibration")
+    fit = materialize(_fit_to_own_language(docs.where(aside), blind_models), "calibration")
+    if isinstance(blind_models, ModelTable):
+        release(blind_models.table)
     medians = fit.groupBy("lang").agg(F.percentile_approx("bits", 0.5).alias("typical"))
     excess = (F.col("bits") - F.col("typical")) / F.col("spread")
     worst = F.percentile_approx(excess, 1 - false_rejections)
@@ -125,21 +118,13 @@ def fit_identifier(
     return LanguageIdentifier(models, typical, max(tolerance or 0, MIN_TOLERANCE))
 
 
-def _spread(lengths: np.ndarray) -> np.ndarray:
-    return np.sqrt(1 + SHORT_TEXT / lengths)
-
-
-def _fit_to_own_language(labelled: DataFrame, models: CharacterModels) -> DataFrame:
-    shared = labelled.sparkSession.sparkContext.broadcast(models)
+def _spread(length: Column) -> Column:
+    return F.sqrt(1 + F.try_divide(F.lit(SHORT_TEXT), length))
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bits, lengths = shared.value.cross_entropies(each_value(batch["text"]), len(batch))
-            rows = np.flatnonzero(lengths)
-            names = batch["lang"].take(rows)
-            own = np.fromiter(map(shared.value.languages.index, names.to_pylist()), int)
-            columns = {"lang": names, "bits": bits[own, rows], "spread": _spread(lengths[rows])}
-            yield pa.record_batch(columns)
 
-    known = labelled.where(F.col("lang").isin(models.languages))
-    return known.mapInArrow(measure, "lang STRING, bits DOUBLE, spread DOUBLE")
+def _fit_to_own_language(docs: DataFrame, models: CharacterModels | ModelTable) -> DataFrame:
+    name, language = unused_name(docs, "fit"), F.col("lang").cast("string")
+    own = F.array_position(F.lit(models.languages).cast("array<string>"), language).cast("int") - 1
+    known, fit = models.with_fit(docs.where(own >= 0), name), F.col(name)
+    measures = known.where(fit.length > 0).select(language, fit.bits[own], _spread(fit.length))
+    return measures.toDF("lang", "bits", "spread")

@@ -4,10 +4,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pandas.testing import assert_frame_equal
 
 from muster.llm import queries
-from muster.llm.kneser_ney import ALPHABET, DISCOUNT, count_ngrams, estimate, spelled
+from muster.llm.kneser_ney import ALPHABET, DISCOUNT, ModelTable, count_ngrams, estimate, spelled
 from muster.llm.language import fit_identifier
+from muster.runtime.frames import small_frame
 from tests.llm.corpus import bag, frame, numbered, odd_rows, prose
 from tests.support import physical_plan, read_pandas
 
@@ -50,13 +52,39 @@ def test_cross_entropy_equals_the_textbook_recursion(spark):
         np.testing.assert_allclose(bits, [-np.log2(each).mean() for each in chances])
 
 
-def test_pruned_models_keep_their_bound_and_still_sum_to_one(spark):
-    models = estimate(count_ngrams(frame(spark, TRAINING).select("lang", "text"), 3), 3, 450)
-    assert 0 < sum(len(own.hashes) for own in models.shares) <= 450
+def test_rare_ngrams_stay_beside_many_copies_within_the_bound_and_sum_to_one(spark):
+    texts = ["ka ka ka"] * 500 + ["kaz quix"]
+    rows = [(key, text, "aa", None) for key, text in enumerate(texts)]
+    models = estimate(count_ngrams(frame(spark, rows).select("lang", "text"), 3), 3, 450)
+    seen = {gram[skip:] for text in texts for gram in trigrams(text) for skip in range(3)}
+    assert len(seen) == sum(len(own.hashes) for own in models.shares) <= 450
     ngrams = np.column_stack([np.tile([ord("k"), ord("a")], (ALPHABET, 1)), np.arange(ALPHABET)])
     np.testing.assert_allclose(models.probabilities(ngrams.astype(np.uint32)).sum(axis=1), 1)
 
 
+def test_models_beyond_the_bound_stay_in_a_table_and_still_sum_to_one(spark):
+    models = estimate(count_ngrams(frame(spark, TRAINING).select("lang", "text"), 3), 3, 450)
+    assert isinstance(models, ModelTable)
+    points = [*range(0xD800), *range(0xE000, 2 * ALPHABET)][:ALPHABET]
+    ngrams = small_frame(spark, [(f"ka{chr(point)}",) for point in points], "ngram STRING")
+    chances = models.probabilities(ngrams).toArrow()["chances"].to_pylist()
+    np.testing.assert_allclose(np.sum(chances, axis=0), [1, 1, 1])
+
+
+def test_the_bound_on_memory_changes_no_verdict(spark, identifier, odd_docs, no_docs):
+    joined = fit_identifier(frame(spark, TRAINING), max_entries=450)
+    np.testing.assert_allclose(joined.typical, identifier.typical)
+    assert joined.tolerance == pytest.approx(identifier.tolerance)
+    unseen = [(100, prose(30, 700, "bb"), None, None), (101, prose(30, 701, "dd"), None, None)]
+    docs = frame(spark, [*odd_rows(), *unseen])
+    found, expected = (
+        own.identify(docs).orderBy("doc_id", "bits").toPandas() for own in (joined, identifier)
+    )
+    assert_frame_equal(found, expected, rtol=1e-9, atol=0)
+    assert bag(joined.drop_rejected(odd_docs)) == bag(identifier.drop_rejected(odd_docs))
+    assert joined.identify(no_docs).collect() == []
+
+
 def test_spelling():
     assert "".join(map(chr, spelled("  Él, 42 नमस्ते!", 3))) == "  él नमस्ते "
 
