@@ -3,7 +3,8 @@
 Mail and forum archives often lack reply headers, but replies quote what they answer behind ``>``
 marks. Each message is split into paragraphs by quote level, and their sentences are normalised and
 hashed, so that rewrapped and trimmed quotes still match. A quoted sentence points to the latest
-earlier message that wrote it, and the message that most of a quote points to is the parent.
+earlier message that wrote it, and the message that most of a quote points to is the parent. Where
+whole sentences leave that open, as in a quote cut inside one, overlapping word windows point too.
 """
 
 from collections.abc import Callable
@@ -20,6 +21,12 @@ from muster.runtime.storage import materialize
 # A parent must have written this share of what is quoted at one level, or it is a chance match.
 MIN_QUOTED_SHARE = 0.25
 
+# A shorter paragraph is one window.
+WINDOW_WORDS = 6
+
+# Fewer words than this often meet by chance, so they only count if a single message wrote them.
+TELLING_WORDS = 4
+
 POINTERS_PER_TASK = 2_000_000
 TURNS_PER_PART = 1_000
 TURN_TEMPLATE = "<|%s|>\n%s<|end|>\n"
@@ -28,6 +35,10 @@ QUOTE_MARKS = r"^[ \t>]*>"
 ATTRIBUTION = r"(?i)(wrote|writes|said|schrieb|a écrit|escribió)[^:]{0,80}:\s*$"
 SENTENCE_END = r"(?<=[.!?])\s+|(?<=[。！？])"
 
+# In scripts without blanks between words, each character stands for a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[{UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+"
+
 
 def link_replies(messages: DataFrame, min_share: float = MIN_QUOTED_SHARE) -> DataFrame:
     """Turn rows of ``message_id``, ``sent_at``, ``role`` and ``text`` into turns of conversations.
@@ -45,12 +56,14 @@ def link_replies(messages: DataFrame, min_share: float = MIN_QUOTED_SHARE) -> Da
     ordered = messages.select("sent_at", "message_id", "role", text_or_empty().alias("text"))
     ordered = ordered.orderBy("sent_at", "message_id", F.xxhash64("role", "text"))
     numbered = ordered.withColumn("number", F.monotonically_increasing_id())
-    parsed = numbered.withColumn("lines", _lines(F.col("text"))).select(
+    split = numbered.withColumn("lines", _lines(F.col("text")))
+    parsed = split.withColumn("paragraphs", _paragraphs(F.col("lines"))).select(
         "number",
         "message_id",
         "role",
         _unquoted(F.col("lines")).alias("text"),
-        _sentences(F.col("lines")).alias("sentences"),
+        _sentences(F.col("paragraphs")).alias("sentences"),
+        F.filter("paragraphs", lambda own: own.level > 0).alias("quotes"),
     )
     stored = materialize(parsed, "messages")
 
@@ -121,29 +134,53 @@ def _unquoted(lines: Column) -> Column:
     return F.when(has_quotes, tidied).otherwise(own)
 
 
-def _sentences(lines: Column) -> Column:
-    """The sentences: their ``level``, and ``hash`` and ``size`` of their letters."""
+def _paragraphs(lines: Column) -> Column:
+    """Each paragraph's quote ``level``, and its lines as one ``body``."""
 
     def marked(line: Column, i: Column) -> Column:
         continues = F.get(lines, i - 1).level.eqNullSafe(line.level) & (F.trim(line.body) != "")
         opening = F.concat(F.lit("\n"), line.level.cast("string"), F.lit("\r"))
         return F.concat(F.when(continues, " ").otherwise(opening), line.body)
 
-    def of_paragraph(level_and_text: Column) -> Column:
-        sentences = F.split(F.lower(level_and_text[1]), SENTENCE_END)
-        letters = F.transform(sentences, lambda own: F.regexp_replace(own, r"[^\p{L}\p{N}]+", ""))
+    def parse(fields: Column) -> Column:
+        return F.struct(fields[0].cast("int").alias("level"), fields[1].alias("body"))
+
+    paragraphs = F.array_remove(F.split(F.array_join(F.transform(lines, marked), ""), "\n"), "")
+    return F.transform(paragraphs, lambda own: _bind(F.split(own, "\r"), parse))
+
+
+def _sentences(paragraphs: Column) -> Column:
+    """The sentences: their ``level``, and ``hash`` and ``size`` of their letters."""
+
+    def of_paragraph(paragraph: Column) -> Column:
+        letters = F.transform(F.split(F.lower(paragraph.body), SENTENCE_END), _letters)
         return F.transform(
             F.array_remove(letters, ""),
             lambda own: F.struct(
-                level_and_text[0].cast("int").alias("level"),
+                paragraph.level.alias("level"),
                 F.xxhash64(own).alias("hash"),
                 F.length(own).alias("size"),
             ),
         )
 
-    paragraphs = F.array_remove(F.split(F.array_join(F.transform(lines, marked), ""), "\n"), "")
-    by_paragraph = F.transform(paragraphs, lambda own: _bind(F.split(own, "\r"), of_paragraph))
-    return F.flatten(by_paragraph)
+    return F.flatten(F.transform(paragraphs, of_paragraph))
+
+
+def _letters(text: Column) -> Column:
+    return F.regexp_replace(text, r"[^\p{L}\p{N}]+", "")
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+
+
+def _windows(words: Column, width: Column) -> Column:
+    """The hash of every run of ``width`` words."""
+
+    def hashed(_: Column, i: Column) -> Column:
+        return F.xxhash64(*(F.when(width > n, F.get(words, i + n)) for n in range(WINDOW_WORDS)))
+
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0))), hashed)
 
 
 def _parents(messages: DataFrame, min_share: float) -> DataFrame:
@@ -153,18 +190,62 @@ def _parents(messages: DataFrame, min_share: float) -> DataFrame:
     original before it. A sentence that everybody writes thus forms no pairs and fills no task.
     """
     sentences = messages.select("number", "message_id", F.inline("sentences"))
-    sentences = sentences.withColumn("is_original", F.col("level") == 0)
+    by_level = materialize(_leaders(_traced(sentences)), "leaders")
+    has_majority = F.coalesce(F.col("leader.size"), F.lit(0)) * 2 > F.col("quoted")
+    is_credible = F.col("leader.size") >= min_share * F.col("quoted")
+    undecided = by_level.where(F.col("has_gaps") & ~(has_majority & is_credible))
+    if not undecided.isEmpty():
+        by_level = by_level.unionByName(_leaders(_traced_windows(messages, undecided)))
+    rank = F.struct(-F.col("level"), "leader")
+    credible = by_level.where(is_credible)
+    return credible.groupBy("number").agg(F.max_by("leader.parent", rank).alias("parent"))
+
+
+def _traced(pieces: DataFrame, **maxima: Column) -> DataFrame:
+    """The quoted pieces, each with the last earlier writer of its ``hash`` as ``parent``."""
+    pieces = pieces.withColumn("is_original", F.col("level") == 0)
     author = F.when(F.col("is_original"), F.struct("number", "message_id"))
-    sentences = sentences.withColumn("parent", author).drop("message_id")
+    pieces = pieces.withColumn("parent", author).drop("message_id")
     in_time = ["number", "is_original"]
-    traced = with_running_maxima(sentences, ["hash"], in_time, parent=F.col("parent"))
-
-    quotes = traced.where(~F.col("is_original")).repartition("number")
-    votes = quotes.groupBy("number", "level", "parent").agg(F.sum("size").alias("size"))
-    leader = F.max(F.when(F.isnotnull("parent"), F.struct("size", "parent"))).alias("leader")
-    by_level = votes.groupBy("number", "level").agg(leader, F.sum("size").alias("quoted"))
-    credible = by_level.where(F.col("leader.size") >= min_share * F.col("quoted"))
-    return credible.groupBy("number").agg(F.min_by("leader.parent", "level").alias("parent"))
+    traced = with_running_maxima(pieces, ["hash"], in_time, parent=F.col("parent"), **maxima)
+    return traced.where(~F.col("is_original"))
+
+
+def _traced_windows(messages: DataFrame, levels: DataFrame) -> DataFrame:
+    """``_traced`` for the word windows quoted at these levels, which share a paragraph's size."""
+    quotes = messages.select("number", "message_id", F.inline("quotes"))
+    quotes = quotes.join(levels, ["number", "level"], "semi")
+    quotes = quotes.withColumn("words", _words(F.col("body")))
+    quotes = quotes.withColumn("width", F.least(F.size("words"), F.lit(WINDOW_WORDS)))
+    size = F.length(_letters(F.col("body"))) / (F.size("words") - F.col("width") + 1)
+    hashes = _windows(F.col("words"), F.col("width"))
+    quoted = quotes.withColumn("size", size).withColumn("hash", F.explode(hashes))
+    quoted = materialize(quoted.drop("body", "words"), "windows")
+
+    widths = [row.width for row in quoted.select("width").distinct().collect()]
+    own_hashes = _bind(
+        _words(F.col("text")),
+        lambda words: F.transform(F.lit(widths), lambda width: _windows(words, width)),
+    )
+    own_hash = F.explode(F.array_distinct(F.flatten(own_hashes))).alias("hash")
+    written = messages.select("number", "message_id", F.lit(0).alias("level"), own_hash)
+    pieces = quoted.unionByName(written.join(quoted, "hash", "semi"), allowMissingColumns=True)
+    traced = _traced(pieces, minus_first=F.when(F.col("is_original"), -F.col("number")))
+    has_one_writer = F.col("parent.number") == -F.col("minus_first")
+    is_telling = (F.col("width") >= TELLING_WORDS) | has_one_writer
+    return traced.withColumn("parent", F.when(is_telling, F.col("parent")))
+
+
+def _leaders(quotes: DataFrame) -> DataFrame:
+    """Per message and level: the ``leader`` among the parents, and the size of all ``quoted``."""
+    votes = quotes.repartition("number").groupBy("number", "level", "parent")
+    # Decimals add up alike in any order, so that ties stay ties.
+    votes = votes.agg(F.sum(F.col("size").cast("decimal(18, 6)")).alias("size"))
+    return votes.groupBy("number", "level").agg(
+        F.max(F.when(F.isnotnull("parent"), F.struct("size", "parent"))).alias("leader"),
+        F.sum("size").alias("quoted"),
+        F.bool_or(F.isnull("parent")).alias("has_gaps"),
+    )
 
 
 def _ancestry(parents: DataFrame, messages: int) -> DataFrame:

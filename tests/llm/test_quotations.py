@@ -47,6 +47,31 @@ def test_a_thread_with_every_kind_of_quote(spark, written_plans):
     ]
 
 
+def test_quotes_cut_inside_a_sentence_find_their_parent(spark, written_plans):
+    mails = [
+        ("ask", None, "When the wind turns north the old\nmooring line chafes against the bow "
+         "cleat all night\nand I cannot sleep. Any ideas?"),
+        ("plain", None, "selling two oars and a small anchor cheap come by the north pier"),
+        ("unspaced", None, "明天早上我们在码头见面然后一起出海。"),
+        ("line", "ask", "> mooring line chafes against the bow cleat all night\nUse a hose."),
+        ("rewrapped", "ask", "> [...] urns North the old mooring\n> line chafes against\nSame."),
+        ("across", "ask", "> cannot sleep. Any\nEarplugs."),
+        ("part", "plain", "> and a small anchor\nHow heavy?"),
+        ("two words", "plain", "> two oars\nHow long?"),
+        ("characters", "unspaced", "> 我们在码头见面\n好。"),
+        ("nested", "line", ">> Any ideas?\n> a hose\nWhich kind?"),
+        ("ambiguous", None, "> north\nWhere?"),
+        ("unknown", None, "> when the wind drops we shall row the whole way home\nFine."),
+        ("early", None, "> the tide tables for next\nNot yet written."),
+        ("late", None, "Here are the tide tables for next month."),
+    ]
+    rows = [(name, time, "user", text) for time, (name, _, text) in enumerate(mails)]
+    turns = link_replies(small_frame(spark, rows, MESSAGES))
+    assert bag(turns.select("message_id", "parent_id")) == bag(mail[:2] for mail in mails)
+    plans = " ".join(written_plans)
+    assert not any(word in plans for word in ("Python", "Arrow", "Pandas", "RDD", "NestedLoop"))
+
+
 def test_a_random_forest_of_replies_comes_back(spark):
     generator, own_texts, messages, expected = random.Random(8), [], [], []
     for number in range(400):
