@@ -3,8 +3,9 @@
 Blocks with the same path from the root usually play the same part. An article's path has long
 blocks with much punctuation, and that of a menu or a notice has not. The features of each path are
 fused into one score, smoothed over the tree so that headings and lists share in the score of the
-paragraphs around them, and held against a threshold. Elements that declare themselves as
-navigation, adverts, comments or the like count for nothing.
+paragraphs around them, and held against a threshold. An article that is split over several boxes
+is joined first. Elements that declare themselves as navigation, adverts, comments or the like count
+for nothing.
 """
 
 import math
@@ -92,7 +93,9 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     if not scores.get(best):
         return ""
 
-    nearness, kinship = _smoothing_weights(elements, best, title)
+    parts = [best, *_continuations(elements, scores, best, title, threshold)]
+    story = TagPath([node for path in parts for node in path.nodes])
+    nearness, kinship = _smoothing_weights(elements, story, title)
     chosen = set()
     for path, score in scores.items():
         if path is best or path.link_share <= MAX_LINK_SHARE or path.nodes[0].owner is title:
@@ -132,7 +135,9 @@ def _furniture(elements: list[Element], blocks: list[Block], links: set[Element]
     return certain | _within(elements, {own for own in elements if own.is_suspect} - wrappers)
 
 
-def _tag_paths(elements: list[Element], nodes: list[TextNode]) -> list[TagPath]:
+def _tag_paths(
+    elements: list[Element], nodes: list[TextNode], column_tags: tuple[str, ...] = ("div", "td")
+) -> list[TagPath]:
     """Group nodes by the tags and classes of the block elements above them.
 
     Without classes, the columns of a layout would share their paths. So a bare box or cell with
@@ -145,7 +150,7 @@ def _tag_paths(elements: list[Element], nodes: list[TextNode]) -> list[TagPath]:
     for element in elements[1:]:
         path_of[element] = above = path_of[element.parent]
         if element.is_block:
-            is_column = element.tag in ("div", "td") and children[element] > 1
+            is_column = element.tag in column_tags and children[element] > 1
             step = (above, element.tag, element.classes or (element if is_column else None))
             path_of[element] = numbers.setdefault(step, len(numbers))
     by_path = defaultdict(list)
@@ -154,6 +159,53 @@ def _tag_paths(elements: list[Element], nodes: list[TextNode]) -> list[TagPath]:
     return list(map(TagPath, by_path.values()))
 
 
+def _continuations(
+    elements: list[Element],
+    scores: dict[TagPath, float],
+    best: TagPath,
+    title: Element | None,
+    threshold: float,
+) -> list[TagPath]:
+    """The paths that carry on the best path's text in other boxes. An <article> has its own bounds.
+
+    A path does so if it scores nearly as well, or shows two of three signs: its ratios alone are
+    nearly as good, only bare boxes tell the two apart, and both lie in <main> or the title's box.
+    """
+    articles = _within(elements, {own for own in elements if own.tag == "article"})
+    if best.nodes[0].owner in articles:
+        return []
+    frames = {own for own in elements if own.tag == "main"}
+    if title and _container_of(title) is not elements[0]:
+        frames.add(_container_of(title))
+    framed = _within(elements, frames)
+    at_home = _within(elements, {_boxes_around(elements, best)[0][0]})
+    shapes = _tag_paths(elements, [node for path in scores for node in path.nodes], ("td",))
+    alike = next(set(path.nodes) for path in shapes if best.nodes[0] in path.nodes)
+    best_fused = best.fused_score()
+
+    def continues(path: TagPath) -> bool:
+        owner = path.nodes[0].owner
+        if owner in at_home or owner in articles or owner is title:
+            return False
+        signs = (
+            (path.fused_score() / best_fused) ** 2 >= threshold,
+            path.nodes[0] in alike,
+            owner in framed and best.nodes[0].owner in framed,
+        )
+        return (scores[path] / scores[best]) ** 2 >= threshold or sum(signs) >= 2
+
+    return [path for path in scores if path.link_share <= MAX_LINK_SHARE and continues(path)]
+
+
+def _boxes_around(elements: list[Element], path: TagPath) -> tuple[list[Element], Counter[Element]]:
+    """The boxes that hold the whole path, innermost first, and its nodes below each element."""
+    below = Counter(node.owner for node in path.nodes)
+    for element in reversed(elements[1:]):
+        below[element.parent] += below[element]
+    around = [own for own in reversed(elements) if below[own] == len(path.nodes)]
+    return [own for own in around if own.is_box or own.tag == "td"], below
+
+
 def _smoothing_weights(
     elements: list[Element], best: TagPath, title: Element | None
 ) -> tuple[dict[Element, float], dict[Element, float]]:
@@ -162,11 +214,7 @@ def _smoothing_weights(
     Nearness fades with every level that one must climb out of the container, and kinship with
     every box that one must enter and that the best path does not.
     """
-    below = Counter(node.owner for node in best.nodes)
-    for element in reversed(elements[1:]):
-        below[element.parent] += below[element]
-    around = [own for own in reversed(elements) if below[own] == len(best.nodes)]
-    boxes = [own for own in around if own.is_box or own.tag == "td"]
+    boxes, below = _boxes_around(elements, best)
     home = next((own for own in boxes if own.tag == "article"), boxes[0])
 
     nearness = {own: OUT_OF_CONTAINER**up for up, own in enumerate(boxes[boxes.index(home) :])}
