@@ -5,7 +5,9 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
-from muster.models.extra_trees import ExtraTrees
+from muster.models import extra_trees, newton
+from muster.models.base import NO_FOLDS
+from muster.models.extra_trees import ExtraTrees, Splits
 from muster.models.forests import RandomForest
 from muster.models.sampling import bootstrapped, random_levels, thinned
 from tests.support import by_id, many_partitions, noisy_problem, training_frame
@@ -91,3 +93,13 @@ def test_hashed_samples_follow_their_laws(rows):
     assert [drawn.mean(), drawn.var()] == pytest.approx([rows, rows], rel=0.02)
     others = np.corrcoef([*levels, *random_levels(keys, 42, 4)]) - np.eye(4)
     assert np.abs(others).max() < 0.02
+
+
+def test_a_block_works_only_on_the_nodes_that_its_rows_reach():
+    block = newton.RowBlock(np.array([[5.0], [7.5]]), np.array([1, -1]), np.zeros(2, int))
+    roots = Splits(np.array([0, 2]), np.array([0, 0]), np.array([1.0, 6.0]))
+    view, drawn = extra_trees._NodeRows(NO_FOLDS, 3, [roots], block), np.zeros((4, 1), int)
+    assert len(view._members) == 3
+    np.testing.assert_array_equal(view.ranges(drawn)[1, :, 0], [np.nan, 7.5, 5, 7.5])
+    left = view.left_totals(drawn, np.full((4, 1), 9.0))
+    assert left[:, 0].tolist() == [[0, 0], [2, 1], [1, 1], [1, 0]]
