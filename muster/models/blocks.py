@@ -84,6 +84,11 @@ class Blocks[B](AbstractContextManager):
             discard_checkpoint(self._spark, self._checkpoints.pop(0))
 
 
+def task_count(blocks: int, cores: int, blocks_per_task: int) -> int:
+    """Tasks of bounded size that fill whole waves, since a pass waits for its last task."""
+    return min(blocks, cores * math.ceil(blocks / (cores * blocks_per_task)))
+
+
 def _merge_partition[B](
     measure: Callable[[B], np.ndarray], merge: np.ufunc, blocks: Iterator[B]
 ) -> list[np.ndarray]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from muster.models.base import FEATURES, HeldOut, TrainingSet
-from muster.models.blocks import Blocks
+from muster.models.blocks import Blocks, task_count
 from muster.models.trees import Cuts, Sides
 from muster.operators.quantiles import bin_edges
 from muster.operators.scaling import feature_values
@@ -30,6 +30,7 @@ BINS = 32
 MIN_BLOCKS = 2
 MIN_CELLS_PER_BLOCK = 4_096
 CELLS_PER_BLOCK = 65_536
+BLOCKS_PER_TASK = 4
 BUNDLE_WIDTH = 128
 MEMBERSHIP_FLAGS = 2**17
 
@@ -44,7 +45,7 @@ class Bundle(NamedTuple):
 
 
 class CellBlock:
-    """One partition's cells. ``keys`` are their hashes; ``counts`` is by fold, label and cell."""
+    """A batch of cells. ``keys`` are their hashes; ``counts`` is by fold, label and cell."""
 
     def __init__(
         self, keys: np.ndarray, goes_left: np.ndarray, cuts: Cuts, counts: np.ndarray
@@ -117,9 +118,12 @@ class Cells(AbstractContextManager):
         ).first()
         self.digest = (edges, content)
         self.totals = np.array(totals).reshape(training.folds, 2)
-        count = block_count(size, training.spark.sparkContext.defaultParallelism)
-        spread = table.withColumn("key", F.xxhash64("bins")).repartition(count, "bins")
-        self.blocks = Blocks.pack(spread, partial(_build_block, edges, self.cuts))
+        cores = training.spark.sparkContext.defaultParallelism
+        count = block_count(size, cores)
+        tasks = task_count(count, cores, BLOCKS_PER_TASK)
+        spread = table.withColumn("key", F.xxhash64("bins")).repartition(tasks, "bins")
+        build = partial(_build_blocks, edges, self.cuts, math.ceil(count / tasks))
+        self.blocks = Blocks.pack(spread, build)
 
     def training_totals(self, held_out: HeldOut) -> np.ndarray:
         """Rows per label outside the held-out folds."""
@@ -159,11 +163,15 @@ def block_count(cells: int, cores: int) -> int:
     return max(MIN_BLOCKS, worthwhile, math.ceil(cells / CELLS_PER_BLOCK))
 
 
-def _build_block(
-    edges: Sequence[Sequence[float]], cuts: Cuts, batches: Iterator[pa.RecordBatch]
+def _build_blocks(
+    edges: Sequence[Sequence[float]], cuts: Cuts, count: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[CellBlock]:
-    if batches := list(batches):
-        table = pa.Table.from_batches(batches).sort_by("bins")
+    if not (batches := list(batches)):
+        return
+    partition = pa.Table.from_batches(batches).sort_by("bins")
+    size = math.ceil(len(partition) / count)
+    for start in range(0, len(partition), size):
+        table = partition.slice(start, size)
         values = np.column_stack(list(map(np.take, edges, unpacked(table["bins"], np.uint16).T)))
         counts = to_matrix(table["counts"]).T.reshape(-1, 2, len(table))
         keys = table["key"].to_numpy().view(np.uint64)

@@ -224,3 +224,11 @@ def test_training_curve_equals_scoring_the_cut_off_models(training):
         p1 = by_id(model.cut_off(trees).transform(training.rows))
         loss, right = -np.log(np.where(LABELS, p1, 1 - p1)), (p1 > 0.5) == LABELS
         assert scores == pytest.approx([loss[~held].mean(), loss[held].mean(), right[held].mean()])
+
+
+def test_one_block_more_than_cores_starts_no_second_wave_of_tasks(spark, training, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(cells, "block_count", lambda *_: cores + 1)
+    with cells.Cells(training, cells.BINS) as counted:
+        assert counted.blocks._blocks.getNumPartitions() == cores
+        assert counted.blocks.total(lambda block: block.counts.sum()) == len(LABELS)
