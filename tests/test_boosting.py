@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from muster.models import blocks, boosting, cells, gradients, progress
@@ -232,3 +233,22 @@ def test_one_block_more_than_cores_starts_no_second_wave_of_tasks(spark, trainin
     with cells.Cells(training, cells.BINS) as counted:
         assert counted.blocks._blocks.getNumPartitions() == cores
         assert counted.blocks.total(lambda block: block.counts.sum()) == len(LABELS)
+
+
+def test_large_histograms_reach_the_driver_once_and_give_the_same_models(training, monkeypatch):
+    learners = [DepthwiseBoosting(trees=2, max_depth=2, row_share=0.6), RandomForest(trees=3)]
+    expected = [training.fit(own).trees for own in learners]
+    collect, received = RDD.collect, []
+
+    def count_parts(rdd):
+        parts = collect(rdd)
+        received.append(len(parts))
+        return parts
+
+    monkeypatch.setattr(cells, "task_count", lambda *_: 6)
+    monkeypatch.setattr(blocks, "MAX_DIRECT_BYTES", 0)
+    monkeypatch.setattr(blocks, "MERGE_FAN_IN", 3)
+    monkeypatch.setattr(RDD, "collect", count_parts)
+    with TrainingSet(training.rows, "y", ["id"]) as other:
+        np.testing.assert_equal([other.fit(own).trees for own in learners], expected)
+    assert set(received) == {1}
