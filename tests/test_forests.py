@@ -1,5 +1,7 @@
 """Random forests and extremely randomized trees."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -103,3 +105,14 @@ def test_a_block_works_only_on_the_nodes_that_its_rows_reach():
     np.testing.assert_array_equal(view.ranges(drawn)[1, :, 0], [np.nan, 7.5, 5, 7.5])
     left = view.left_totals(drawn, np.full((4, 1), 9.0))
     assert left[:, 0].tolist() == [[0, 0], [2, 1], [1, 1], [1, 0]]
+
+
+@pytest.mark.parametrize(("distinct", "is_ranked"), [(2, False), (200, True)])
+def test_rows_by_value_are_exact_and_indicators_need_no_ranking(distinct, is_ranked):
+    column = np.append(np.arange(300.0) % distinct, [np.nan, np.inf, -np.inf])
+    with patch.object(np, "searchsorted", wraps=np.searchsorted) as rank:
+        values, sets = extra_trees._rows_by_value(column)
+    assert rank.called == is_ranked
+    flags = np.unpackbits(sets.view(np.uint8), axis=1, count=len(column), bitorder="little")
+    expected = [np.isnan(column) | (column <= value) for value in [np.nan, *values]]
+    np.testing.assert_array_equal(flags, expected)
