@@ -43,7 +43,12 @@ class Cuts(NamedTuple):
     thresholds: np.ndarray
 
     def goes_left(self, matrix: np.ndarray) -> np.ndarray:
-        return ~(matrix.T[self.features] > self.thresholds[:, None])
+        """Flags by cut and row. Cuts take turns, so that no column is copied once per cut."""
+        columns = np.ascontiguousarray(matrix.T)
+        flags = np.empty((len(self.features), len(matrix)), bool)
+        for own, feature, threshold in zip(flags, self.features, self.thresholds, strict=True):
+            np.greater(columns[feature], threshold, out=own)
+        return np.logical_not(flags, out=flags)
 
     def sides(self, matrix: np.ndarray) -> Sides:
         return Sides(self.goes_left(matrix))

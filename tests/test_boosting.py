@@ -2,6 +2,7 @@
 
 import json
 import math
+import tracemalloc
 from dataclasses import replace
 from unittest.mock import patch
 
@@ -20,7 +21,7 @@ from muster.models.boosting import (
     boost,
 )
 from muster.models.forests import RandomForest
-from muster.models.trees import BoostedTrees
+from muster.models.trees import BoostedTrees, Cuts
 from muster.models.validation import out_of_fold, training_curve
 from muster.runtime.storage import matching
 from tests.support import by_id, many_partitions, noisy_problem, training_frame
@@ -252,3 +253,13 @@ def test_large_histograms_reach_the_driver_once_and_give_the_same_models(trainin
     with TrainingSet(training.rows, "y", ["id"]) as other:
         np.testing.assert_equal([other.fit(own).trees for own in learners], expected)
     assert set(received) == {1}
+
+
+def test_comparing_rows_with_cuts_takes_little_more_memory_than_its_flags():
+    cuts = Cuts(np.arange(200) % 5, np.arange(200) / 8)
+    tracemalloc.start()
+    flags = cuts.goes_left(FEATURES)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 3 * flags.nbytes
+    np.testing.assert_array_equal(flags.T, ~(FEATURES[:, cuts.features] > cuts.thresholds))
