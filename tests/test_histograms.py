@@ -1,7 +1,11 @@
 """What one task does with a block of cells in a boosting pass."""
 
+import tracemalloc
+from itertools import combinations
+
 import numpy as np
 
+from muster.models import gradients
 from muster.models.cells import CellBlock
 from muster.models.trees import Cuts, path_matrix
 
@@ -23,3 +27,24 @@ def test_a_large_block_sums_fine_features_in_pairs_and_exactly():
     expected = (BLOCK.sides.members(paths)[:, None] * values) @ GOES_LEFT.T
     np.testing.assert_array_equal(found, expected)
     assert len(BLOCK._bundles) == 2
+
+
+def root_histograms(draws):
+    runs = range(len(draws))
+    scored = gradients.ScoredBlock(BLOCK, dict.fromkeys(runs, 0.0))
+    inputs = (dict.fromkeys(runs, ()), [(run, (), run) for run in runs], draws, 2.0**-20, True)
+    return gradients._histograms(*inputs, np.array(runs), path_matrix([(0,)] * len(runs)), scored)
+
+
+def test_the_working_memory_of_a_pass_does_not_grow_with_its_runs():
+    def peak(shares):
+        pairs = list(map(frozenset, combinations(range(5), 2)))
+        tracemalloc.start()
+        root_histograms([gradients.RowDraw(out, share, 1, 0) for share in shares for out in pairs])
+        _, most = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return most
+
+    few, many = (0.8, 0.9) * 2, (0.8, 0.9) * 9
+    peak(few)
+    assert peak(many) < 1.5 * peak(few)
