@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager
-from functools import lru_cache, partial
+from functools import cache, lru_cache, partial
 from itertools import groupby
 from typing import NamedTuple
 
@@ -35,7 +35,7 @@ class Samples:
     def __init__(self, cells: CellBlock) -> None:
         self._counts = counts = lru_cache(1)(cells.training_counts)
         self._urns = lru_cache(1)(lambda held_out: Urns(counts(held_out)))
-        self._levels = partial(random_levels, cells.keys)
+        self._levels = cache(partial(random_levels, cells.keys))
 
     def of(self, draw: RowDraw) -> np.ndarray:
         """Each cell's drawn rows, and below them the positives among those."""

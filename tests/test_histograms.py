@@ -2,6 +2,7 @@
 
 import tracemalloc
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 
@@ -48,3 +49,17 @@ def test_the_working_memory_of_a_pass_does_not_grow_with_its_runs():
     few, many = (0.8, 0.9) * 2, (0.8, 0.9) * 9
     peak(few)
     assert peak(many) < 1.5 * peak(few)
+
+
+def test_folds_and_shares_hash_the_cells_once_and_keep_their_own_samples():
+    draws = [
+        gradients.RowDraw(frozenset({fold}), share, 1, 7)
+        for share in (0.5, 0.9)
+        for fold in (3, 0, 1)
+    ]
+    alone = np.concatenate([root_histograms([draw]) for draw in draws])
+    with patch.object(gradients, "random_levels", wraps=gradients.random_levels) as hashing:
+        np.testing.assert_array_equal(root_histograms(draws), alone)
+    assert hashing.call_count == 1
+    expected = [draw.share * BLOCK.training_counts(draw.held_out).sum() for draw in draws]
+    np.testing.assert_allclose(alone[:, -1, 0], expected, rtol=0.005)
