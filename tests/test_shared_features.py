@@ -2,7 +2,9 @@
 
 from unittest.mock import patch
 
-from muster.plans import features
+from muster.jobs.family_rule import run_family_rule
+from muster.models.boosting import DepthwiseBoosting
+from muster.plans import family, features, passengers
 from muster.queries import inputs
 
 
@@ -19,3 +21,15 @@ def test_feature_sets_share_their_scans_and_keep_their_own_rows(spark, awkward_t
         alone = inputs.training_folds(spark, awkward_tables, feature_set)
         found, expected = (sorted(map(repr, own.rows.collect())) for own in (training, alone))
         assert found == expected
+
+
+def test_the_family_rule_reuses_the_medians_of_its_features(spark, awkward_tables, tmp_path):
+    paths, booster = inputs.passenger_paths(awkward_tables), DepthwiseBoosting(trees=1)
+    with (
+        patch.object(passengers, "exact_medians", side_effect=AssertionError),
+        patch.object(family, "family_members", wraps=family.family_members) as members,
+    ):
+        run_family_rule(spark, *paths, str(tmp_path), booster=booster)
+    rows, fills = members.call_args.args
+    found, expected = (sorted(family.family_members(rows, own).collect()) for own in (fills, None))
+    assert found == expected
