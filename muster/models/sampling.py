@@ -26,6 +26,16 @@ def random_levels(keys: np.ndarray, *seed: int) -> np.ndarray:
     return levels.view(np.int64)
 
 
+def thinned(counts: np.ndarray, levels: np.ndarray, share: float) -> np.ndarray:
+    """``Urns.thinned`` for counts that are drawn from only once."""
+    return Urns(counts).thinned(levels, share)
+
+
+def bootstrapped(counts: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """``Urns.bootstrapped`` for counts that are drawn from only once."""
+    return Urns(counts).bootstrapped(levels)
+
+
 class Urns:
     """Counts of rows, with all that does not change from one draw to the next."""
 
