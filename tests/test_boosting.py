@@ -263,3 +263,15 @@ def test_comparing_rows_with_cuts_takes_little_more_memory_than_its_flags():
     tracemalloc.stop()
     assert peak < 3 * flags.nbytes
     np.testing.assert_array_equal(flags.T, ~(FEATURES[:, cuts.features] > cuts.thresholds))
+
+
+def test_the_log_odds_of_many_runs_are_cached_as_one_record_each(spark):
+    def add_one(block):
+        return {run: own + 1 for run, own in block.items()}
+
+    log_odds = {run: np.full(10_000, float(run)) for run in range(20)}
+    with blocks.Blocks(spark, spark.sparkContext.parallelize([log_odds] * 3, 2), True) as cached:
+        cached.update(add_one)
+        sums = cached.total(lambda block: np.array([own.sum() for own in block.values()]))
+        assert cached._blocks.map(len).max() == log_odds[0].nbytes
+    np.testing.assert_array_equal(sums, 30_000 * np.arange(1, 21))

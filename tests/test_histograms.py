@@ -8,7 +8,7 @@ import numpy as np
 
 from muster.models import gradients
 from muster.models.cells import CellBlock
-from muster.models.trees import Cuts, path_matrix
+from muster.models.trees import Cuts, Tree, path_matrix
 
 SIZE = 20_000
 GENERATOR = np.random.default_rng(0)
@@ -30,11 +30,12 @@ def test_a_large_block_sums_fine_features_in_pairs_and_exactly():
     assert len(BLOCK._bundles) == 2
 
 
-def root_histograms(draws):
+def root_histograms(draws, counts_rows=True):
     runs = range(len(draws))
     scored = gradients.ScoredBlock(BLOCK, dict.fromkeys(runs, 0.0))
-    inputs = (dict.fromkeys(runs, ()), [(run, (), run) for run in runs], draws, 2.0**-20, True)
-    return gradients._histograms(*inputs, np.array(runs), path_matrix([(0,)] * len(runs)), scored)
+    inputs = (dict.fromkeys(runs, ()), [(run, (), run) for run in runs], draws, 2.0**-20)
+    roots = path_matrix([(0,)] * len(runs))
+    return gradients._histograms(*inputs, counts_rows, np.array(runs), roots, scored)
 
 
 def test_the_working_memory_of_a_pass_does_not_grow_with_its_runs():
@@ -63,3 +64,20 @@ def test_folds_and_shares_hash_the_cells_once_and_keep_their_own_samples():
     assert hashing.call_count == 1
     expected = [draw.share * BLOCK.training_counts(draw.held_out).sum() for draw in draws]
     np.testing.assert_allclose(alone[:, -1, 0], expected, rtol=0.005)
+
+
+def test_only_the_trees_that_need_row_counts_sum_them():
+    draws = [gradients.RowDraw(frozenset({fold}), 1.0, 1, 0) for fold in (2, 0, 1)]
+    expected = root_histograms(draws)
+    expected[[0, 2], 2] = expected[[0, 2], 1]
+    np.testing.assert_array_equal(root_histograms(draws, [False, True, False]), expected)
+
+
+def test_a_tree_unpacks_one_row_set_per_binary_digit_of_its_leaves():
+    paths = [(0, *(~below for below in range(1, cut)), cut) for cut in range(1, 29)]
+    paths = path_matrix([*paths, (0, *(~below for below in range(1, 29)))])
+    tree = Tree(paths, np.arange(29) / 7)
+    with patch.object(np, "unpackbits", wraps=np.unpackbits) as unpacking:
+        found = tree.evaluate(BLOCK.sides)
+    assert sum(own.args[0].size for own in unpacking.mock_calls) == 5 * SIZE / 8
+    np.testing.assert_array_equal(found, tree.values @ BLOCK.sides.members(paths))
